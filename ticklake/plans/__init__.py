@@ -1,0 +1,46 @@
+"""Whole jobs over a folder of stored tables, by name.
+
+``JOBS`` maps a job name to a function ``(spark, base_dir) -> DataFrame``;
+``python -m ticklake.plans <job> <base_dir>`` runs one and prints a sample.
+"""
+
+from __future__ import annotations
+
+from ticklake.plans import market
+
+JOBS = {
+    name: getattr(market, name)
+    for name in (
+        "clean_ticks",
+        "select_coins",
+        "trailing_ticks",
+        "between_dates",
+        "moving_averages",
+        "price_changes",
+        "rsi_14",
+        "bollinger_bands",
+        "ema_recursive",
+        "ema_adjusted",
+        "macd",
+        "macd_adjusted",
+        "dashboard_indicators",
+        "coin_market_data",
+        "volatility",
+        "price_anomalies",
+        "trade_alerts",
+        "coin_overview",
+        "latest_prices",
+        "list_coins",
+        "top_by_market_cap",
+        "big_movers",
+        "sentiment_price_corr",
+        "market_reports",
+        "price_history",
+        "market_cap_grid",
+        "ohlc_bars",
+        "ticks_with_hourly_average",
+        "write_tick_lake",
+        "hourly_rollup",
+        "daily_rollup",
+    )
+}

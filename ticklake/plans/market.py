@@ -161,3 +161,40 @@ def ohlc_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ticks_with_hourly_average(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.ticks_with_hourly_average(_series(spark, base_dir))
+
+
+# ------------------------------------------------------------------ tables written to the shared folder
+
+
+def write_tick_lake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the cleaned ticks to a batch lake folder and read the lake back."""
+    from ticklake.session import new_work_dir
+    from ticklake.sources import lake as L
+    from ticklake.schemas import TICK
+    from pyspark.sql import types as T
+
+    path = new_work_dir(spark, "batch-lake")
+    L.write_tick_lake(_clean(spark, base_dir), path, mode="errorifexists")
+    extra = T.StructType([T.StructField("seq", T.LongType())])
+    back = L.read_tick_lake(spark, path, extra)
+    return back.select("seq", *[f.name for f in TICK.fields], "date")
+
+
+def hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly mean-price rollup, written as Parquet for the hourly view and read back."""
+    from ticklake.session import new_work_dir
+    from ticklake.sources import lake as L
+
+    path = new_work_dir(spark, "agg_1h")
+    L.write_rollup(rollups.hourly_rollup(_series(spark, base_dir)), path)
+    return L.read_rollup(spark, path, L.HOURLY)
+
+
+def daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily mean-price rollup, written as Parquet for the daily view and read back."""
+    from ticklake.session import new_work_dir
+    from ticklake.sources import lake as L
+
+    path = new_work_dir(spark, "agg_24h")
+    L.write_rollup(rollups.daily_rollup(_series(spark, base_dir)), path)
+    return L.read_rollup(spark, path, L.DAILY)

@@ -8,7 +8,6 @@ does the library create one of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,18 +68,16 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared root for one job run."""
+    """A fresh, unique, not yet existing folder path under the shared root.
+
+    Writers create it; nothing else can be there, so jobs never overwrite or
+    delete data they did not write in the same run.
+    """
     root = shared_root(spark)
-    path = _join(root, "ticklake-work", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(_local(path), exist_ok=True)
-    return path
+    return _join(root, "ticklake-work", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def _join(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
 
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
