@@ -69,10 +69,15 @@ def signed_money(value: Column | str) -> Column:
     )
 
 
+def decimal_text(value: Column | str, pattern: str) -> Column:
+    """A number in a fixed decimal pattern such as '0.00' (no grouping), ties to even."""
+    return F.call_function("format_number", _c(value), F.lit(pattern))
+
+
 def signed_percent(value: Column | str) -> Column:
     """A percentage with a sign and two decimals, such as '+7.50%'."""
     v = _c(value)
-    digits = F.format_number(v, "0.00")
+    digits = decimal_text(v, "0.00")
     return F.concat(F.when(F.startswith(digits, F.lit("-")), F.lit("")).otherwise(F.lit("+")), digits, F.lit("%"))
 
 

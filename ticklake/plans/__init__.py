@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from ticklake.plans import market
+from ticklake.plans import accounts, market
 
 JOBS = {
     name: getattr(market, name)
@@ -44,3 +44,24 @@ JOBS = {
         "daily_rollup",
     )
 }
+JOBS.update(
+    {
+        name: getattr(accounts, name)
+        for name in (
+            "settle_orders",
+            "positions",
+            "trade_counts",
+            "recent_trades",
+            "market_buys",
+            "market_sells",
+            "limit_orders",
+            "open_orders",
+            "portfolio_valuation",
+            "portfolio_summary",
+            "account_report_text",
+            "holdings_report_text",
+            "format_time_columns",
+            "price_orders",
+        )
+    }
+)
