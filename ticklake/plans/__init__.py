@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from ticklake.plans import accounts, market
+from ticklake.plans import accounts, feeds, market
 
 JOBS = {
     name: getattr(market, name)
@@ -65,3 +65,21 @@ JOBS.update(
         )
     }
 )
+JOBS.update(
+    {
+        name: getattr(feeds, name)
+        for name in (
+            "parse_ticks",
+            "encode_messages",
+            "parse_market_quotes",
+            "parse_exchange_quotes",
+            "consensus_price",
+            "flatten_posts",
+            "score_posts",
+            "coin_sentiment",
+            "sentiment_trend",
+            "post_feed",
+            "produce_ticks",
+        )
+    }
+)
