@@ -100,3 +100,21 @@ def test_ties_and_duplicates_follow_seq(spark):
     assert out["seq"].tolist() == [1, 3, 2, 4]
     assert pd.isna(out.loc[0, "delta"]) and out.loc[1, "delta"] == 1.0 and out.loc[2, "pct_change"] == 1.0
     assert out.loc[3, "delta"] == 0.0
+
+
+def test_recurrences_continue_across_arrow_batches(spark, ticks):
+    expected = I.macd(ticks, adjust=True).toPandas()
+    expected_rec = I.ema(ticks, adjust=False).toPandas()
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = I.macd(ticks, adjust=True).toPandas()
+        got_rec = I.ema(ticks, adjust=False).toPandas()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    # Carrying the state re-associates a few floating-point operations, so
+    # values agree to rounding rather than bit for bit.
+    for a, b in ((got, expected), (got_rec, expected_rec)):
+        a = a.sort_values("seq").reset_index(drop=True)
+        b = b.sort_values("seq").reset_index(drop=True)
+        pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-9, atol=1e-9)

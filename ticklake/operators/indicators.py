@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -169,21 +170,65 @@ def trade_alerts(ticks: DataFrame, period: int = 14, chunking: Chunking | None =
 # ---------------------------------------------------------------- exponential averages
 
 
-def _ema_function(spans, adjust, with_macd, signal_span, order, out_columns):
-    def compute(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), kind="mergesort")
-        price = pdf["price"].astype("float64")
-        emas = {s: price.ewm(span=s, adjust=adjust).mean() for s in spans}
-        for s, values in emas.items():
-            pdf[f"ema_{s}"] = values.to_numpy()
-        if with_macd:
-            fast, slow = spans
-            line = emas[fast] - emas[slow]
-            sig = line.ewm(span=signal_span, adjust=adjust).mean()
-            pdf["macd"] = line.to_numpy()
-            pdf["macd_signal"] = sig.to_numpy()
-            pdf["macd_histogram"] = (line - sig).to_numpy()
-        return pdf.loc[~pdf["is_halo"].to_numpy(), list(out_columns)]
+def _alpha(span: int) -> float:
+    return 2.0 / (span + 1.0)
+
+
+def _ewm_run(x: np.ndarray, a: float, adjust: bool, carry):
+    """One run of an exponential average continuing from ``carry``.
+
+    Recursive: y1 = x1 (or continues from the carried y).  Adjusted: the
+    weighted numerator and denominator are themselves recursive
+    (num = b num + x, den = b den + 1), so both continue from the carry.
+    Each is evaluated by pandas' compiled ``ewm(adjust=False)``.
+    """
+    if not adjust:
+        if carry is None:
+            y = pd.Series(x).ewm(alpha=a, adjust=False).mean().to_numpy()
+        else:
+            y = pd.Series(np.concatenate(([carry], x))).ewm(alpha=a, adjust=False).mean().to_numpy()[1:]
+        return y, y[-1]
+    num0, den0 = carry if carry is not None else (0.0, 0.0)
+    num = pd.Series(np.concatenate(([a * num0], x))).ewm(alpha=a, adjust=False).mean().to_numpy()[1:] / a
+    den = pd.Series(np.concatenate(([a * den0], np.ones(len(x))))).ewm(alpha=a, adjust=False).mean().to_numpy()[1:] / a
+    return num / den, (num[-1], den[-1])
+
+
+def _ema_function(spans, adjust, with_macd, signal_span, out_columns):
+    keys = ("coin", "chunk")
+
+    def compute(batches):
+        carry_key, carry = None, {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            coin = pdf["coin"].to_numpy()
+            chunk = pdf["chunk"].to_numpy()
+            price = pdf["price"].to_numpy(dtype="float64")
+            starts = np.flatnonzero(np.r_[True, (coin[1:] != coin[:-1]) | (chunk[1:] != chunk[:-1])])
+            ends = np.r_[starts[1:], len(pdf)]
+            cols = {f"ema_{s}": np.empty(len(pdf)) for s in spans}
+            if with_macd:
+                cols.update({c: np.empty(len(pdf)) for c in ("macd", "macd_signal", "macd_histogram")})
+            for lo, hi in zip(starts, ends):
+                key = (coin[lo], chunk[lo])
+                state = carry if key == carry_key else {}
+                new_state = {}
+                x = price[lo:hi]
+                emas = {}
+                for s in spans:
+                    emas[s], new_state[s] = _ewm_run(x, _alpha(s), adjust, state.get(s))
+                    cols[f"ema_{s}"][lo:hi] = emas[s]
+                if with_macd:
+                    fast, slow = spans
+                    line = emas[fast] - emas[slow]
+                    sig, new_state["signal"] = _ewm_run(line, _alpha(signal_span), adjust, state.get("signal"))
+                    cols["macd"][lo:hi] = line
+                    cols["macd_signal"][lo:hi] = sig
+                    cols["macd_histogram"][lo:hi] = line - sig
+                carry_key, carry = key, new_state
+            out = pdf.assign(**cols)
+            yield out.loc[~out["is_halo"].to_numpy(), list(out_columns)]
 
     return compute
 
@@ -195,14 +240,23 @@ def _with_ema(
     with_macd: bool = False,
     signal_span: int = 9,
     order=S.SERIES_ORDER,
+    clustered: bool = False,
 ) -> DataFrame:
-    """Add EMA (and MACD) columns per (coin, chunk) group; halo rows are dropped."""
+    """Add EMA (and MACD) columns; halo rows are used for warm-up and dropped.
+
+    Rows are clustered by (coin, chunk) and sorted in series order within
+    each partition (a window step before this one already did both, so the
+    planner adds no exchange or sort then), and ``mapInPandas`` runs the
+    recurrences over each partition's Arrow batches, carrying the state when
+    a chunk continues into the next batch.
+    """
     keep = [c for c in chunked.columns if c not in S.INTERNAL or c == "coin_rows"]
     new = [f"ema_{s}" for s in spans] + (["macd", "macd_signal", "macd_histogram"] if with_macd else [])
     fields = [f for f in chunked.schema.fields if f.name in keep] + [T.StructField(c, T.DoubleType()) for c in new]
     schema = T.StructType(fields)
-    fn = _ema_function(spans, adjust, with_macd, signal_span, order, [f.name for f in fields])
-    return chunked.groupBy("coin", "chunk").applyInPandas(fn, schema)
+    fn = _ema_function(spans, adjust, with_macd, signal_span, [f.name for f in fields])
+    rows = chunked if clustered else chunked.repartition("coin", "chunk")
+    return rows.sortWithinPartitions("coin", "chunk", *order).mapInPandas(fn, schema)
 
 
 def ema(ticks: DataFrame, spans=(12, 26), adjust: bool = False, chunking: Chunking | None = None) -> DataFrame:
@@ -266,7 +320,7 @@ def technical_indicators(
         .withColumns(bollinger_columns())
         .drop("_d", "n")
     )
-    df = _with_ema(df, (12, 26), adjust, True, 9)
+    df = _with_ema(df, (12, 26), adjust, True, 9, clustered=True)
     gate = F.col("coin_rows") >= F.lit(min_rows)
     return df.select(*cols, *[F.when(gate, F.col(c)).alias(c) for c in INDICATOR_COLUMNS])
 
