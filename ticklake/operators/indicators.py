@@ -39,9 +39,9 @@ class Chunking:
 DEFAULT_CHUNKING = Chunking()
 
 
-def _numbered(ticks: DataFrame, halo: int, chunking: Chunking | None, order=S.SERIES_ORDER) -> DataFrame:
+def _numbered(ticks: DataFrame, halo: int, chunking: Chunking | None, order=S.SERIES_ORDER, offsets=None) -> DataFrame:
     c = chunking or DEFAULT_CHUNKING
-    return S.numbered_series(ticks, halo, c.chunk_rows, c.bucket_seconds, order)
+    return S.numbered_series(ticks, halo, c.chunk_rows, c.bucket_seconds, order, offsets)
 
 
 def _frame(lo: int, hi: int = 0, order=S.SERIES_ORDER):
@@ -303,17 +303,25 @@ def technical_indicators(
     min_rows: int = 20,
     with_metrics: bool = False,
     chunking: Chunking | None = None,
+    offsets: DataFrame | None = None,
+    warm: str | None = None,
 ) -> DataFrame:
     """Moving averages, RSI, Bollinger bands and MACD in one pass.
 
     A coin with fewer than ``min_rows`` ticks in total gets null indicators on
     every row; ``min_rows=0`` disables the gate.  ``adjust`` picks the MACD
     flavour (recursive or bias-adjusted averages).
+
+    For a series that continues earlier ticks, ``offsets`` gives each coin's
+    count of ticks before the given rows, and ``warm`` names a boolean column
+    marking given rows that only warm up the windows and averages; those rows
+    are not returned.
     """
     cols = list(BASE_COLUMNS) + (list(METRIC_COLUMNS) if with_metrics else [])
     d, r = rsi_column(14)
+    source = ticks.select(*cols, *([warm] if warm else []))
     df = (
-        _numbered(ticks.select(*cols), S.EMA_HALO, chunking)
+        _numbered(source, S.EMA_HALO, chunking, offsets=offsets)
         .withColumns(moving_average_columns())
         .withColumn("_d", d)
         .withColumn("rsi", r)
@@ -321,6 +329,8 @@ def technical_indicators(
         .drop("_d", "n")
     )
     df = _with_ema(df, (12, 26), adjust, True, 9, clustered=True)
+    if warm:
+        df = df.filter(~F.col(warm))
     gate = F.col("coin_rows") >= F.lit(min_rows)
     return df.select(*cols, *[F.when(gate, F.col(c)).alias(c) for c in INDICATOR_COLUMNS])
 

@@ -54,12 +54,17 @@ def chunked_series(
     halo: int,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    offsets: DataFrame | None = None,
 ) -> DataFrame:
     """Assign every tick to its chunk and copy halo rows into the next chunks.
 
     ``ticks`` needs non-null ``coin`` and ``timestamp``.  The result has the
     input columns plus ``chunk``, ``coin_rows`` (ticks of the coin in total),
     ``is_halo`` and bookkeeping columns removed by :func:`finish`.
+
+    ``offsets`` (columns ``coin``, ``offset``) says how many ticks of a coin
+    come before the given rows, for a series that continues earlier data;
+    positions then start at ``offset + 1``.
     """
     if chunk_rows < 1 or halo < 0:
         raise ValueError("chunk_rows must be positive and halo non-negative")
@@ -67,13 +72,18 @@ def chunked_series(
     rows = ticks.withColumn("_bucket", bucket)
 
     counts = rows.groupBy("coin", "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    if offsets is not None:
+        counts = counts.join(offsets.select("coin", F.col("offset").alias("_offset")), "coin", "left")
+    else:
+        counts = counts.withColumn("_offset", F.lit(0).cast("long"))
+    counts = counts.withColumn("_offset", F.coalesce(F.col("_offset"), F.lit(0)).cast("long"))
     by_coin = Window.partitionBy("coin")
     summary = (
         counts.withColumn(
             "_end",
-            F.sum("_cnt").over(by_coin.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)),
+            F.col("_offset") + F.sum("_cnt").over(by_coin.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)),
         )
-        .withColumn("coin_rows", F.sum("_cnt").over(by_coin))
+        .withColumn("coin_rows", F.col("_offset") + F.sum("_cnt").over(by_coin))
         .withColumn("chunk", F.floor((F.col("_end") - F.col("_cnt")) / F.lit(chunk_rows)).cast("long"))
     )
     chunks = summary.groupBy("coin", "chunk").agg(F.min(F.col("_end") - F.col("_cnt")).alias("_start"))
@@ -139,6 +149,7 @@ def numbered_series(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     order: Sequence[str] = SERIES_ORDER,
+    offsets: DataFrame | None = None,
 ) -> DataFrame:
     """Chunked series with ``n`` added; halo rows still present."""
-    return chunked_series(ticks, halo, chunk_rows, bucket_seconds).withColumn("n", position(order))
+    return chunked_series(ticks, halo, chunk_rows, bucket_seconds, offsets).withColumn("n", position(order))
