@@ -96,3 +96,71 @@ def test_post_feed_and_trend(spark, sf001):
     assert len(trend) == flat.count()
     ok = trend.apply(lambda r: r["label"] == ("Positive" if r["sentiment"] > 0.2 else "Negative" if r["sentiment"] < -0.2 else "Neutral"), axis=1)
     assert ok.all()
+
+
+def _full_score(text, lexicon):
+    raw = [t for t in text.split() if _tokens(t)]
+    words = [_tokens(t)[0] for t in raw]
+
+    def caps(t):
+        letters = "".join(ch for ch in t if ch.isalpha())
+        return bool(letters) and letters == letters.upper() and letters != letters.lower()
+
+    mixed = any(caps(t) for t in raw) and any(not caps(t) for t in raw)
+    but_at = words.index("but") if "but" in words else -1
+    s, hit = 0.0, False
+    for i, w in enumerate(words):
+        if w not in lexicon:
+            continue
+        hit = True
+        v = lexicon[w]
+        sign = (v > 0) - (v < 0)
+        if caps(raw[i]) and mixed:
+            v += sign * S.CAPS_BOOST
+        boost = 0.0
+        for k in (1, 2, 3):
+            if i - k < 0:
+                continue
+            b = words[i - k]
+            step = S.BOOST if b in S.INTENSIFIERS else -S.BOOST if b in S.DAMPENERS else 0.0
+            if step and caps(raw[i - k]) and mixed:
+                step += math.copysign(S.CAPS_BOOST, step)
+            boost += step * S.DISTANCE_DAMPING[k - 1]
+        v += sign * boost
+        if any(i - k >= 0 and words[i - k] in S.FULL_NEGATIONS for k in (1, 2, 3)):
+            v *= S.NEGATE
+        if but_at >= 0:
+            v *= S.BEFORE_BUT if i < but_at else S.AFTER_BUT if i > but_at else 1.0
+        s += v
+    if not hit:
+        return 0.0
+    bang = min(text.count("!"), 4)
+    ask = text.count("?")
+    emphasis = bang * S.EXCLAMATION + (S.QUESTION_CAP if ask > 3 else ask * S.QUESTION if ask > 1 else 0.0)
+    s = s + emphasis if s > 0 else s - emphasis if s < 0 else s
+    return s / math.sqrt(s * s + S.ALPHA)
+
+
+def test_full_rule_set_matches_plain_python(spark, sf001):
+    lexicon = read_table(spark, sf001, "sentiment_lexicon")
+    lex = {r.token: r.valence for r in lexicon.collect()}
+    # Made-up posts exercising capitals, boosters, dampeners, contrast and punctuation.
+    made_up = spark.createDataFrame(
+        [
+            ("c", "1", "This is GREAT but the fees are bad!!", None),
+            ("c", "2", "not very good at all??", ""),
+            ("c", "3", "EXTREMELY good", "news"),
+            ("c", "4", "slightly bad, kind of good?", "meh"),
+        ],
+        "coin string, post_id string, title string, text string",
+    )
+    extra = spark.createDataFrame([("great", 3.1), ("good", 1.9), ("bad", -2.5)], "token string, valence double")
+    lex_small = {"great": 3.1, "good": 1.9, "bad": -2.5}
+    got = {r.post_id: r.sentiment for r in S.score_posts_full(made_up, extra).collect()}
+    for r in made_up.collect():
+        assert got[r.post_id] == pytest.approx(_full_score(r.title + " " + (r.text or ""), lex_small), abs=1e-12), r.post_id
+    flat = payloads.flatten_posts(read_table(spark, sf001, "post_listings"))
+    got = {(r.coin, r.post_id): r.sentiment for r in S.score_posts_full(flat, lexicon).collect()}
+    for p in flat.collect():
+        text = (p.title or "") + " " + (p.text or "")
+        assert got[(p.coin, p.post_id)] == pytest.approx(_full_score(text, lex), abs=1e-12), p.post_id

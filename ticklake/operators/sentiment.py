@@ -132,3 +132,112 @@ def post_feed(flat: DataFrame, scores: DataFrame, n: int = 5) -> DataFrame:
         sentiment_label("sentiment").alias("label"),
         excerpt("text").alias("excerpt"),
     )
+
+
+# ---------------------------------------------------------------- full rule set
+
+#: Words that raise the intensity of a following sentiment word.
+INTENSIFIERS = (
+    "absolutely", "amazingly", "awfully", "completely", "considerably", "decidedly", "deeply", "enormously",
+    "entirely", "especially", "exceptionally", "extremely", "fabulously", "greatly", "highly", "hugely",
+    "incredibly", "intensely", "majorly", "more", "most", "particularly", "purely", "quite", "really",
+    "remarkably", "so", "substantially", "super", "thoroughly", "totally", "tremendously", "truly",
+    "unbelievably", "utterly", "very",
+)
+#: Words that lower the intensity of a following sentiment word.
+DAMPENERS = (
+    "almost", "barely", "hardly", "less", "little", "marginally", "occasionally", "partly", "scarcely",
+    "slightly", "somewhat", "sort", "kind",
+)
+#: Negation words for the full rule set.
+FULL_NEGATIONS = (
+    "aint", "ain't", "cannot", "can't", "cant", "couldn't", "didn't", "doesn't", "don't", "dont", "hadn't",
+    "hasn't", "haven't", "isn't", "isnt", "never", "no", "nobody", "none", "nope", "nor", "not", "nothing",
+    "nowhere", "shouldn't", "wasn't", "weren't", "without", "won't", "wont", "wouldn't",
+)
+#: Extra emphasis of an all-caps word in mixed-case text.
+CAPS_BOOST = 0.733
+#: Damping of a booster by its distance (1, 2 or 3 words back).
+DISTANCE_DAMPING = (1.0, 0.95, 0.9)
+#: Weights of sentiment before and after a contrasting "but".
+BEFORE_BUT, AFTER_BUT = 0.5, 1.5
+#: Emphasis per exclamation mark (at most four count).
+EXCLAMATION = 0.292
+#: Emphasis per question mark when there are two or three; capped beyond.
+QUESTION, QUESTION_CAP = 0.18, 0.96
+
+
+def _is_caps(word: Column) -> Column:
+    letters = F.regexp_replace(word, r"[^\p{L}]", "")
+    return (F.length(letters) > 0) & (letters == F.upper(letters)) & (letters != F.lower(letters))
+
+
+def score_posts_full(posts: DataFrame, lexicon: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Compound valence in (-1, 1) with caps, boosters, negation, contrast and punctuation rules.
+
+    Per word: its lexicon valence, plus ``CAPS_BOOST`` away from zero when the
+    word is in capitals within mixed-case text; each of the three preceding
+    words that is an intensifier (dampener) moves it away from (towards)
+    zero by ``BOOST`` damped by distance; a negation among them multiplies
+    it by ``NEGATE``.  Words before the first "but" weigh ``BEFORE_BUT``,
+    words after it ``AFTER_BUT``.  Exclamation and question marks add
+    emphasis in the direction of the sum, which is then normalised.
+    """
+    text = post_text("title", "text")
+    raw = F.filter(F.split(text, _SPLIT), lambda t: F.regexp_replace(t, _EDGES, "") != "")
+    base = posts.select(
+        "coin",
+        "post_id",
+        raw.alias("_raw"),
+        F.transform(raw, lambda t: F.lower(F.regexp_replace(t, _EDGES, ""))).alias("_w"),
+        F.least(F.size(F.split(text, "!")) - 1, F.lit(4)).alias("_bang"),
+        (F.size(F.split(text, r"\?")) - 1).alias("_ask"),
+    ).withColumn("_mixed", F.exists("_raw", _is_caps) & F.exists("_raw", lambda t: ~_is_caps(t)))
+    words, raws = F.col("_w"), F.col("_raw")
+    but_at = F.array_position(words, F.lit("but"))
+
+    def booster(i, k):
+        w = F.get(words, i - k)
+        caps = F.coalesce(_is_caps(F.get(raws, i - k)), F.lit(False)) & F.col("_mixed")
+        step = F.when(w.isin(*INTENSIFIERS), F.lit(BOOST)).when(w.isin(*DAMPENERS), F.lit(-BOOST)).otherwise(F.lit(0.0))
+        step = F.when((step != 0) & caps, step + F.signum(step) * F.lit(CAPS_BOOST)).otherwise(step)
+        return F.coalesce(step, F.lit(0.0)) * F.lit(DISTANCE_DAMPING[k - 1])
+
+    ctx = F.arrays_zip(
+        words.alias("token"),
+        F.transform(raws, lambda r: F.coalesce(_is_caps(r), F.lit(False))).alias("caps"),
+        F.transform(words, lambda x, i: booster(i, 1) + booster(i, 2) + booster(i, 3)).alias("boost"),
+        F.transform(
+            words,
+            lambda x, i: F.coalesce(F.get(words, i - 1).isin(*FULL_NEGATIONS), F.lit(False))
+            | F.coalesce(F.get(words, i - 2).isin(*FULL_NEGATIONS), F.lit(False))
+            | F.coalesce(F.get(words, i - 3).isin(*FULL_NEGATIONS), F.lit(False)),
+        ).alias("negated"),
+        F.transform(
+            words,
+            lambda x, i: F.when(but_at == 0, F.lit(1.0)).when(i + 1 < but_at, F.lit(BEFORE_BUT)).when(i + 1 > but_at, F.lit(AFTER_BUT)).otherwise(F.lit(1.0)),
+        ).alias("contrast"),
+    )
+    hits = base.select("coin", "post_id", "_mixed", F.explode(ctx).alias("_t")).select(
+        "coin", "post_id", "_mixed", "_t.*"
+    )
+    v = F.col("valence")
+    sign = F.signum(v)
+    v = F.when(F.col("caps") & F.col("_mixed"), v + sign * F.lit(CAPS_BOOST)).otherwise(v)
+    v = v + sign * F.col("boost")
+    v = F.when(F.col("negated"), v * F.lit(NEGATE)).otherwise(v)
+    v = v * F.col("contrast")
+    sums = hits.join(lexicon.select("token", "valence"), "token").groupBy("coin", "post_id").agg(F.sum(v).alias("_s"))
+    ask = F.col("_ask")
+    emphasis = F.col("_bang") * F.lit(EXCLAMATION) + F.when(ask > 3, F.lit(QUESTION_CAP)).when(ask > 1, ask * F.lit(QUESTION)).otherwise(F.lit(0.0))
+    s = F.col("_s")
+    s = F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s)
+    return (
+        base.select("coin", "post_id", "_bang", "_ask")
+        .join(sums, ["coin", "post_id"], "left")
+        .select(
+            "coin",
+            "post_id",
+            F.when(F.col("_s").isNull(), F.lit(0.0)).otherwise(s / F.sqrt(s * s + F.lit(alpha))).alias("sentiment"),
+        )
+    )

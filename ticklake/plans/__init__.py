@@ -76,6 +76,7 @@ JOBS.update(
             "consensus_price",
             "flatten_posts",
             "score_posts",
+            "published_valence_scores",
             "coin_sentiment",
             "sentiment_trend",
             "post_feed",

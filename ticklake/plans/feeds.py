@@ -57,6 +57,13 @@ def score_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scored(spark, base_dir)[3]
 
 
+def published_valence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post sentiment with the full rule set (caps, boosters, negation, contrast, punctuation)."""
+    listings = read_table(spark, base_dir, "post_listings")
+    flat = payloads.flatten_posts(listings)
+    return sentiment.score_posts_full(flat, read_table(spark, base_dir, "sentiment_lexicon"))
+
+
 def coin_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     listings, occurrences, flat, scores = _scored(spark, base_dir)
     return sentiment.coin_sentiment(occurrences, flat, scores, listings)
