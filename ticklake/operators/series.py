@@ -6,15 +6,18 @@ carry a large share of all ticks.  Instead each series is cut into contiguous
 chunks of about ``chunk_rows`` ticks:
 
 1. Ticks are counted per coin and time bucket (a partial aggregate, small).
-2. A running sum over those counts gives every bucket its position in the
-   series, and the chunk it falls in.  Chunk borders are bucket borders.
+2. One ordered pass over each coin's bucket counts (``mapInPandas`` over
+   partitions sorted by coin and bucket) gives every bucket its position in
+   the series and its chunk: a chunk closes once it holds ``chunk_rows``
+   ticks, so chunk borders are bucket borders.
 3. Every chunk also receives the buckets that end within ``halo`` ticks
    before its start ("halo" rows), so a trailing window of up to ``halo``
    preceding rows, or a recurrence whose memory fades within ``halo`` rows,
    evaluates inside the chunk exactly as over the whole series.
-4. Rows join this small bucket assignment and are shuffled once by
-   ``(coin, chunk)``.  ``n``, the 1-based position in the whole series, follows
-   from the chunk's start and a row number inside the chunk.
+4. Rows join this small bucket assignment (a broadcast once AQE has seen its
+   size) and are shuffled once by ``(coin, chunk)``.  ``n``, the 1-based
+   position in the whole series, follows from the chunk's start and a row
+   number inside the chunk.
 
 Callers compute their window columns over :func:`chunk_window`, then drop the
 halo rows with :func:`finish`.
@@ -22,10 +25,13 @@ halo rows with :func:`finish`.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Default series order: event time, then the source's row id.
 SERIES_ORDER: tuple[str, ...] = ("timestamp", "seq")
@@ -49,6 +55,56 @@ EMA_HALO = 10_000
 INTERNAL = ("_bucket", "chunk", "coin_rows", "is_halo", "_start", "_halo_rows")
 
 
+ASSIGN = T.StructType(
+    [
+        T.StructField("coin", T.StringType()),
+        T.StructField("_bucket", T.LongType()),
+        T.StructField("chunk", T.LongType()),
+        T.StructField("coin_rows", T.LongType()),
+        T.StructField("is_halo", T.BooleanType()),
+        T.StructField("_start", T.LongType()),
+        T.StructField("_halo_rows", T.LongType()),
+    ]
+)
+
+
+def _assigner(halo: int, chunk_rows: int):
+    """Walk each coin's buckets in time order and assign chunks and halo copies.
+
+    A chunk closes once it holds ``chunk_rows`` ticks (so chunk borders are
+    bucket borders).  A buffer keeps the latest buckets that end within
+    ``halo`` ticks of the current position; when a chunk opens, they become
+    its halo.  State carries across Arrow batches of the same coin.
+    """
+
+    def assign(batches):
+        coin = None
+        for pdf in batches:
+            out = {k: [] for k in ASSIGN.fieldNames()}
+            for c, b, cnt, offset, total in zip(
+                pdf["coin"].tolist(), pdf["_bucket"].tolist(), pdf["_cnt"].tolist(), pdf["_offset"].tolist(), pdf["coin_rows"].tolist()
+            ):
+                if c != coin:
+                    coin, pos, chunk, start, in_chunk, halo_rows, recent = c, offset, 0, offset, 0, 0, deque()
+                elif in_chunk >= chunk_rows:
+                    chunk, start, in_chunk = chunk + 1, pos, 0
+                    halo_rows = sum(r[2] for r in recent)
+                    for hb, _, _ in recent:
+                        for k, v in zip(ASSIGN.fieldNames(), (c, hb, chunk, total, True, start, halo_rows)):
+                            out[k].append(v)
+                for k, v in zip(ASSIGN.fieldNames(), (c, b, chunk, total, False, start, halo_rows)):
+                    out[k].append(v)
+                pos += cnt
+                in_chunk += cnt
+                if halo > 0:
+                    recent.append((b, pos, cnt))
+                    while recent[0][1] <= pos - halo:
+                        recent.popleft()
+            yield pd.DataFrame(out)
+
+    return assign
+
+
 def chunked_series(
     ticks: DataFrame,
     halo: int,
@@ -77,54 +133,8 @@ def chunked_series(
     else:
         counts = counts.withColumn("_offset", F.lit(0).cast("long"))
     counts = counts.withColumn("_offset", F.coalesce(F.col("_offset"), F.lit(0)).cast("long"))
-    by_coin = Window.partitionBy("coin")
-    summary = (
-        counts.withColumn(
-            "_end",
-            F.col("_offset") + F.sum("_cnt").over(by_coin.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)),
-        )
-        .withColumn("coin_rows", F.col("_offset") + F.sum("_cnt").over(by_coin))
-        .withColumn("chunk", F.floor((F.col("_end") - F.col("_cnt")) / F.lit(chunk_rows)).cast("long"))
-    )
-    chunks = summary.groupBy("coin", "chunk").agg(F.min(F.col("_end") - F.col("_cnt")).alias("_start"))
-
-    own = summary.select("coin", "_bucket", "chunk", "coin_rows", F.lit(False).alias("is_halo"))
-    if halo > 0:
-        # A bucket ending at position e serves every later chunk starting in
-        # [e, e + halo).  Both sides are keyed on blocks of `halo` positions so
-        # the range match is an equi-join on (coin, block).
-        probe = summary.select(
-            "coin",
-            "_bucket",
-            "_cnt",
-            "_end",
-            "coin_rows",
-            F.explode(
-                F.array(
-                    F.floor(F.col("_end") / F.lit(halo)),
-                    F.floor(F.col("_end") / F.lit(halo)) + F.lit(1),
-                )
-            ).alias("_blk"),
-        )
-        targets = chunks.select(
-            "coin",
-            F.col("chunk").alias("_target"),
-            F.col("_start").alias("_tstart"),
-            F.floor(F.col("_start") / F.lit(halo)).alias("_blk"),
-        )
-        halo_map = (
-            probe.join(targets, ["coin", "_blk"])
-            .filter((F.col("_tstart") >= F.col("_end")) & (F.col("_tstart") < F.col("_end") + F.lit(halo)))
-            .select("coin", "_bucket", "_cnt", F.col("_target").alias("chunk"), "coin_rows")
-        )
-        halo_rows = halo_map.groupBy("coin", "chunk").agg(F.sum("_cnt").alias("_halo_rows"))
-        assign = own.unionByName(halo_map.drop("_cnt").withColumn("is_halo", F.lit(True)))
-        chunk_info = chunks.join(halo_rows, ["coin", "chunk"], "left").fillna(0, ["_halo_rows"])
-    else:
-        assign = own
-        chunk_info = chunks.withColumn("_halo_rows", F.lit(0).cast("long"))
-
-    assign = assign.join(chunk_info, ["coin", "chunk"])
+    counts = counts.withColumn("coin_rows", F.col("_offset") + F.sum("_cnt").over(Window.partitionBy("coin")))
+    assign = counts.sortWithinPartitions("coin", "_bucket").mapInPandas(_assigner(halo, chunk_rows), ASSIGN)
     return rows.join(assign, ["coin", "_bucket"])
 
 
