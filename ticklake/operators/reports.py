@@ -92,27 +92,44 @@ def sentiment_price_corr(
     Written with ``regr_*`` sums and ``try_divide`` so a constant column or
     fewer than two ticks give null instead of a division error.
     """
+    return _correlation(series_returns(ticks, chunking, order))
+
+
+def series_returns(ticks: DataFrame, chunking: Chunking | None = None, order=S.SERIES_ORDER) -> DataFrame:
+    """Every tick with ``pct_change`` against the previous tick of its coin."""
     c = chunking or DEFAULT_CHUNKING
     cols = list(dict.fromkeys(["coin", "timestamp", "price", "sentiment", *order]))
-    changed = S.finish(
+    return S.finish(
         S.chunked_series(ticks.select(*cols), 1, c.chunk_rows, c.bucket_seconds).withColumns(change_columns(order))
-    ).filter(F.col("pct_change").isNotNull())
+    )
+
+
+def _correlation(returns: DataFrame) -> DataFrame:
     y, x = F.col("pct_change"), F.col("sentiment")
-    return changed.agg(
+    return returns.filter(y.isNotNull()).agg(
         F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("sentiment_price_corr")
     )
 
 
 def market_reports(ticks: DataFrame, as_of=None, chunking: Chunking | None = None, order=S.SERIES_ORDER) -> DataFrame:
-    """The three reports as one table of (report, rank, coin, value)."""
+    """The three reports as one table of (report, rank, coin, value).
+
+    Returns over the whole series are computed once and serve both the
+    one-hour movers and the correlation.
+    """
     as_of_col = _as_of_column(ticks, as_of)
     top = top_by_market_cap(ticks, as_of_col, 24.0, 10).select(
         F.lit("top_market_cap").alias("report"), "rank", "coin", F.col("avg_market_cap").alias("value")
     )
-    movers = big_movers(ticks, as_of_col, 1.0, 0.10, chunking, order).select(
-        F.lit("big_mover").alias("report"), F.lit(None).cast("int").alias("rank"), "coin", F.col("max_pct_change").alias("value")
+    returns = series_returns(ticks, chunking, order)
+    movers = (
+        returns.filter(F.col("timestamp") >= _cutoff(as_of_col, 1.0))
+        .groupBy("coin")
+        .agg(F.max("pct_change").alias("value"))
+        .filter(F.col("value") > F.lit(0.10))
+        .select(F.lit("big_mover").alias("report"), F.lit(None).cast("int").alias("rank"), "coin", "value")
     )
-    corr = sentiment_price_corr(ticks, chunking, order).select(
+    corr = _correlation(returns).select(
         F.lit("sentiment_corr").alias("report"),
         F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("string").alias("coin"),
