@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators import cleaning, indicators, ledger as L
 from ticklake.operators.settlement import settle_orders as settle
-from ticklake.schemas import LEDGER
+from ticklake.schemas import LEDGER, LEDGER_COLUMNS
 from ticklake.session import new_work_dir
 from ticklake.sources.tables import price_ticks, trade_orders
 
@@ -30,7 +30,7 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 def settled_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_dir(spark, "ledger")
     write_ledger(settle(trade_orders(spark, base_dir)), path)
-    return spark.read.schema(LEDGER).parquet(path)
+    return spark.read.schema(LEDGER).parquet(path).select(*LEDGER_COLUMNS)
 
 
 def _latest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -53,6 +53,12 @@ ORDERS = T.StructType(
     ]
 )
 
+#: Column order of the settled ledger.
+LEDGER_COLUMNS = (
+    "account_id", "seq", "ts", "coin", "type", "amount_usd", "price", "limit_price",
+    "trade_type", "status", "quantity", "total_usd", "cash_after", "position_after",
+)
+
 LEDGER = T.StructType(
     ORDERS.fields
     + [
