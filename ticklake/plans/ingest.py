@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ticklake.operators import cleaning, reports
 from ticklake.operators.rollups import daily_rollup, hourly_rollup
+from ticklake.session import ensure_utc
 from ticklake.sources import history, lake, messages
 from ticklake.streaming import ticks as stream
 
@@ -41,6 +42,7 @@ def run_tick_stream(
     Runs with an available-now trigger; calling it again on the same
     checkpoint resumes with the messages that arrived since.
     """
+    ensure_utc(spark)
     source = stream.message_source(spark, landing)
     debug = None
     if debug_sink:
@@ -59,6 +61,7 @@ def read_lake(spark: SparkSession, lake_path: str, keep: T.StructType | None = N
 
 def backfill_history(spark: SparkSession, folder: str, lake_path: str) -> DataFrame:
     """Send every history file through the tick codec and cleaning into a lake folder."""
+    ensure_utc(spark)
     text = history.read_history_dir(spark, folder)
     cleaned = stream.clean_message_stream(messages.encode_messages(text))
     lake.write_tick_lake(cleaned, lake_path, mode="append")
@@ -82,6 +85,7 @@ def report_on_lake(spark: SparkSession, lake_path: str, as_of=None, timeout_s: f
     The lake and both rollups are exposed to SQL as views; an empty lake is no
     data, which leaves only the correlation row (null).
     """
+    ensure_utc(spark)
     wait_for_files(spark, lake_path, timeout_s)
     ticks = read_lake(spark, lake_path, MESSAGE_KEYS)
     series = cleaning.series_ticks(ticks)

@@ -26,7 +26,8 @@ def build_session(
 
     AQE stays on so that joins against small summaries become broadcasts only
     after their runtime size is known, skewed shuffle partitions are split and
-    small ones coalesced.
+    small ones coalesced.  Streaming state (the rollup windows) lives in
+    RocksDB, so it can outgrow executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +39,10 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)

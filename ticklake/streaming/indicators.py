@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.operators import indicators as I
 from ticklake.operators.cleaning import series_ticks
 from ticklake.operators.series import EMA_HALO
+from ticklake.session import ensure_utc
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
@@ -75,6 +76,7 @@ def start_indicator_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Run the incremental recomputation on every micro-batch of ``ticks``."""
+    ensure_utc(ticks.sparkSession)
     spark = ticks.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

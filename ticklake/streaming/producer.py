@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators import quotes, sentiment
 from ticklake.sources import messages, payloads
+from ticklake.session import ensure_utc
 
 DEFAULT_TRIGGER = {"processingTime": "60 seconds"}
 
@@ -101,6 +102,7 @@ def start_assembly_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     spark = tagged.sparkSession
+    ensure_utc(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{store_path.rstrip('/')}/batch={batch_id}")

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators.cleaning import series_ticks
+from ticklake.session import ensure_utc
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
@@ -53,6 +54,7 @@ def start_rollup_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Run the rollup and append each batch's updated windows to the log."""
+    ensure_utc(ticks.sparkSession)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.operators.cleaning import clean_ticks
 from ticklake.schemas import MESSAGES
 from ticklake.sources import history, lake, messages
+from ticklake.session import ensure_utc
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
@@ -80,6 +81,7 @@ def start_tick_stream(
     keep: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Append cleaned ticks to the lake, partitioned by date then coin."""
+    ensure_utc(stream.sparkSession)
     return (
         clean_message_stream(stream, keep)
         .writeStream.format("parquet")
