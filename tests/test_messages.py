@@ -39,17 +39,14 @@ def test_parse_rules(spark):
 def test_encode_then_parse_gives_the_same_values(spark, sf0001):
     ticks = price_ticks(spark, sf0001)
     back = messages.parse_ticks(messages.encode_messages(ticks, keep=("seq",)), keep=("seq",))
-    joined = ticks.alias("t").join(back.alias("b"), "seq").collect()
-    assert len(joined) == ticks.count()
-    for r in joined:
-        d = r.asDict()
+    original = {r.seq: r for r in ticks.collect()}
+    parsed = {r.seq: r for r in back.collect()}
+    assert original.keys() == parsed.keys()
+    for seq, row in original.items():
         for f in TICK_FIELDS:
-            x, y = ticks_value(r, f, "t"), ticks_value(r, f, "b")
-            assert (x == y) or (isinstance(x, float) and isinstance(y, float) and math.isnan(x) and math.isnan(y)), (f, x, y, d)
-
-
-def ticks_value(row, field, side):
-    return row[[i for i, n in enumerate(row.__fields__) if n == field][0 if side == "t" else 1]]
+            x, y = row[f], parsed[seq][f]
+            both_nan = isinstance(x, float) and isinstance(y, float) and math.isnan(x) and math.isnan(y)
+            assert x == y or both_nan, (seq, f, x, y)
 
 
 def test_encoded_json_has_all_keys(spark):

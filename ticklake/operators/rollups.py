@@ -7,7 +7,7 @@ shuffle; a coin with many ticks spreads over its many buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -96,3 +96,16 @@ def ticks_with_hourly_average(ticks: DataFrame, hourly: DataFrame | None = None)
         .filter((F.col("timestamp") >= F.col("window_start_1h")) & (F.col("timestamp") <= F.col("window_end_1h")))
         .select("seq", "coin", "timestamp", "price", "window_start_1h", "rolling_avg_1h")
     )
+
+
+def daily_returns(ticks: DataFrame) -> DataFrame:
+    """Close of each coin's UTC day and the return against the coin's previous day with ticks.
+
+    Days are first reduced to one close per (coin, day) by a partial
+    aggregate, so the per-coin window runs over days, not ticks.
+    """
+    closes = ticks.groupBy("coin", F.to_date("timestamp").alias("date")).agg(
+        F.max_by("price", F.struct("timestamp", "seq")).alias("close")
+    )
+    prev = F.lag("close").over(Window.partitionBy("coin").orderBy("date"))
+    return closes.select("coin", "date", "close", (F.col("close") / prev - F.lit(1.0)).alias("daily_return"))

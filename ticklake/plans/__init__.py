@@ -42,6 +42,8 @@ JOBS = {
         "write_tick_lake",
         "hourly_rollup",
         "daily_rollup",
+        "sentiment_scatter",
+        "daily_returns",
     )
 }
 JOBS.update(

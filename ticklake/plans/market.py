@@ -198,3 +198,17 @@ def daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_dir(spark, "agg_24h")
     L.write_rollup(rollups.daily_rollup(_series(spark, base_dir)), path)
     return L.read_rollup(spark, path, L.DAILY)
+
+
+# ------------------------------------------------------------------ chart tables
+
+
+def sentiment_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each tick's sentiment against its tick-to-tick return: the points of the sentiment scatter chart."""
+    returns = reports.series_returns(_series(spark, base_dir))
+    return returns.filter(F.col("pct_change").isNotNull()).select("seq", "coin", "timestamp", "sentiment", "pct_change")
+
+
+def daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coin and UTC day: the day's closing price and its return over the previous trading day's close."""
+    return rollups.daily_returns(_series(spark, base_dir))
