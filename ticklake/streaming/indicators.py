@@ -4,18 +4,20 @@ Arrival order is not series order: a tick may arrive after later ticks of its
 coin, and then its own values and those of every later tick change.  Each
 micro-batch therefore
 
-1. appends its cleaned ticks to a tick store partitioned by coin (one folder
+1. appends its cleaned ticks to a tick store partitioned by UTC day and
+   sorted by coin, and their counts per (coin, day) to a small count log (one folder
    per batch id, replaced if the batch is retried);
 2. finds, per coin it touched, the earliest new tick in series order;
 3. recomputes the indicators of that coin from that tick on, with the
    10,000 ticks before it as warm-up rows and the count of earlier ticks as
    the position offset, so values equal a full recomputation (see
-   :data:`ticklake.operators.series.EMA_HALO`);
+   :data:`ticklake.operators.series.EMA_HALO`); the day counts say which
+   days hold those ticks, so only those days of the store are read;
 4. appends the recomputed rows to an upsert log keyed by ``seq``.
 
 :func:`read_indicator_log` returns the newest version of every tick.  Work per
 batch is bounded by the touched coins' ticks from the earliest new one on,
-plus one scan of those coins' store folders to find the warm-up rows.
+plus the days holding their warm-up ticks.
 """
 
 from __future__ import annotations
@@ -36,21 +38,57 @@ DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 STORE = T.StructType(
     [
         T.StructField("seq", T.LongType()),
+        T.StructField("coin", T.StringType()),
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("price", T.DoubleType()),
         T.StructField("batch", T.LongType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+DAY_COUNTS = T.StructType(
+    [
         T.StructField("coin", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("cnt", T.LongType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
 
 OUTPUT_COLUMNS = ("seq", "coin", "timestamp", "price") + I.INDICATOR_COLUMNS
 
 
-def recompute_from_first_new(store: DataFrame, new: DataFrame, adjust: bool = False, warm_rows: int = EMA_HALO) -> DataFrame:
-    """Indicators of every stored tick at or after each touched coin's first new tick."""
-    first = new.groupBy("coin").agg(F.min(F.struct("timestamp", "seq")).alias("_first"))
-    touched = store.join(first, "coin")
+def recompute_from_first_new(
+    store: DataFrame, new: DataFrame, day_counts: DataFrame, adjust: bool = False, warm_rows: int = EMA_HALO
+) -> DataFrame:
+    """Indicators of every stored tick at or after each touched coin's first new tick.
+
+    ``day_counts`` (coin, date, cnt) counts the stored ticks per coin and UTC
+    day.  Walking a coin's days back from the day of its first new tick gives
+    the earliest day still needed for ``warm_rows`` warm-up ticks and the
+    number of ticks on earlier days; the store is then read only for those
+    (coin, day) pairs, which a semi-join on the partition columns prunes.
+    """
     key = F.struct("timestamp", "seq")
+    first = new.groupBy("coin").agg(F.min(key).alias("_first")).withColumn("_first_date", F.to_date("_first.timestamp"))
+    days = day_counts.join(first.select("coin", "_first_date"), "coin")
+    back = Window.partitionBy("coin").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = days.filter(F.col("date") < F.col("_first_date")).withColumn("_cum", F.sum("cnt").over(back))
+    enough = earlier.filter(F.col("_cum") >= F.lit(warm_rows)).groupBy("coin").agg(F.max("date").alias("_from"))
+    bounds = (
+        first.select("coin", "_first_date")
+        .join(enough, "coin", "left")
+        .join(days.groupBy("coin").agg(F.min("date").alias("_oldest")), "coin", "left")
+        .select("coin", F.coalesce("_from", "_oldest", "_first_date").alias("_from"))
+    )
+    skipped = (
+        days.join(bounds, "coin")
+        .filter(F.col("date") < F.col("_from"))
+        .groupBy("coin")
+        .agg(F.sum("cnt").alias("_skipped"))
+    )
+    needed = days.join(bounds, "coin").filter(F.col("date") >= F.col("_from")).select("coin", "date")
+
+    touched = store.join(needed, ["coin", "date"], "left_semi").join(first.select("coin", "_first"), "coin")
     later = touched.filter(key >= F.col("_first")).withColumn("_warm", F.lit(False))
     before = touched.filter(key < F.col("_first"))
     newest_first = Window.partitionBy("coin").orderBy(F.desc("timestamp"), F.desc("seq"))
@@ -60,8 +98,18 @@ def recompute_from_first_new(store: DataFrame, new: DataFrame, adjust: bool = Fa
         .drop("_r")
         .withColumn("_warm", F.lit(True))
     )
-    offsets = before.groupBy("coin").agg(
-        (F.count(F.lit(1)) - F.least(F.count(F.lit(1)), F.lit(warm_rows))).alias("offset")
+    offsets = (
+        first.select("coin")
+        .join(before.groupBy("coin").agg(F.count(F.lit(1)).alias("_before")), "coin", "left")
+        .join(skipped, "coin", "left")
+        .select(
+            "coin",
+            (
+                F.coalesce("_skipped", F.lit(0))
+                + F.coalesce("_before", F.lit(0))
+                - F.least(F.coalesce("_before", F.lit(0)), F.lit(warm_rows))
+            ).alias("offset"),
+        )
     )
     rows = later.unionByName(warm).select("seq", "coin", "timestamp", "price", "_warm")
     return I.technical_indicators(rows, adjust=adjust, min_rows=0, offsets=offsets, warm="_warm")
@@ -75,16 +123,34 @@ def start_indicator_stream(
     adjust: bool = False,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Run the incremental recomputation on every micro-batch of ``ticks``."""
+    """Run the incremental recomputation on every micro-batch of ``ticks``.
+
+    ``store_path`` receives the ticks (``ticks/batch=<id>/date=<day>``, sorted
+    by coin so row-group statistics narrow a read to the touched coins) and
+    the per-day counts (``days/batch=<id>``); ``log_path`` the results.
+    """
     ensure_utc(ticks.sparkSession)
     spark = ticks.sparkSession
+    root = store_path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = series_ticks(batch).select("seq", "coin", "timestamp", "price")
-        new.write.mode("overwrite").partitionBy("coin").parquet(f"{store_path.rstrip('/')}/batch={batch_id}")
-        store = spark.read.schema(STORE).parquet(store_path).filter(F.col("batch") <= batch_id).drop("batch")
-        fresh = spark.read.schema(STORE).parquet(f"{store_path.rstrip('/')}/batch={batch_id}").drop("batch")
-        out = recompute_from_first_new(store, fresh, adjust)
+        new = series_ticks(batch).select("seq", "coin", "timestamp", "price").withColumn("date", F.to_date("timestamp"))
+        new.repartition("date").sortWithinPartitions("coin", "timestamp", "seq").write.mode("overwrite").partitionBy(
+            "date"
+        ).parquet(f"{root}/ticks/batch={batch_id}")
+        fresh = spark.read.schema(STORE).parquet(f"{root}/ticks/batch={batch_id}").drop("batch")
+        fresh.groupBy("coin", "date").agg(F.count(F.lit(1)).alias("cnt")).write.mode("overwrite").parquet(
+            f"{root}/days/batch={batch_id}"
+        )
+        store = spark.read.schema(STORE).parquet(f"{root}/ticks").filter(F.col("batch") <= batch_id).drop("batch")
+        days = (
+            spark.read.schema(DAY_COUNTS)
+            .parquet(f"{root}/days")
+            .filter(F.col("batch") <= batch_id)
+            .groupBy("coin", "date")
+            .agg(F.sum("cnt").alias("cnt"))
+        )
+        out = recompute_from_first_new(store, fresh, days, adjust)
         out.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch={batch_id}")
 
     return (
