@@ -31,6 +31,8 @@ def test_price_orders_match_merge_asof(spark, sf001):
 
 
 def test_price_orders_tie_and_gap(spark):
+    # Made-up ticks and orders: a timestamp tie, a gap of hours, an order
+    # before any tick, an unknown coin and a cancel-all without a coin.
     t0 = dt.datetime(2026, 3, 1, 10, 0, 0)
     ticks = spark.createDataFrame(
         [("x", t0, 1, 10.0), ("x", t0, 2, 11.0), ("x", t0 + dt.timedelta(hours=5), 3, 12.0)],
@@ -74,6 +76,7 @@ def test_market_quotes_and_consensus(spark):
 
 
 def test_display_texts(spark):
+    # Made-up amounts and times, including rounding ties and fractions of a second.
     df = spark.createDataFrame(
         [(1234.5, 7.5, 0.125, dt.datetime(2026, 3, 1, 9, 5, 7)), (-1234.5, -3.2, 2.675, dt.datetime(2026, 3, 1, 23, 0, 0, 120000)), (0.0, 0.0, 0.0, dt.datetime(2026, 3, 1))],
         "v double, pct double, q double, ts timestamp",

@@ -61,7 +61,8 @@ def _series(spark, prices, coin="c", start=dt.datetime(2026, 3, 1)):
     return spark.createDataFrame(rows, "seq long, coin string, timestamp timestamp, price double")
 
 
-def test_documented_indicator_values(spark):
+def test_known_indicator_values(spark):
+    # Made-up series (rising, falling, alternating, flat, short) with hand-derived values.
     rising = _series(spark, range(1, 21))
     r = I.technical_indicators(rising.withColumns({m: rising.price * 0 for m in I.METRIC_COLUMNS}), adjust=False, with_metrics=True)
     r = r.orderBy("seq").toPandas()
