@@ -68,9 +68,14 @@ def select_coins(ticks: DataFrame, coins: Iterable[str]) -> DataFrame:
     return ticks.filter(F.col("coin").isin(wanted))
 
 
-def latest_timestamp(ticks: DataFrame) -> Column:
-    """The greatest non-null timestamp of ``ticks`` as a scalar subquery."""
-    return ticks.select(F.max("timestamp")).scalar()
+def latest_timestamp(ticks: DataFrame) -> dt.datetime | None:
+    """The greatest non-null timestamp of ``ticks`` (one small aggregate job).
+
+    Reports filter on ``as_of`` minus a period; as a literal the cutoff is
+    pushed into the Parquet scan (row-group skipping, date-partition pruning
+    on a lake), which a scalar subquery would not be.
+    """
+    return ticks.agg(F.max("timestamp")).first()[0]
 
 
 def trailing(ticks: DataFrame, as_of: Column | dt.datetime | None = None, hours: float = 24.0) -> DataFrame:
@@ -82,13 +87,16 @@ def trailing(ticks: DataFrame, as_of: Column | dt.datetime | None = None, hours:
     """
     if as_of is None:
         as_of = latest_timestamp(ticks)
+        if as_of is None:
+            return ticks.limit(0)
     micros = int(round(hours * 3600 * 1_000_000))
     if isinstance(as_of, dt.datetime):
         cutoff_value = as_of - dt.timedelta(microseconds=micros)
         cutoff = F.lit(cutoff_value)
         out = ticks.filter(F.col("timestamp") >= cutoff)
         if "date" in ticks.columns:
-            out = out.filter(F.col("date") >= F.lit(cutoff_value.date()))
+            # A day of slack: the literal is local time, the partition dates are UTC.
+            out = out.filter(F.col("date") >= F.lit(cutoff_value.date() - dt.timedelta(days=1)))
         return out
     cutoff = F.timestamp_micros(F.unix_micros(as_of) - F.lit(micros))
     return ticks.filter(F.col("timestamp") >= cutoff)

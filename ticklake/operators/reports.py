@@ -1,8 +1,8 @@
 """The periodic market reports and simple coin listings.
 
-Reports take an explicit ``as_of`` (default: the latest tick timestamp, as a
-scalar subquery) instead of the wall clock, so a run over stored data is
-repeatable.
+Reports take an explicit ``as_of`` (default: the latest tick timestamp,
+computed first and used as a literal so the cutoff reaches the Parquet scan)
+instead of the wall clock, so a run over stored data is repeatable.
 """
 
 from __future__ import annotations
@@ -18,8 +18,11 @@ from ticklake.operators.indicators import DEFAULT_CHUNKING, Chunking, change_col
 
 
 def _as_of_column(ticks: DataFrame, as_of) -> Column:
+    """``as_of`` as a column; by default the latest tick time, fixed as a literal."""
     if as_of is None:
-        return latest_timestamp(ticks)
+        as_of = latest_timestamp(ticks)
+        if as_of is None:
+            return F.lit(None).cast("timestamp")
     if isinstance(as_of, (dt.datetime, str)):
         return F.lit(as_of).cast("timestamp")
     return as_of
