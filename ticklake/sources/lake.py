@@ -35,14 +35,31 @@ DAILY = T.StructType(
 )
 
 
-def write_tick_lake(ticks: DataFrame, path: str, mode: str = "append") -> None:
+#: Target rows per lake file; a (date, coin) pair with more is split.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_tick_lake(ticks: DataFrame, path: str, mode: str = "append", rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write cleaned ticks partitioned by date, then coin.
 
-    ``REBALANCE`` on the partition columns lets AQE size the write tasks: a
-    hot (date, coin) pair is split over several files instead of one task,
-    and small pairs are packed together.
+    Rows are counted per (date, coin) first (a partial aggregate).  Each
+    pair then goes to one write task, except that a pair with more than
+    ``rows_per_file`` rows is salted over ``ceil(rows / rows_per_file)``
+    tasks, so a hot coin-day is written in parallel and every file stays
+    near the target size.  The shuffle uses the session's shuffle partition
+    count, which AQE does not coalesce for an explicit count.
     """
-    ticks.hint("rebalance", *LAKE_PARTITIONS).write.mode(mode).partitionBy(*LAKE_PARTITIONS).parquet(path)
+    keys = list(LAKE_PARTITIONS)
+    counts = ticks.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = ticks.alias("t").join(
+        counts.alias("c"), [F.col(f"t.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys], "left"
+    )
+    cols = [F.col(f"t.{c}") for c in ticks.columns]
+    spread = F.greatest(F.lit(1), F.ceil(F.col("c._rows") / F.lit(rows_per_file)))
+    salted = joined.select(*cols, F.pmod(F.xxhash64(*cols), spread).alias("_salt"))
+    parts = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = salted.repartition(parts, *keys, "_salt").drop("_salt")
+    out.write.mode(mode).partitionBy(*keys).parquet(path)
 
 
 def lake_schema(extra: T.StructType | None = None) -> T.StructType:
