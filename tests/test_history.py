@@ -111,3 +111,16 @@ def test_odd_history_lines(spark):
     assert math.isnan(out[("a.csv", 6)].price)
     assert out[("b.json", 1)].price == 3.0
     assert out[("b.json", 3)].coin is None and out[("b.json", 3)].price is None
+
+
+def test_single_format_readers(spark, tmp_path):
+    from ticklake.sources.history import read_history_csv, read_history_dir, read_history_jsonl
+
+    # Made-up history files.
+    (tmp_path / "a.csv").write_text("timestamp,coin,price\n2026-03-01T00:00:00Z,x,1.5\n,y,\n")
+    (tmp_path / "b.json").write_text('{"coin": "j", "price": 3}\n')
+    csv_rows = sorted((r.coin, r.price) for r in read_history_csv(spark, str(tmp_path / "a.csv")).collect())
+    json_rows = [(r.coin, r.price) for r in read_history_jsonl(spark, str(tmp_path / "b.json")).collect()]
+    assert csv_rows == [("x", 1.5), ("y", None)]
+    assert json_rows == [("j", 3.0)]
+    assert read_history_dir(spark, str(tmp_path)).count() == 3

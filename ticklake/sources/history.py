@@ -120,3 +120,22 @@ def read_history_dir(spark: SparkSession, folder: str) -> DataFrame:
     except AnalysisException:
         text = spark.createDataFrame([], "value string")
     return parse_history_lines(file_lines(text))
+
+
+def _read_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    try:
+        return spark.read.text(paths)
+    except AnalysisException:
+        return spark.createDataFrame([], "value string")
+
+
+def read_history_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed tick rows of CSV history files (a file, a glob or a list), columns matched by header name."""
+    lines = file_lines(_read_text(spark, paths))
+    return parse_history_lines(lines.filter(F.endswith("file_name", F.lit(".csv"))))
+
+
+def read_history_jsonl(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed tick rows of JSON-lines history files (a file, a glob or a list)."""
+    lines = file_lines(_read_text(spark, paths))
+    return parse_history_lines(lines.filter(F.endswith("file_name", F.lit(".json"))))
