@@ -9,7 +9,8 @@ unioned into one stream of payloads; each micro-batch
 2. finds the ticks it can change: (coin, cycle) pairs of new quotes, and
    every cycle of a coin with new listings (a newer copy of a post can
    change the sentiment of earlier cycles that listed it);
-3. assembles those ticks from the whole store with the batch operators, and
+3. assembles those ticks with the batch operators from the quote payloads
+   of the affected cycles and the listings of the affected coins only, and
    appends them to an upsert log keyed by (coin, timestamp) and, as tick
    messages, to the topic.
 
@@ -110,7 +111,15 @@ def start_assembly_stream(
         store = spark.read.schema(schema).parquet(store_path).filter(F.col("batch") <= batch_id).drop("batch")
         new = spark.read.schema(PAYLOADS).parquet(f"{store_path.rstrip('/')}/batch={batch_id}")
         pairs, coins = touched_keys(new, symbols)
-        ticks = assemble(store, symbols, lexicon)
+        # Only cycles with new quotes, or already-assembled cycles of coins
+        # with new listings, can change; quote payloads of other cycles and
+        # listings of other coins are not read.
+        logged = read_tick_log(spark, log_path).join(coins, "coin", "left_semi")
+        cycles = pairs.select("cycle_ts").unionByName(logged.select(F.col("timestamp").alias("cycle_ts"))).distinct()
+        wanted = pairs.select("coin").unionByName(coins).distinct()
+        quotes_part = store.filter(F.col("kind") != "listing").join(cycles, "cycle_ts", "left_semi")
+        listing_part = store.filter(F.col("kind") == "listing").join(wanted, "coin", "left_semi")
+        ticks = assemble(quotes_part.unionByName(listing_part), symbols, lexicon)
         by_pair = ticks.join(pairs.withColumnRenamed("cycle_ts", "timestamp"), ["coin", "timestamp"], "left_semi")
         by_coin = ticks.join(coins, "coin", "left_semi")
         changed = by_pair.unionByName(by_coin).dropDuplicates(["coin", "timestamp"])
