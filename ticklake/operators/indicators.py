@@ -7,8 +7,9 @@ series is ordered by ``(timestamp, seq)`` and windows count ticks, not time.
 Fixed-size windows (moving means, RSI, Bollinger bands, volatility, returns)
 run as JVM window functions over the chunks of
 :mod:`ticklake.operators.series`.  Exponential averages are recurrences with
-no window function; they run in an Arrow-batched pandas function per chunk,
-each chunk warmed up by the halo rows before it.
+no window function; they run in ``mapInPandas`` over partitions clustered by
+chunk and sorted in series order, each chunk warmed up by the halo rows
+before it.
 """
 
 from __future__ import annotations
