@@ -119,3 +119,17 @@ def test_recurrences_continue_across_arrow_batches(spark, ticks):
         a = a.sort_values("seq").reset_index(drop=True)
         b = b.sort_values("seq").reset_index(drop=True)
         pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-9, atol=1e-9)
+
+
+def test_latest_change_and_recent_high_low(spark):
+    # Made-up series: one coin with 30 ticks, one with a single tick.
+    t0 = dt.datetime(2026, 3, 1)
+    rows = [(i + 1, "a", t0 + dt.timedelta(minutes=i), float(100 + i)) for i in range(30)] + [(99, "b", t0, 5.0)]
+    df = spark.createDataFrame(rows, "seq long, coin string, timestamp timestamp, price double")
+    change = {r.coin: r for r in I.latest_change(df).collect()}
+    assert change["a"].latest_price == 129.0 and change["a"].price_change == 1.0
+    assert change["a"].change_pct == pytest.approx(100.0 / 128.0)
+    assert change["b"].price_change == 0.0 and change["b"].change_pct == 0.0
+    hl = {r.coin: r for r in I.recent_high_low(df, n=24).collect()}
+    assert (hl["a"].high_recent, hl["a"].low_recent) == (129.0, 106.0)
+    assert hl["b"].high_recent is None and hl["b"].low_recent is None

@@ -389,3 +389,13 @@ def coin_overview(ticks: DataFrame, recent: int = 24, period: int = 14, min_rows
         )
         .withColumn("rsi_signal", rsi_signal("rsi"))
     )
+
+
+def latest_change(ticks: DataFrame) -> DataFrame:
+    """Per coin: last price, its change from the previous tick and that change in percent (0.0 for one tick)."""
+    return coin_overview(ticks).select("coin", "latest_price", "price_change", "change_pct")
+
+
+def recent_high_low(ticks: DataFrame, n: int = 24) -> DataFrame:
+    """Per coin: highest and lowest price of the last ``n`` ticks (all if fewer); null for a single tick."""
+    return coin_overview(ticks, recent=n).select("coin", "high_recent", "low_recent")
