@@ -30,6 +30,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 DISCOUNT, STRENGTH = 0.75, 5.0
 SAMPLES, SWEEPS = 2, 3
 _CONTEXT = np.uint64(CONTEXTS - 1)
+#: Tokens that a task holds at once.
+SHARD_TOKENS = 1_500_000
 
 
 def _tokens(part) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +51,18 @@ def _tokens(part) -> tuple[np.ndarray, np.ndarray]:
     return (word & ~_CONTEXT) | context, doc
 
 
+def _shards(texts: pa.Array):
+    """First text, end text, pair keys and texts (from 0) of runs of texts with about SHARD_TOKENS tokens."""
+    pieces, lo, size = [], 0, 0
+    for part in text_slices(texts, SPACED):
+        pairs, doc = _tokens(part)
+        pieces.append((pairs, (doc + part.lo - lo).astype(np.int32)))
+        size += len(pairs)
+        if size >= SHARD_TOKENS or part.hi == len(texts):
+            yield lo, part.hi, *map(np.concatenate, zip(*pieces))
+            pieces, lo, size = [], part.hi, 0
+
+
 def _part_ends(pairs: np.ndarray, parts: int) -> np.ndarray:
     """Where each part's pairs end in ascending order; parts divide the range of hashes evenly."""
     bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
@@ -73,9 +87,8 @@ def count_words(docs: DataFrame, parts: int) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            pieces = [_tokens(part)[0] for part in text_slices(batch.column(0), SPACED)]
-            if pieces:
-                pairs, n = np.unique(np.concatenate(pieces), return_counts=True)
+            for _, _, pairs, _ in _shards(batch.column(0)):
+                pairs, n = np.unique(pairs, return_counts=True)
                 ends = _part_ends(pairs, parts)
                 columns = [pa.array(np.arange(parts), pa.int32()), _lists(pairs.view(np.int64), ends), _lists(n, ends)]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "pair", "n"])
@@ -246,18 +259,17 @@ def score_texts(docs: DataFrame, seated: DataFrame, totals: Totals, parts: int)
 
         shard = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for piece in text_slices(batch.column(1), SPACED, 8 << 20):
-                pairs, doc = _tokens(piece)
+            for lo, hi, pairs, doc in _shards(batch.column(1)):
                 order = np.argsort(pairs)
                 pairs, doc = pairs[order], doc[order]
                 new = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-                home, ids = shard % parts, batch.column(0).slice(piece.lo, piece.n_docs)
+                home, ids = shard % parts, batch.column(0).slice(lo, hi - lo)
                 columns = [
                     pa.array(np.arange(parts), pa.int32()),
                     pa.array(np.full(parts, shard)),
                     _lists(pairs[new].view(np.int64), _part_ends(pairs[new], parts)),
                     _lists(np.diff(np.append(new, len(pairs))).astype(np.int32), _part_ends(pairs[new], parts)),
-                    _lists(doc.astype(np.int32), _part_ends(pairs, parts)),
+                    _lists(doc, _part_ends(pairs, parts)),
                     pa.ListArray.from_arrays(pa.array([0] * (home + 1) + [len(ids)] * (parts - home), pa.int32()), ids),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "shard", "pair", "uses", "docs", "doc_ids"])
