@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -10,10 +9,6 @@ from ticklake.session import build_session
 def spark():
     session = build_session("ticklake-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ticklake-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

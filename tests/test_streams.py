@@ -29,12 +29,12 @@ def test_tick_stream_restart_writes_each_message_once(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     landing, lake_path, checkpoint = (os.path.join(root, d) for d in ("landing", "lake", "checkpoint"))
     _messages(spark, wave1, 0).write.mode("append").parquet(landing)
-    ingest.run_tick_stream(spark, landing, lake_path, checkpoint, debug_sink=None)
+    ingest.run_tick_stream(spark, landing, lake_path, checkpoint)
     assert ingest.read_lake(spark, lake_path).count() == 1
-    ingest.run_tick_stream(spark, landing, lake_path, checkpoint, debug_sink=None)
+    ingest.run_tick_stream(spark, landing, lake_path, checkpoint)
     assert ingest.read_lake(spark, lake_path).count() == 1
     _messages(spark, wave2, 3).write.mode("append").parquet(landing)
-    ingest.run_tick_stream(spark, landing, lake_path, checkpoint, debug_sink=None)
+    ingest.run_tick_stream(spark, landing, lake_path, checkpoint)
     rows = sorted(ingest.read_lake(spark, lake_path).collect(), key=lambda r: (r.coin, r.timestamp))
     assert [(r.coin, r.price) for r in rows] == [("a", 1.0), ("a", 1.0), ("b", 2.0)]
     late = rows[2]

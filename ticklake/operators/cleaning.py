@@ -68,14 +68,21 @@ def select_coins(ticks: DataFrame, coins: Iterable[str]) -> DataFrame:
     return ticks.filter(F.col("coin").isin(wanted))
 
 
-def latest_timestamp(ticks: DataFrame) -> dt.datetime | None:
-    """The greatest non-null timestamp of ``ticks`` (one small aggregate job).
+def epoch_micros(moment: dt.datetime) -> int:
+    """Microseconds since 1970 of a moment; one without a zone is in UTC, whatever the machine's own zone."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def latest_micros(ticks: DataFrame) -> int | None:
+    """The greatest non-null timestamp of ``ticks`` in microseconds since 1970 (one small aggregate job).
 
     Reports filter on ``as_of`` minus a period; as a literal the cutoff is
     pushed into the Parquet scan (row-group skipping, date-partition pruning
     on a lake), which a scalar subquery would not be.
     """
-    return ticks.agg(F.max("timestamp")).first()[0]
+    return ticks.agg(F.max(F.unix_micros("timestamp"))).first()[0]
 
 
 def trailing(ticks: DataFrame, as_of: Column | dt.datetime | None = None, hours: float = 24.0) -> DataFrame:
@@ -86,17 +93,17 @@ def trailing(ticks: DataFrame, as_of: Column | dt.datetime | None = None, hours:
     prunes the date partitions before the cutoff.
     """
     if as_of is None:
-        as_of = latest_timestamp(ticks)
+        as_of = latest_micros(ticks)
         if as_of is None:
             return ticks.limit(0)
     micros = int(round(hours * 3600 * 1_000_000))
     if isinstance(as_of, dt.datetime):
-        cutoff_value = as_of - dt.timedelta(microseconds=micros)
-        cutoff = F.lit(cutoff_value)
-        out = ticks.filter(F.col("timestamp") >= cutoff)
+        as_of = epoch_micros(as_of)
+    if isinstance(as_of, int):
+        out = ticks.filter(F.col("timestamp") >= F.timestamp_micros(F.lit(as_of - micros)))
         if "date" in ticks.columns:
-            # A day of slack: the literal is local time, the partition dates are UTC.
-            out = out.filter(F.col("date") >= F.lit(cutoff_value.date() - dt.timedelta(days=1)))
+            first_day = dt.date(1970, 1, 1) + dt.timedelta(days=(as_of - micros) // 86_400_000_000)
+            out = out.filter(F.col("date") >= F.lit(first_day))
         return out
     cutoff = F.timestamp_micros(F.unix_micros(as_of) - F.lit(micros))
     return ticks.filter(F.col("timestamp") >= cutoff)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -266,7 +266,7 @@ def ema(ticks: DataFrame, spans=(12, 26), adjust: bool = False, chunking: Chunki
     ``adjust=False``: y1 = x1, yn = (1 - a) y(n-1) + a xn with a = 2 / (span + 1).
     ``adjust=True``: yn = sum (1 - a)^i x(n-i) / sum (1 - a)^i over all ticks so far.
     """
-    chunked = S.chunked_series(ticks.select(*BASE_COLUMNS), S.EMA_HALO, *_chunk_args(chunking))
+    chunked = S.chunked_series(ticks.select(*BASE_COLUMNS), S.ema_halo(max(spans)), *_chunk_args(chunking))
     return _with_ema(chunked, spans, adjust).select(*BASE_COLUMNS, *[f"ema_{s}" for s in spans])
 
 
@@ -279,7 +279,7 @@ def macd(
     chunking: Chunking | None = None,
 ) -> DataFrame:
     """MACD line (fast EMA - slow EMA), its EMA signal and their difference."""
-    chunked = S.chunked_series(ticks.select(*BASE_COLUMNS), S.EMA_HALO, *_chunk_args(chunking))
+    chunked = S.chunked_series(ticks.select(*BASE_COLUMNS), S.ema_halo(max(fast, slow), signal), *_chunk_args(chunking))
     out = _with_ema(chunked, (fast, slow), adjust, True, signal)
     return out.select(*BASE_COLUMNS, "macd", "macd_signal", "macd_histogram")
 
@@ -341,8 +341,16 @@ def technical_indicators(
 
 def latest_prices(ticks: DataFrame) -> DataFrame:
     """Last tick per coin by (timestamp, seq): its price, timestamp and seq."""
-    last = F.max_by(F.struct("price", "timestamp", "seq"), F.struct("timestamp", "seq"))
-    return ticks.groupBy("coin").agg(last.alias("_l")).select("coin", "_l.price", "_l.timestamp", "_l.seq")
+    key = order_key()
+    return ticks.groupBy("coin").agg(
+        F.max_by("price", key).alias("price"), F.max("timestamp").alias("timestamp"), F.max_by("seq", key).alias("seq")
+    )
+
+
+def order_key() -> Column:
+    """(timestamp, seq) as one fixed-width number, so aggregates on it can hash instead of sorting all ticks."""
+    micros = F.unix_micros("timestamp").cast("decimal(17,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)")
+    return (micros + F.col("seq").cast("decimal(19,0)")).cast("decimal(38,0)")
 
 
 def coin_overview(ticks: DataFrame, recent: int = 24, period: int = 14, min_rows: int = 20) -> DataFrame:

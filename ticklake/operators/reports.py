@@ -13,17 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.operators import series as S
-from ticklake.operators.cleaning import latest_timestamp
+from ticklake.operators.cleaning import epoch_micros, latest_micros
 from ticklake.operators.indicators import DEFAULT_CHUNKING, Chunking, change_columns
 
 
 def _as_of_column(ticks: DataFrame, as_of) -> Column:
     """``as_of`` as a column; by default the latest tick time, fixed as a literal."""
     if as_of is None:
-        as_of = latest_timestamp(ticks)
+        as_of = latest_micros(ticks)
         if as_of is None:
             return F.lit(None).cast("timestamp")
-    if isinstance(as_of, (dt.datetime, str)):
+    if isinstance(as_of, dt.datetime):
+        as_of = epoch_micros(as_of)
+    if isinstance(as_of, int):
+        return F.timestamp_micros(F.lit(as_of))
+    if isinstance(as_of, str):
         return F.lit(as_of).cast("timestamp")
     return as_of
 

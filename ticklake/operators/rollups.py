@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklake.operators.indicators import order_key
+
 
 def _hours(n: int) -> Column:
     return F.make_dt_interval(hours=F.lit(n))
@@ -57,20 +59,27 @@ def daily_rollup(ticks: DataFrame) -> DataFrame:
 def ohlc_bars(ticks: DataFrame, timeframes=TIMEFRAMES) -> DataFrame:
     """Open, high, low, close and tick count per coin, timeframe and bar.
 
-    Each tick is expanded into one row per timeframe and a single aggregate
-    computes every bar; open and close are the prices of the first and last
-    tick by (timestamp, seq).
+    Ticks are first put into hourly bars; the longer bars, whose borders are
+    all on the hour, are built from those.  Open and close are the prices of
+    the first and last tick by (timestamp, seq).
     """
-    frames = F.array(*[F.struct(F.lit(tf).alias("tf"), bar_start(tf).alias("start")) for tf in timeframes])
-    exploded = ticks.select("coin", "timestamp", "seq", "price", F.explode(frames).alias("_b"))
-    order = F.struct("timestamp", "seq")
-    return exploded.groupBy("coin", F.col("_b.tf").alias("timeframe"), F.col("_b.start").alias("bar_start")).agg(
-        F.min_by("price", order).alias("open"),
+    key = order_key()
+    hourly = ticks.groupBy("coin", F.date_trunc("hour", "timestamp").alias("timestamp")).agg(
+        F.min_by("price", key).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
+        F.max_by("price", key).alias("close"),
         F.count(F.lit(1)).alias("ticks"),
     )
+    frames = F.array(*[F.struct(F.lit(tf).alias("timeframe"), bar_start(tf).alias("bar_start")) for tf in timeframes])
+    bars = hourly.select("*", F.explode(frames).alias("_b"))
+    return bars.groupBy("coin", "_b.timeframe", "_b.bar_start").agg(
+        F.min_by("open", "timestamp").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "timestamp").alias("close"),
+        F.sum("ticks").alias("ticks"),
+    )
 
 
 def market_cap_grid(ticks: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ halo rows with :func:`finish`.
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Sequence
 
@@ -45,12 +46,19 @@ DEFAULT_BUCKET_SECONDS = 60
 #: Preceding rows that the fixed-size windows need (50-tick mean, lag).
 WINDOW_HALO = 50
 
-#: Preceding rows for exponential averages.  The slowest span used is 26,
-#: whose decay (25/27)^n falls below the smallest positive double after
-#: about 9,700 rows, so rows further back carry no weight in double
-#: arithmetic and starting the recurrence 10,000 rows early reproduces the
-#: full-history result.
-EMA_HALO = 10_000
+
+def ema_halo(*spans: int) -> int:
+    """Preceding rows after which an exponential average equals its full-history value.
+
+    The weight of a row, ((span - 1) / (span + 1)) ** n, falls below the
+    smallest positive double after about 745 * (span + 1) / 2 rows.  Averages
+    of averages need the rows of both.
+    """
+    return sum(math.ceil(745 * (span + 1) / 2) for span in spans)
+
+
+#: Enough for the spans 12, 26 and the signal's 9.
+EMA_HALO = ema_halo(26, 9)
 
 INTERNAL = ("_bucket", "chunk", "coin_rows", "is_halo", "_start", "_halo_rows")
 

@@ -1,7 +1,7 @@
 """Account jobs: settle order logs, value holdings, list orders and trades.
 
 The ledger is settled once per job and written as Parquet under the shared
-folder, range-partitioned by (account_id, seq); the views read that table,
+folder, one account after another; the views read that table,
 which also cuts the lineage back to the settlement step.
 """
 
@@ -17,14 +17,8 @@ from ticklake.sources.tables import price_ticks, trade_orders
 
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
-    """Store the ledger keyed and sorted by (account_id, seq).
-
-    Range partitioning splits a busy account over several files, and the
-    sort gives each file tight min/max statistics on the key for lookups.
-    """
-    ledger.repartitionByRange("account_id", "seq").sortWithinPartitions("account_id", "seq").write.mode(
-        "errorifexists"
-    ).parquet(path)
+    """Store the ledger as settlement leaves it: each account in one file, in order of ``seq``."""
+    ledger.write.mode("errorifexists").parquet(path)
 
 
 def settled_ledger(spark: SparkSession, base_dir: str) -> DataFrame:

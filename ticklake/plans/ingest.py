@@ -34,19 +34,20 @@ def run_tick_stream(
     landing: str,
     lake_path: str,
     checkpoint: str,
-    debug_sink: str | None = "memory",
+    debug_path: str | None = None,
     keep: tuple[str, ...] = (),
 ) -> None:
     """Clean every message now in ``landing`` into the lake, then stop.
 
     Runs with an available-now trigger; calling it again on the same
-    checkpoint resumes with the messages that arrived since.
+    checkpoint resumes with the messages that arrived since.  ``debug_path``
+    names a folder for the parsed rows before cleaning.
     """
     ensure_utc(spark)
     source = stream.message_source(spark, landing)
     debug = None
-    if debug_sink:
-        debug = stream.start_debug_tap(source, debug_sink, "parsed_ticks", {"availableNow": True})
+    if debug_path:
+        debug = stream.start_debug_tap(source, debug_path, f"{checkpoint.rstrip('/')}-debug", {"availableNow": True})
     query = stream.start_tick_stream(source, lake_path, checkpoint, {"availableNow": True}, keep)
     stream.run_until_caught_up(query)
     if debug is not None:
@@ -95,7 +96,7 @@ def report_on_lake(spark: SparkSession, lake_path: str, as_of=None, timeout_s: f
 
 def ingest_and_report(spark: SparkSession, landing: str, lake_path: str, checkpoint: str, as_of=None) -> DataFrame:
     """Clean the tick messages into the lake, then report on the lake."""
-    run_tick_stream(spark, landing, lake_path, checkpoint, debug_sink=None, keep=tuple(MESSAGE_KEYS.fieldNames()))
+    run_tick_stream(spark, landing, lake_path, checkpoint, keep=tuple(MESSAGE_KEYS.fieldNames()))
     return report_on_lake(spark, lake_path, as_of)
 
 

@@ -20,11 +20,6 @@ TICK = T.StructType(
     ]
 )
 
-#: Tick schema as it travels in JSON: the timestamp is an ISO-8601 string.
-TICK_JSON = T.StructType(
-    [f if f.name != "timestamp" else T.StructField("timestamp", T.StringType()) for f in TICK.fields]
-)
-
 CLEAN_TICK_COLUMNS = ("seq",) + TICK_FIELDS + ("date",)
 LAKE_COLUMNS = TICK_FIELDS + ("date",)
 

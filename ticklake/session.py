@@ -62,16 +62,15 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none, a private folder is created and registered as
-    the session's checkpoint folder, which is what a local test needs.
+    A local session that has none gets a private folder; on a cluster that
+    would be out of the executors' reach, so it is an error there.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ticklake-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="ticklake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
     return root
 
 

@@ -21,7 +21,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticklake.schemas import TICK_FIELDS, TICK_JSON
+from ticklake.schemas import TICK_FIELDS
+from ticklake.session import new_work_dir
+from ticklake.sources.messages import tick_struct
+from ticklake.sources.strict_json import iso_timestamp
 
 HISTORY_SUFFIXES = (".csv", ".json")
 
@@ -29,6 +32,10 @@ HISTORY_SUFFIXES = (".csv", ".json")
 _CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
+#: A whole number cell; casts alone would also take "12d" or "3f".
+_NUMBER = r"^\s*([-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?|NaN|[-+]?Infinity)\s*$"
+
+
 def history_glob(folder: str, suffixes: Sequence[str] = HISTORY_SUFFIXES) -> str:
     """One glob matching the wanted files directly in ``folder`` (never below it)."""
     alternatives = ",".join(s.lstrip(".") for s in suffixes)
@@ -36,7 +43,7 @@ def history_glob(folder: str, suffixes: Sequence[str] = HISTORY_SUFFIXES) -> str
 
 
 def file_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of a text scan: (file_name, line_no, line).
+    """Number the lines of a text scan: (file_name, path, line_no, line).
 
     ``text`` must be a plain text-source scan with a ``value`` column, before
     any shuffle, so the per-task row order is the file order.
@@ -54,6 +61,7 @@ def file_lines(text: DataFrame) -> DataFrame:
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(by_file), F.lit(0)))
     return raw.join(splits, ["_path", "_block"]).select(
         "file_name",
+        F.col("_path").alias("path"),
         (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),
         "line",
     )
@@ -78,27 +86,30 @@ def _typed(values: dict) -> list[Column]:
         if f == "coin":
             out.append(v.alias("coin"))
         elif f == "timestamp":
-            out.append(v.try_cast("timestamp").alias("timestamp"))
+            out.append(iso_timestamp(v).alias("timestamp"))
         else:
-            out.append(v.try_cast("double").alias(f))
+            out.append(F.when(v.rlike(_NUMBER), v.try_cast("double")).alias(f))
     return out
 
 
 def parse_history_lines(lines: DataFrame) -> DataFrame:
     """Typed tick rows of numbered history lines (file_name, line_no, line).
 
+    Files are told apart by ``path`` where the lines have one, else by name.
     Lines of files that are neither CSV nor JSON lines, and lines of files in
     subfolders, are ignored.  Empty lines give no row.  Nothing is cleaned.
     """
+    if "path" not in lines.columns:
+        lines = lines.withColumn("path", F.col("file_name"))
     direct = ~F.col("file_name").contains("/")
     csv = lines.filter(direct & F.endswith("file_name", F.lit(".csv")))
     jsonl = lines.filter(direct & F.endswith("file_name", F.lit(".json")))
 
     headers = csv.filter(F.col("line_no") == 1).select(
-        "file_name", F.transform(_csv_cells(F.col("line")), lambda c: F.trim(c)).alias("_h")
+        "path", F.transform(_csv_cells(F.col("line")), lambda c: F.trim(c)).alias("_h")
     )
-    positions = headers.select("file_name", *[F.array_position("_h", f).alias(f"_p_{f}") for f in TICK_FIELDS])
-    data = csv.filter((F.col("line_no") > 1) & (F.trim("line") != "")).join(positions, "file_name")
+    positions = headers.select("path", *[F.array_position("_h", f).alias(f"_p_{f}") for f in TICK_FIELDS])
+    data = csv.filter((F.col("line_no") > 1) & (F.trim("line") != "")).join(positions, "path")
     cells = _csv_cells(F.col("line"))
     csv_rows = data.select(
         "file_name",
@@ -106,20 +117,37 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
         *_typed({f: F.when(F.col(f"_p_{f}") > 0, F.get(cells, F.col(f"_p_{f}").cast("int") - 1)) for f in TICK_FIELDS}),
     )
 
-    parsed = F.from_json(F.col("line"), TICK_JSON)
-    json_rows = jsonl.filter(F.trim("line") != "").select(
-        "file_name", "line_no", *_typed({f: parsed.getField(f) for f in TICK_FIELDS})
+    json_rows = jsonl.filter(F.trim("line") != "").select("file_name", "line_no", tick_struct("line").alias("_t")).select(
+        "file_name", "line_no", "_t.*"
     )
     return csv_rows.unionByName(json_rows)
 
 
 def read_history_dir(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV and JSON-lines file directly in ``folder`` as typed tick rows."""
-    try:
-        text = spark.read.text(history_glob(folder))
-    except AnalysisException:
-        text = spark.createDataFrame([], "value string")
-    return parse_history_lines(file_lines(text))
+    lines = file_lines(_read_text(spark, history_glob(folder)))
+    hidden = _visible_copies(spark, folder)
+    if hidden:
+        copies = file_lines(_read_text(spark, history_glob(hidden)))
+        lines = lines.unionByName(copies.withColumn("file_name", F.substring("file_name", len(_VISIBLE) + 1, 10_000)))
+    return parse_history_lines(lines)
+
+
+_VISIBLE = "shown"
+
+
+def _visible_copies(spark: SparkSession, folder: str) -> str | None:
+    """Copy history files whose names begin with ``_`` or ``.``, which Spark's readers skip, under names they read."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(folder), None
+    files = source.getFileSystem(conf)
+    for status in files.listStatus(source) if files.exists(source) else []:
+        name = status.getPath().getName()
+        if status.isFile() and name[0] in "_." and name.endswith(HISTORY_SUFFIXES):
+            target = target or new_work_dir(spark, "hidden-history")
+            copy = hadoop.Path(f"{target}/{_VISIBLE}{name}")
+            hadoop.FileUtil.copy(files, status.getPath(), copy.getFileSystem(conf), copy, False, conf)
+    return target
 
 
 def _read_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -12,18 +12,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.schemas import TICK_FIELDS, TICK_JSON
+from ticklake.schemas import TICK_FIELDS
+from ticklake.sources.strict_json import iso_timestamp, json_object, number, string
 
 NUMERIC_FIELDS = ("price", "market_cap", "vol_24h", "change_24h", "sentiment")
 
+_TICK = f"struct<{', '.join(f'{f}: variant' for f in TICK_FIELDS)}>"
+
 #: Topic the ticks travel on.
 TICK_TOPIC = "crypto_prices"
 
 
 def tick_struct(value: Column | str = "value") -> Column:
-    """The parsed tick of a message value (binary or string) as a struct."""
+    """The typed tick fields of a message value (binary or string) as a struct."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), TICK_JSON)
+    return tick_fields(json_object(v.cast("string"), _TICK))
+
+
+def tick_fields(tick: Column) -> Column:
+    """Typed tick fields of a struct of variants."""
+    read = {"coin": string(tick["coin"]), "timestamp": iso_timestamp(string(tick["timestamp"]))}
+    return F.struct(*[(read[f] if f in read else number(tick[f])).alias(f) for f in TICK_FIELDS])
 
 
 def parse_ticks(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -32,10 +41,8 @@ def parse_ticks(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names message columns (such as ``topic_partition`` and
     ``msg_offset``) carried along in front of the tick fields.
     """
-    parsed = messages.select(*keep, tick_struct("value").alias("_t"))
-    fields = [F.col(f"_t.{f}").alias(f) for f in TICK_FIELDS if f != "timestamp"]
-    ts = F.col("_t.timestamp").try_cast("timestamp").alias("timestamp")
-    return parsed.select(*keep, *fields, ts)
+    tick = messages.select(*keep, json_object(F.col("value").cast("string"), _TICK).alias("_v"))
+    return tick.select(*keep, tick_fields(F.col("_v")).alias("_t")).select(*keep, "_t.*")
 
 
 def encode_messages(ticks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

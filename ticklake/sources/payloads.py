@@ -1,7 +1,7 @@
 """Stored API payloads: aggregator quotes, exchange tickers, forum listings.
 
 The producer stores each response body as JSON text; these parsers turn the
-bodies into tables with ``from_json`` and fixed schemas, entirely JVM-side.
+bodies into tables with JSON functions and fixed schemas, entirely JVM-side.
 """
 
 from __future__ import annotations
@@ -11,17 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticklake.functions.labels import FORUM_BASE_URL
+from ticklake.sources.strict_json import json_object, number
 
-QUOTE_ENTRY = T.StructType(
-    [
-        T.StructField("usd", T.DoubleType()),
-        T.StructField("usd_market_cap", T.DoubleType()),
-        T.StructField("usd_24h_vol", T.DoubleType()),
-        T.StructField("usd_24h_change", T.DoubleType()),
-    ]
-)
-QUOTE_BODY = T.MapType(T.StringType(), QUOTE_ENTRY)
-TICKER_BODY = T.StructType([T.StructField("last", T.DoubleType())])
+_QUOTES = "map<string, struct<usd: variant, usd_market_cap: variant, usd_24h_vol: variant, usd_24h_change: variant>>"
 
 POST = T.StructType(
     [
@@ -55,19 +47,19 @@ def parse_market_quotes(payloads: DataFrame) -> DataFrame:
     kept as given (null unless a JSON number); the three statistics read
     0.0 when absent or null.
     """
-    body = F.from_json("body", QUOTE_BODY)
-    valid = payloads.select("request_id", "cycle_ts", body.alias("_m")).filter(
-        F.col("_m").isNotNull() & F.forall(F.map_values("_m"), lambda v: v.isNotNull())
+    entries = json_object(F.col("body"), _QUOTES)
+    valid = payloads.select("request_id", "cycle_ts", entries.alias("_m")).filter(
+        F.forall(F.map_values("_m"), lambda v: v.isNotNull())
     )
     e = valid.select("request_id", "cycle_ts", F.explode("_m").alias("coin", "_e"))
     return e.select(
         "request_id",
         "cycle_ts",
         "coin",
-        F.col("_e.usd").alias("usd"),
-        F.coalesce("_e.usd_market_cap", F.lit(0.0)).alias("usd_market_cap"),
-        F.coalesce("_e.usd_24h_vol", F.lit(0.0)).alias("usd_24h_vol"),
-        F.coalesce("_e.usd_24h_change", F.lit(0.0)).alias("usd_24h_change"),
+        number(F.col("_e.usd")).alias("usd"),
+        F.coalesce(number(F.col("_e.usd_market_cap")), F.lit(0.0)).alias("usd_market_cap"),
+        F.coalesce(number(F.col("_e.usd_24h_vol")), F.lit(0.0)).alias("usd_24h_vol"),
+        F.coalesce(number(F.col("_e.usd_24h_change")), F.lit(0.0)).alias("usd_24h_change"),
     )
 
 
@@ -78,7 +70,7 @@ def parse_exchange_quotes(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
     by AQE once its runtime size is known to be small.
     """
     listed = symbols.filter(F.endswith("symbol", F.lit(QUOTE_SUFFIX))).select("symbol", "coin")
-    last = F.from_json("body", TICKER_BODY).getField("last")
+    last = number(json_object(F.col("body"), "struct<last: variant>")["last"])
     return payloads.join(listed, "symbol").select("request_id", "cycle_ts", "symbol", "coin", last.alias("last"))
 
 
@@ -93,7 +85,7 @@ def flatten_posts(listings: DataFrame, base_url: str = FORUM_BASE_URL) -> DataFr
 
 def listed_posts(listings: DataFrame, base_url: str = FORUM_BASE_URL) -> DataFrame:
     """Every post occurrence of every listing, with the listing's coin and cycle."""
-    children = F.from_json("body", LISTING).getField("data").getField("children")
+    children = F.from_json("body", LISTING, {"allowSingleQuotes": "false"}).getField("data").getField("children")
     posts = listings.select("listing_id", "coin", "cycle_ts", F.explode(children).alias("_c")).select(
         "listing_id", "coin", "cycle_ts", "_c.data.*"
     )

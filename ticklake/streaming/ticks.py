@@ -63,13 +63,13 @@ def clean_message_stream(stream: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     return clean_ticks(messages.parse_ticks(stream, keep=keep)).select(*keep, *lake.lake_schema().fieldNames())
 
 
-def start_debug_tap(stream: DataFrame, sink: str = "console", name: str = "parsed_ticks", trigger: dict | None = None) -> StreamingQuery:
-    """Show parsed rows before cleaning, untruncated (``console``) or as a ``memory`` table."""
-    writer = messages.parse_ticks(stream).writeStream.outputMode("append").format(sink)
-    if sink == "console":
-        writer = writer.option("truncate", "false")
+def start_debug_tap(stream: DataFrame, path: str | None = None, checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Write parsed rows before cleaning to a Parquet folder; without one, show them untruncated on the console."""
+    writer = messages.parse_ticks(stream).writeStream.outputMode("append")
+    if path is None:
+        writer = writer.format("console").option("truncate", "false")
     else:
-        writer = writer.queryName(name)
+        writer = writer.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
