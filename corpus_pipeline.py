@@ -19,17 +19,20 @@ from ticklake.session import new_work_dir
 from ticklake.sources.tables import read_table
 
 MIN_LANGUAGE_SHARE = 0.5
-#: Hash of a row's id and text: rows stay apart even where ids repeat or are null.
-_ROW = F.xxhash64("doc_id", "text")
+
+
+def _row():
+    """Hash of a row's id and text: rows stay apart even where ids repeat or are null."""
+    return F.xxhash64("doc_id", "text")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(_ROW.alias("doc_id"), "text")
+    return docs.select(_row().alias("doc_id"), "text")
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``docs`` without the rows whose key is in column ``row`` of ``rows``."""
-    return docs.join(rows, _ROW == rows["row"], "left_anti")
+    return docs.join(rows, _row() == rows["row"], "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     kept = drop_recurring_lines(docs)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    return kept.drop("n_dropped")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

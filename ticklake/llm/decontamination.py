@@ -146,11 +146,13 @@ def match_phrases(index: DataFrame, phrases: Phrases, counts: np.ndarray, slack:
 
     ``hit_words`` are the positions inside any exact occurrence, ``items`` the
     items that have one.  ``near_items`` are items of which a window occurs
-    with at least ``near_share`` of its words at most ``slack`` positions from
-    their places (exact occurrences included).
+    with its two rarest known words, and at least ``near_share`` of all, at most
+    ``slack`` positions from their places (exact occurrences included).
     """
     n, width = phrases.words.shape
-    rarity = np.where(phrases.words < 0, np.iinfo(np.int64).max, np.append(counts, 0)[phrases.words])
+    # Terms that no document holds come last: they rule out an exact match but not a near one.
+    found = np.append(np.where(counts > 0, counts, np.iinfo(np.int64).max - 1), 0)
+    rarity = np.where(phrases.words < 0, np.iinfo(np.int64).max, found[phrases.words])
     offsets = np.argsort(rarity, axis=1, kind="stable").astype(np.int32)
     rarest = phrases.words[np.arange(n), offsets[:, 0]] if n else np.empty(0, np.int32)
     by_term = np.argsort(rarest, kind="stable")

@@ -22,7 +22,7 @@ LONG = 16
 def line_templates(docs: DataFrame) -> DataFrame:
     """``doc``, ``row`` (a hash of id and text), ``line`` number and the ``templates`` that each non-blank line follows."""
     lines = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    masked = F.regexp_replace(F.trim("content"), r"\S*[0-9]\S*", "<*>")
+    masked = F.regexp_replace(F.trim("content"), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")
     parsed = lines.select("doc", "row", "line", F.split(masked, r"\s+").alias("tokens"), masked.alias("masked")).where("masked != ''")
     n = F.size("tokens")
     half = F.floor((n - DEPTH) / 2).cast("int")

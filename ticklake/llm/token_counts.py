@@ -149,7 +149,7 @@ def _with_trees(rows: DataFrame, ranks: dict[bytes, int], edits_of, schema: str)
     return rows.mapInArrow(build, schema)
 
 
-_CONTACT = re.compile(r"(?P<mail>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)|(?P<phone>\+?\d[\d ()-]{7,16}\d)")
+_CONTACT = re.compile(r"(?P<mail>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)|(?P<phone>\+?\d[\d ()-]{7,16}\d)")
 
 
 def mask_contacts(text: str) -> list[Edit]:
