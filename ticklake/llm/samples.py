@@ -20,12 +20,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     Rows without a label are left out.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    known = labels.select(F.col(id_col).alias("id"), F.col(label).alias("label")).where("id is not null and label is not null")
+    sizes = known.groupBy("label").agg(F.count("*").alias("n"))
+    # About twice the wanted rows of each class go on to be put in order.
     drawn = (
-        labels.select(F.col(id_col).alias("id"), F.col(label).alias("label"))
-        .where("id is not null and label is not null")
+        known.join(sizes, "label")
+        .where(F.pmod(F.xxhash64("id", F.lit(1)), F.col("n")) < 2 * per_class)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= per_class)
-        .drop("place")
+        .select("id", "label")
     )
     texts = docs.select(F.col(id_col).alias("id"), "text")
     return texts.join(drawn, "id").orderBy("id", "text").select("text", "label").toArrow()
