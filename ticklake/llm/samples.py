@@ -22,9 +22,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     known = labels.select(F.col(id_col).alias("id"), F.col(label).alias("label")).where("id is not null and label is not null")
     sizes = known.groupBy("label").agg(F.count("*").alias("n"))
-    # About twice the wanted rows of each class go on to be put in order.
+    # One row per class is sent to all tasks, and about twice the wanted rows of each go on to be put in order.
     drawn = (
-        known.join(sizes, "label")
+        known.join(F.broadcast(sizes), "label")
         .where(F.pmod(F.xxhash64("id", F.lit(1)), F.col("n")) < 2 * per_class)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= per_class)
