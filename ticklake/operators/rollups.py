@@ -46,6 +46,26 @@ def hourly_rollup(ticks: DataFrame) -> DataFrame:
     )
 
 
+def sliding_hourly_rollup(ticks: DataFrame, slide_minutes: int = 5) -> DataFrame:
+    """Mean price and tick count per coin of one-hour windows that begin every ``slide_minutes``.
+
+    Ticks are summed once per step; every window adds up the steps it holds,
+    so only these sums are repeated, not the ticks.
+    """
+    if slide_minutes < 1 or 60 % slide_minutes:
+        raise ValueError("slide_minutes must divide an hour")
+    step = slide_minutes * 60
+    began = F.timestamp_seconds(F.floor(F.unix_micros("timestamp") / F.lit(step * 1_000_000)) * step)
+    steps = ticks.groupBy("coin", began.alias("_step")).agg(F.sum("price").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    starts = F.sequence(F.col("_step") - F.make_dt_interval(mins=F.lit(60 - slide_minutes)), F.col("_step"), F.make_dt_interval(mins=F.lit(slide_minutes)))
+    return (
+        steps.select("coin", "_sum", "_n", F.explode(starts).alias("window_start_1h"))
+        .groupBy("coin", "window_start_1h")
+        .agg((F.sum("_sum") / F.sum("_n")).alias("rolling_avg_1h"), F.sum("_n").alias("tick_count"))
+        .select("coin", "window_start_1h", (F.col("window_start_1h") + _hours(1)).alias("window_end_1h"), "rolling_avg_1h", "tick_count")
+    )
+
+
 def daily_rollup(ticks: DataFrame) -> DataFrame:
     """Mean price and tick count per coin and UTC day."""
     start = F.date_trunc("day", "timestamp")

@@ -44,6 +44,8 @@ JOBS = {
         "daily_rollup",
         "sentiment_scatter",
         "daily_returns",
+        "sliding_hourly_rollup",
+        "rollup_views",
     )
 }
 JOBS.update(

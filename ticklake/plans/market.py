@@ -144,8 +144,13 @@ def sentiment_price_corr(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def market_reports(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Top coins by market cap, big one-hour movers and the sentiment correlation, in one table."""
-    return reports.market_reports(_series(spark, base_dir), as_of)
+    """Top coins by market cap, big one-hour movers and the sentiment correlation, in one table.
+
+    The ticks and both rollups are exposed to SQL as views for further queries.
+    """
+    series = _series(spark, base_dir)
+    L.register_views(spark, _clean(spark, base_dir), rollups.hourly_rollup(series), rollups.daily_rollup(series))
+    return reports.market_reports(series, as_of)
 
 
 def price_history(spark: SparkSession, base_dir: str, coin: str = "solvaro") -> DataFrame:
@@ -193,6 +198,28 @@ def daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.read_rollup(spark, path, L.DAILY)
 
 
+def sliding_hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rolling one-hour mean price of every coin, moved on in steps of five minutes."""
+    return rollups.sliding_hourly_rollup(_series(spark, base_dir))
+
+
+def rollup_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write both rollups, expose them with the cleaned ticks as views, and read them back by name."""
+    L.register_views(spark, _clean(spark, base_dir), hourly_rollup(spark, base_dir), daily_rollup(spark, base_dir))
+    parts = [
+        spark.table(view).select(
+            F.lit(view).alias("view"),
+            "coin",
+            F.col(f"window_start_{size}").alias("window_start"),
+            F.col(f"window_end_{size}").alias("window_end"),
+            F.col(f"rolling_avg_{size}").alias("rolling_avg"),
+            "tick_count",
+        )
+        for view, size in (("agg_1h", "1h"), ("agg_24h", "24h"))
+    ]
+    return parts[0].unionAll(parts[1])
+
+
 # ------------------------------------------------------------------ chart tables
 
 
