@@ -31,7 +31,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         .select("id", "label")
     )
     texts = docs.select(F.col(id_col).alias("id"), "text")
-    return texts.join(drawn, "id").orderBy("id", "text").select("text", "label").toArrow()
+    # At most per_class ids of each class: small enough to send, so texts are not shuffled.
+    return texts.join(F.broadcast(drawn), "id").orderBy("id", "text").select("text", "label").toArrow()
 
 
 def ragged(first: np.ndarray, count: np.ndarray) -> np.ndarray:
