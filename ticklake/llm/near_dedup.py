@@ -209,7 +209,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     texts = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     members = texts.select("content", "doc_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("content") % 1_000_003_331).alias("who")).where("n > 1")
+    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("who")).where("n > 1")
     once = shared.groupBy("n", "who").agg(F.min("band").alias("band"))
     cells = F.ceil(F.col("n") / CELL)
     core = F.pmod(F.xxhash64("band", "content"), F.col("n")) < CELL
