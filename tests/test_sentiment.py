@@ -164,3 +164,19 @@ def test_full_rule_set_matches_plain_python(spark, sf001):
     for p in flat.collect():
         text = (p.title or "") + " " + (p.text or "")
         assert got[(p.coin, p.post_id)] == pytest.approx(_full_score(text, lex), abs=1e-12), p.post_id
+
+
+def test_trend_does_not_depend_on_chunks(spark):
+    # Made-up posts: ties in time, one post without a time, many posts of one coin.
+    rows = [("hot", f"p{i:03d}", 1000 + i // 3 * 50) for i in range(60)] + [("hot", "none", None), ("cold", "x", 5)]
+    posts = spark.createDataFrame(rows, "coin string, post_id string, _s long").selectExpr("coin", "post_id", "timestamp_seconds(_s) created")
+    scores = posts.selectExpr("coin", "post_id", "0.3D sentiment")
+    got = {(r.coin, r.post_id): r.rn for r in S.sentiment_trend(posts, scores, chunk_rows=7).collect()}
+    assert got == {("cold", "x"): 1, ("hot", "none"): 1, **{("hot", f"p{i:03d}"): i + 2 for i in range(60)}}
+
+
+def test_posts_without_words_score_zero(spark):
+    posts = spark.createDataFrame([("c", "1", None, None), ("c", "2", "", ""), ("c", "3", "!!", "good")], "coin string, post_id string, title string, text string")
+    lexicon = spark.createDataFrame([("good", 2.0)], "token string, valence double")
+    got = {r.post_id: r.sentiment for r in S.score_posts(posts, lexicon).collect()}
+    assert got == {"1": 0.0, "2": 0.0, "3": pytest.approx(2.0 / math.sqrt(19.0))}

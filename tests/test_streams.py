@@ -1,11 +1,13 @@
 """Stream jobs on made-up inputs: restarts add nothing twice, folders are read by the rules."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
 from ticklake.plans import ingest
 from ticklake.schemas import MESSAGES
+from ticklake.streaming import producer
 from ticklake.streaming import ticks as stream
 
 
@@ -65,3 +67,17 @@ def test_history_stream_reads_each_file_once_by_the_rules(spark):
     _write(os.path.join(folder, "d.json"), '{"coin": "j", "price": 3}\n\n{"coin": "k", "price": null}\n')
     assert run() == [("j", 3.0), ("x", 1.5)]
     assert run() == [("j", 3.0), ("x", 1.5)]
+
+
+def test_settled_ticks_are_published_once_in_their_last_version(spark):
+    # Made-up tick log: the first tick was revised by a late payload in the second batch.
+    root = tempfile.mkdtemp(prefix="topic-test-")
+    log, topic = os.path.join(root, "log"), os.path.join(root, "topic")
+    noon, one = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 2, 13, tzinfo=dt.timezone.utc)
+    for batch, rows in enumerate([[("a", 1.0, noon), ("a", 2.0, one)], [("a", 1.5, noon)]]):
+        ticks = [(coin, price, 0.0, 0.0, 0.0, 0.0, time) for coin, price, time in rows]
+        spark.createDataFrame(ticks, producer.TICKS).write.parquet(os.path.join(log, f"batch={batch}"))
+    producer.publish_ticks(spark, log, topic, until=one)
+    assert [json.loads(r.value)["price"] for r in spark.read.text(topic).collect()] == [1.5]
+    producer.publish_ticks(spark, log, topic, since=one)
+    assert sorted(json.loads(r.value)["price"] for r in spark.read.text(topic).collect()) == [1.5, 2.0]

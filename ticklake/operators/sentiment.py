@@ -7,8 +7,9 @@ three words before it flips and damps it, and the sum ``s`` is normalised to
 ``s / sqrt(s^2 + alpha)``.
 
 Tokenising happens in array expressions inside each row; tokens then meet
-the lexicon in a join (broadcast by AQE, the lexicon being small), and
-per-post sums come from a partial aggregate.  No Python runs per token.
+the lexicon in a join (a broadcast, the lexicon being small), and per-post
+sums come from an aggregate on the key that posts are already grouped by.  No
+Python runs per token.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.labels import excerpt, post_text, sentiment_label
+from ticklake.operators import series
 
 #: Words that strengthen the next word.
 BOOSTERS = ("very", "really", "extremely", "so", "super")
@@ -55,22 +57,20 @@ def _context(words: Column) -> Column:
 def score_posts(posts: DataFrame, lexicon: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Compound sentiment in (-1, 1) of title + ' ' + text per (coin, post_id); 0.0 without matches."""
     words = posts.select("coin", "post_id", tokens(post_text("title", "text")).alias("_w"))
-    hits = words.select("coin", "post_id", F.explode(_context(F.col("_w"))).alias("_t")).select(
+    hits = words.select("coin", "post_id", F.explode_outer(_context(F.col("_w"))).alias("_t")).select(
         "coin", "post_id", "_t.token", "_t.boosted", "_t.negated"
     )
     v = F.col("valence")
     boosted = F.when(F.col("boosted"), v + F.signum(v) * F.lit(BOOST)).otherwise(v)
     contribution = F.when(F.col("negated"), boosted * F.lit(NEGATE)).otherwise(boosted)
     sums = (
-        hits.join(lexicon.select("token", "valence"), "token")
+        hits.join(lexicon.select("token", "valence"), "token", "left")
         .groupBy("coin", "post_id")
         .agg(F.sum(contribution).alias("_s"))
     )
     s = F.col("_s")
-    return (
-        posts.select("coin", "post_id")
-        .join(sums, ["coin", "post_id"], "left")
-        .select("coin", "post_id", F.when(s.isNull(), F.lit(0.0)).otherwise(s / F.sqrt(s * s + F.lit(alpha))).alias("sentiment"))
+    return sums.select(
+        "coin", "post_id", F.when(s.isNull(), F.lit(0.0)).otherwise(s / F.sqrt(s * s + F.lit(alpha))).alias("sentiment")
     )
 
 
@@ -99,20 +99,22 @@ def coin_sentiment(occurrences: DataFrame, flat: DataFrame, scores: DataFrame, l
     )
 
 
-def sentiment_trend(flat: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each coin's scored posts in time order (unsmoothed) with a label."""
-    w = Window.partitionBy("coin").orderBy("created", "post_id")
-    return (
-        flat.select("coin", "post_id", "created")
-        .join(scores, ["coin", "post_id"])
-        .select(
-            "coin",
-            F.row_number().over(w).cast("int").alias("rn"),
-            "post_id",
-            "created",
-            "sentiment",
-            sentiment_label("sentiment").alias("label"),
-        )
+def sentiment_trend(flat: DataFrame, scores: DataFrame, chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Each coin's scored posts in time order (unsmoothed) with a label; posts without a time come first.
+
+    Posts are numbered in chunks of about ``chunk_rows``, so no task holds all
+    posts of a much discussed coin.
+    """
+    time = F.coalesce("created", F.lit("0001-01-01 00:00:00").cast("timestamp"))
+    posts = flat.select("coin", "post_id", "created", time.alias("timestamp")).join(scores, ["coin", "post_id"])
+    numbered = series.numbered_series(posts, chunk_rows=chunk_rows, order=("timestamp", "post_id"))
+    return series.finish(numbered).select(
+        "coin",
+        F.col("n").cast("int").alias("rn"),
+        "post_id",
+        "created",
+        "sentiment",
+        sentiment_label("sentiment").alias("label"),
     )
 
 

@@ -46,15 +46,21 @@ def flatten_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, base_dir: str):
+    """Listings, the posts they hold, the latest copy of each post, and its score.
+
+    The listings are parsed once, into a table that all later steps read.
+    """
     listings = read_table(spark, base_dir, "post_listings")
-    occurrences = payloads.listed_posts(listings)
+    parsed = new_work_dir(spark, "listed-posts")
+    payloads.listed_posts(listings).write.mode("errorifexists").parquet(parsed)
+    occurrences = spark.read.parquet(parsed)
     flat = payloads.latest_copies(occurrences)
     scores = sentiment.score_posts(flat, read_table(spark, base_dir, "sentiment_lexicon"))
     return listings, occurrences, flat, scores
 
 
 def score_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _scored(spark, base_dir)[3]
+    return sentiment.score_posts(flatten_posts(spark, base_dir), read_table(spark, base_dir, "sentiment_lexicon"))
 
 
 def published_valence_scores(spark: SparkSession, base_dir: str) -> DataFrame:

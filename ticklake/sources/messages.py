@@ -64,7 +64,7 @@ def publish_messages(messages: DataFrame, path_or_servers: str, topic: str = TIC
     """Write messages to the topic of a Kafka cluster, or as text lines into a folder.
 
     ``path_or_servers`` starting with ``kafka://`` names bootstrap servers;
-    anything else is a folder receiving one JSON message per line.
+    anything else is a folder to which one JSON message per line is added.
     """
     if path_or_servers.startswith("kafka://"):
         cols = [F.col("value")] + ([F.col(key).cast("string").alias("key")] if key else [])
@@ -76,4 +76,4 @@ def publish_messages(messages: DataFrame, path_or_servers: str, topic: str = TIC
             .save()
         )
     else:
-        messages.select(F.col("value").cast("string").alias("value")).write.mode("errorifexists").text(path_or_servers)
+        messages.select(F.col("value").cast("string").alias("value")).write.mode("append").text(path_or_servers)

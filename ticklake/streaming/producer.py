@@ -11,15 +11,18 @@ unioned into one stream of payloads; each micro-batch
    change the sentiment of earlier cycles that listed it);
 3. assembles those ticks with the batch operators from the quote payloads
    of the affected cycles and the listings of the affected coins only, and
-   appends them to an upsert log keyed by (coin, timestamp) and, as tick
-   messages, to the topic.
+   appends them to an upsert log keyed by (coin, timestamp).
 
 :func:`read_tick_log` keeps the newest version of every tick, so a late
-payload revises its cycle's tick and no tick appears twice.
+payload revises its cycle's tick and no tick appears twice.  Consumers of the
+topic cannot take a message back, so :func:`publish_ticks` sends ticks there
+only once their cycles are settled, one message each.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators import quotes, sentiment
+from ticklake.operators.cleaning import epoch_micros
 from ticklake.sources import messages, payloads
 from ticklake.session import ensure_utc
 
@@ -98,7 +102,6 @@ def start_assembly_stream(
     lexicon: DataFrame,
     store_path: str,
     log_path: str,
-    topic_path: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
@@ -125,9 +128,6 @@ def start_assembly_stream(
         changed = by_pair.unionByName(by_coin).dropDuplicates(["coin", "timestamp"])
         out = f"{log_path.rstrip('/')}/batch={batch_id}"
         changed.write.mode("overwrite").parquet(out)
-        written = spark.read.schema(TICKS).parquet(out)
-        encoded = messages.encode_messages(written).select(F.col("value").cast("string").alias("value"))
-        encoded.write.mode("overwrite").text(f"{topic_path.rstrip('/')}/batch={batch_id}")
 
     return (
         tagged.writeStream.foreachBatch(write_batch)
@@ -149,3 +149,19 @@ def read_tick_log(spark: SparkSession, log_path: str) -> DataFrame:
     return log.groupBy("coin", "timestamp").agg(newest.alias("_v")).select(
         "coin", *[f"_v.{c}" for c in rest[:1]], *[f"_v.{c}" for c in rest[1:]], "timestamp"
     )
+
+
+def publish_ticks(
+    spark: SparkSession, log_path: str, topic_path: str, since: dt.datetime | None = None, until: dt.datetime | None = None
+) -> None:
+    """Send the ticks of ``since`` <= time < ``until`` to the topic as they stand, one message each.
+
+    Call it once for each stretch of time that no late payload can change any
+    more, starting where the last call ended; without limits it sends all.
+    """
+    ticks = read_tick_log(spark, log_path)
+    if since is not None:
+        ticks = ticks.filter(F.col("timestamp") >= F.timestamp_micros(F.lit(epoch_micros(since))))
+    if until is not None:
+        ticks = ticks.filter(F.col("timestamp") < F.timestamp_micros(F.lit(epoch_micros(until))))
+    messages.publish_messages(messages.encode_messages(ticks), topic_path)
