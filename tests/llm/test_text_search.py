@@ -6,6 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from ticklake.llm import line_dedup
 from ticklake.llm.components import connected_components
 from ticklake.llm.decontamination import find_contamination
 from ticklake.llm.line_dedup import drop_recurring_lines
@@ -161,3 +162,16 @@ def test_products_of_few_rows(spark):
     one = integer_vectors(spark.createDataFrame([(50, [1.0, 2.0])], "vec_id long, embedding array<double>"))
     assert top_products(one, one).count() == 0
     assert top_products(one.limit(0), one.limit(0)).count() == 0
+
+
+def test_frequent_and_rare_lines_are_treated_alike(spark, monkeypatch):
+    # Made-up documents: one line in all of them, one in two of them, and lines of their own.
+    shared, rare = "this line stands in every single document of all", "only two of the documents hold this very line"
+    texts = [f"{shared}\n" + (rare if i in (3, 7) else f"own words {chr(97 + i) * 4} that nobody else has written down") for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    results = []
+    for frequent in (1, 5, 10_000):  # no template, one template, all templates are frequent
+        monkeypatch.setattr(line_dedup, "FREQUENT", frequent)
+        results.append({r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs).collect()})
+    expected = {i: text if i == 0 else "" if i == 7 else text.split("\n")[1] for i, text in enumerate(texts)}
+    assert results == [expected] * 3

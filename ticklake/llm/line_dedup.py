@@ -17,6 +17,8 @@ from ticklake.sources.tables import read_table
 
 DEPTH = 3
 LONG = 16
+#: A template is frequent if it has more than one in this many lines, so at most twice as many are.
+FREQUENT = 10_000
 
 
 def line_templates(docs: DataFrame) -> DataFrame:
@@ -57,9 +59,17 @@ def recurring_lines(docs: DataFrame, min_tokens: int = 3, short: int = 8, short_
             F.max("n_tokens").alias("n_tokens"),
         )
         .where((F.col("first_row") != F.col("last_row")) & ((F.col("n_tokens") >= short) | (F.col("uses") >= short_uses)))
-        .select("template", F.col("first.row").alias("kept_row"), F.col("first.line").alias("kept_line"))
+        .select("template", "uses", F.col("first.row").alias("kept_row"), F.col("first.line").alias("kept_line"))
     )
-    repeats = uses.join(recurring, "template").where("row != kept_row or line != kept_line")
+    template_path = new_work_dir(docs.sparkSession, "templates")
+    recurring.write.parquet(template_path)
+    recurring = docs.sparkSession.read.parquet(template_path)
+    # Lines of frequent templates would meet in a few tasks; these templates are sent to the lines instead.
+    often = F.col("uses") * FREQUENT > lines.count()
+    frequent = F.broadcast(recurring.where(often))
+    rare_uses = uses.join(frequent, "template", "left_anti")
+    found = uses.join(frequent, "template").unionByName(rare_uses.join(recurring.where(~often), "template"))
+    repeats = found.where("row != kept_row or line != kept_line")
     return repeats.groupBy("row").agg(F.collect_set("line").alias("lines"))
 
 
