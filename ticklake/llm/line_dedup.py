@@ -23,9 +23,10 @@ FREQUENT = 10_000
 
 def line_templates(docs: DataFrame) -> DataFrame:
     """``doc``, ``row`` (a hash of id and text), ``line`` number and the ``templates`` that each non-blank line follows."""
-    lines = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    masked = F.regexp_replace(F.trim("content"), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")
-    parsed = lines.select("doc", "row", "line", F.split(masked, r"\s+").alias("tokens"), masked.alias("masked")).where("masked != ''")
+    # Fields are masked before lines become rows: filters on the result would otherwise mask every line again.
+    masked = F.transform(F.split("text", "\n"), lambda content: F.regexp_replace(F.trim(content), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>"))
+    lines = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("doc_id", "text").alias("row"), F.posexplode(masked).alias("line", "masked"))
+    parsed = lines.where("masked != ''").select("doc", "row", "line", F.split("masked", r"\s+").alias("tokens"), "masked")
     n = F.size("tokens")
     half = F.floor((n - DEPTH) / 2).cast("int")
     leaf = [n, *(F.get("tokens", F.lit(i)) for i in range(DEPTH))]
