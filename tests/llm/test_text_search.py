@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from ticklake.llm import line_dedup
+from ticklake.llm import line_dedup, near_dedup
 from ticklake.llm.components import connected_components
 from ticklake.llm.decontamination import find_contamination
 from ticklake.llm.line_dedup import drop_recurring_lines
@@ -102,6 +102,27 @@ def test_near_duplicates_share_a_class(spark):
     assert [found[i] for i in range(len(docs))] == [group.index(g) for g in group]
 
 
+def test_large_bands_lose_no_link(spark, monkeypatch):
+    """Every pair shares its bands, and blocks hold few texts: classes still equal those of all pairs."""
+    monkeypatch.setattr(near_dedup, "CELL", 3)
+    monkeypatch.setattr(near_dedup, "_bands", lambda first, *_: np.tile(np.arange(near_dedup.BANDS, dtype=np.uint64), (len(first), 1)))
+    rng = random.Random(15)
+    docs = []
+    for size in (50, 60, 60, 90, 200, 200, 210, 400):
+        base = prose(rng, size).split()
+        docs += [" ".join([*base[:at], "changed", *base[at + 1 :]]) for at in (1, size // 2, size - 2)]
+    rng.shuffle(docs)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, docs)]
+    root = list(range(len(docs)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    assert len(set(root)) < len(docs)
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(texts(spark, *docs)).collect()}
+    assert [found[i] for i in range(len(docs))] == root
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     found = near_duplicate_classes(odd_docs)
     assert found.count() == odd_docs.count()

@@ -26,6 +26,8 @@ FREQUENCY_BITS = 20
 #: Weight of a shingle found in one document, relative to one found in all.
 RARE_WEIGHT = 1.25
 CELL = 400
+#: Shingles laid side by side when sets are compared.
+FEATURES = 1 << 12
 _POOL = 1 << 13
 
 
@@ -109,7 +111,10 @@ def _bands(first: np.ndarray, shingle: np.ndarray, weight: np.ndarray, draws) ->
 
 
 def signatures(docs: DataFrame, weights) -> DataFrame:
-    """``content`` (a hash of the text's shingles, null without words) and band keys of every text."""
+    """``content`` (a hash of the text's shingles, null without words), size class and band keys of every text.
+
+    Texts similar enough to be linked are in the same size class or in neighbouring ones.
+    """
 
     def sign(batches):
         draws, table = _draws(), weights.value
@@ -120,14 +125,17 @@ def signatures(docs: DataFrame, weights) -> DataFrame:
                 np.add.at(content, doc, mix(hashes))
                 own, shingle, count = _counted(hashes, doc)
                 first = np.flatnonzero(np.diff(own, prepend=-1))
-                keys = np.zeros((part.n_docs, BANDS), np.uint64)
+                keys, total = np.zeros((part.n_docs, BANDS), np.uint64), np.ones(part.n_docs)
                 if len(first):
-                    keys[own[first]] = _bands(first, shingle, count * table[shingle >> np.uint32(32 - FREQUENCY_BITS)], draws)
+                    weight = count * table[shingle >> np.uint32(32 - FREQUENCY_BITS)]
+                    keys[own[first]] = _bands(first, shingle, weight, draws)
+                    total[own[first]] = np.add.reduceat(weight, first)
+                size = np.floor(np.log(total) / -np.log(SIMILARITY - 0.01)).astype(np.int32)
                 bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
-                columns = [batch.column(0).slice(part.lo, part.n_docs), pa.array(content.view(np.int64), mask=part.n_words == 0), bands]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "bands"])
+                columns = [batch.column(0).slice(part.lo, part.n_docs), pa.array(content.view(np.int64), mask=part.n_words == 0), pa.array(size), bands]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "size", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, content long, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, content long, size int, bands array<long>")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -148,92 +156,129 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(collect, "content long, shingles binary")
 
 
+def _shared_weight(owner: np.ndarray, feature: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """Weight of the features that each pair of ``n`` sets has in common."""
+    _, code, held_by = np.unique(feature, return_inverse=True, return_counts=True)
+    common = np.flatnonzero(held_by[code] > 1)
+    common = common[np.argsort(code[common], kind="stable")]
+    owner, weight, code = owner[common], weight[common], code[common]
+    code = np.cumsum(np.diff(code, prepend=code[:1]) > 0)
+    shared = np.zeros((n, n))
+    for lo in range(0, int(code[-1]) + 1 if len(code) else 0, FEATURES):
+        part = slice(*np.searchsorted(code, [lo, lo + FEATURES]))
+        width = int(code[part.stop - 1]) - lo + 1
+        holds, weighs = np.zeros((2, n, width), np.float32)
+        holds[owner[part], code[part] - lo] = 1
+        weighs[owner[part], code[part] - lo] = weight[part]
+        shared += weighs @ holds.T
+    return shared
+
+
 def similar_groups(sets: list[np.ndarray], table: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
     """Group number of each weighted set: groups are joined by every pair of at least ``similarity``.
 
-    Each set is compared with all sets not yet in its group, in one pass over
-    their shingles; sets that have joined are not compared again.
+    Sets are ascending and repeat a shingle as often as it occurs.  Its first,
+    second and further occurrences are features of their own, so two sets
+    share as many as the one with fewer has.
     """
     n = len(sets)
-    owner = np.repeat(np.arange(n, dtype=np.int64), [len(s) for s in sets])
-    _, code = np.unique(np.concatenate([np.empty(0, np.uint32), *sets]), return_inverse=True)
-    n_codes = int(code.max()) + 1 if len(code) else 0
-    keys, count = np.unique(owner * n_codes + code, return_counts=True)
-    owner, code = keys // max(1, n_codes), keys % max(1, n_codes)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
     values = np.concatenate([np.empty(0, np.uint32), *sets])
-    by_code = np.empty(n_codes, np.float32)
-    by_code[np.unique(values, return_inverse=True)[1]] = table[values >> np.uint32(32 - FREQUENCY_BITS)]
-    weight = count * by_code[code]
+    place = np.arange(len(values))
+    new = (np.diff(values, prepend=values[:1]) != 0) | (np.diff(owner, prepend=-1) != 0)
+    occurrence = place - np.maximum.accumulate(np.where(new, place, 0))
+    weight = table[values >> np.uint32(32 - FREQUENCY_BITS)]
     total = np.bincount(owner, weight, n)
-    first = np.searchsorted(owner, np.arange(n + 1))
-    group, lead = np.full(n, -1), np.zeros(n_codes)
-    left_owner, left_code, left_weight = owner, code, weight
+    shared = _shared_weight(owner, (values.astype(np.uint64) << np.uint64(32)) | occurrence.astype(np.uint64), weight, n)
+    linked = (shared > 0) & (shared >= (similarity - 1e-6) * (total[:, None] + total - shared))
+    group = np.full(n, -1)
     for start in range(n):
-        if group[start] >= 0:
-            continue
-        group[start] = start
-        queue = [start]
+        queue = [start] if group[start] < 0 else []
+        group[queue] = start
         while queue:
-            i = queue.pop()
-            open_ = group[left_owner] < 0
-            if open_.sum() < 0.7 * len(open_):
-                left_owner, left_code, left_weight = left_owner[open_], left_code[open_], left_weight[open_]
-            if not len(left_owner):
-                break
-            own = slice(first[i], first[i + 1])
-            lead[code[own]] = weight[own]
-            shared = np.bincount(left_owner, np.minimum(left_weight, lead[left_code]), n)
-            lead[code[own]] = 0
-            joined = np.flatnonzero((group < 0) & (shared >= similarity * (total + total[i] - shared) - 1e-6) & (shared > 0))
+            joined = np.flatnonzero(linked[queue.pop()] & (group < 0))
             group[joined] = start
             queue.extend(joined.tolist())
     return group
 
 
+def _deal(members: DataFrame, shared: DataFrame) -> DataFrame:
+    """Blocks ``cell`` of about CELL texts for every shared band; a random core of large bands is in all their blocks."""
+    cells = F.ceil(F.col("n") / CELL)
+    core = F.pmod(F.xxhash64("band", "content"), F.col("n")) < CELL
+    everywhere = F.sequence(F.lit(0), (cells - 1).cast("int"))
+    one = F.array(F.pmod(F.xxhash64("content", "band"), cells).cast("int"))
+    return members.join(shared, "band").select("content", "doc_id", "band", F.explode(F.when(core, everywhere).otherwise(one)).alias("cell"))
+
+
+def _deal_rest(members: DataFrame, crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """Blocks in which all pairs of large bands meet that could still join two classes.
+
+    Within a band and size class, texts outside the largest class found so
+    far are laid against all texts.  Where one class holds everything, no
+    pair is left and nothing is dealt.
+    """
+    rooted = members.join(crowded.select("band"), "band").join(roots.withColumnRenamed("node", "content"), "content", "left")
+    rooted = rooted.select("content", "doc_id", "band", F.coalesce("root", "content").alias("root"), F.explode(F.array("size", F.col("size") + 1)).alias("size"))
+    classes = rooted.groupBy("band", "size", "root").agg(F.count("*").alias("n"))
+    mixed = classes.groupBy("band", "size").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("top")).where("n > top")
+    rows, columns = (F.ceil(F.col(n) / CELL).cast("int") for n in ("rest", "n"))
+    place = F.xxhash64("content", "band")
+    laid = rooted.join(mixed.withColumn("rest", F.col("n") - F.col("top")), ["band", "size"]).withColumns({"row": F.pmod(place, rows), "column": F.pmod(place, columns)})
+    every_row = laid.withColumn("row", F.explode(F.sequence(F.lit(0), rows - 1)))
+    every_column = laid.where("root != main").withColumn("column", F.explode(F.sequence(F.lit(0), columns - 1)))
+    blocks = every_row.unionByName(every_column)
+    return blocks.select("content", "doc_id", "band", F.xxhash64("size", "row", "column").alias("cell")).distinct()
+
+
+def _links(docs: DataFrame, blocks: DataFrame, weights) -> DataFrame:
+    """Links ``a``, ``b`` that join the similar texts of each block."""
+
+    def link(table: pa.Table) -> pa.Table:
+        content = table["content"].to_numpy()
+        order = np.argsort(content)
+        found = table["shingles"].to_pylist()
+        group = similar_groups([np.frombuffer(found[i], "<u4") for i in order], weights.value)
+        content = content[order]
+        some = np.flatnonzero(group != np.arange(len(group)))
+        return pa.table({"a": content[some], "b": content[group[some]]})
+
+    wanted = blocks.select("doc_id").distinct()
+    sets = _shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["content"])
+    return blocks.select("content", "band", "cell").join(sets, "content").groupBy("band", "cell").applyInArrow(link, "a long, b long").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` (smallest doc_id of its class) and ``class_size`` for every row of ``docs``.
 
     Texts with equal shingles are one text from the start, however many
     copies there are.  Bands shared by up to CELL texts are compared in full.
     In larger ones a random core of about CELL texts is compared with all
-    others, which are dealt into cells of that size; each band deals them
-    anew.  Null texts and texts without words are classes of their own.
+    others first, which joins most of them; then every pair that could still
+    join two classes is compared, so no link between texts that share a band
+    is lost.  Null texts and texts without words are classes of their own.
     Repeated rows are copies; columns besides doc_id and text are not used.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     weights = spark.sparkContext.broadcast(shingle_weights(docs))
-    signed_path, link_path = new_work_dir(spark, "signatures"), new_work_dir(spark, "links")
-    signatures(docs, weights).write.parquet(signed_path)
-    signed = spark.read.parquet(signed_path)
 
-    texts = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    members = texts.select("content", "doc_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("who")).where("n > 1")
-    once = shared.groupBy("n", "who").agg(F.min("band").alias("band"))
-    cells = F.ceil(F.col("n") / CELL)
-    core = F.pmod(F.xxhash64("band", "content"), F.col("n")) < CELL
-    dealt = members.join(once, "band").select(
-        "content",
-        "doc_id",
-        "band",
-        F.explode(F.when(core, F.sequence(F.lit(0), (cells - 1).cast("int"))).otherwise(F.array(F.pmod(F.xxhash64("content", "band"), cells).cast("int")))).alias("cell"),
-    )
-    wanted = dealt.select("doc_id").distinct()
-    sets = _shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["content"])
+    def stored(df: DataFrame, purpose: str) -> DataFrame:
+        path = new_work_dir(spark, purpose)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
 
-    def link(table: pa.Table) -> pa.Table:
-        content = table["content"].to_numpy()
-        order = np.argsort(content)
-        found = table["shingles"].to_pylist()
-        group = similar_groups([np.frombuffer(found[i], "<u4") for i in order], weights.value)
-        content = content[order]
-        some = np.flatnonzero(group != np.arange(len(group)))
-        return pa.table({"a": content[some], "b": content[group[some]]})
+    signed = stored(signatures(docs, weights), "signatures")
+    texts = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    members = texts.select("content", "doc_id", "size", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("who")).where("n > 1")
+    once = stored(shared.groupBy("n", "who").agg(F.min("band").alias("band")), "bands")
 
-    links = dealt.select("content", "band", "cell").join(sets, "content").groupBy("band", "cell").applyInArrow(link, "a long, b long")
-    links.distinct().write.parquet(link_path)
-    roots = connected_components(spark.read.parquet(link_path))
+    links = stored(_links(docs, _deal(members, once), weights), "links")
+    roots = connected_components(links)
+    rest = stored(_deal_rest(members, once.where(F.col("n") > CELL), roots), "blocks")
+    if not rest.isEmpty():
+        roots = connected_components(links.union(stored(_links(docs, rest, weights), "links")))
 
     rooted = signed.select("doc_id", "content").join(roots.withColumnRenamed("node", "content"), "content", "left")
     rooted = rooted.select("doc_id", F.coalesce("root", "content").alias("root"))
