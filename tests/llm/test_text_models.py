@@ -17,7 +17,8 @@ from ticklake.llm.languages import fit_languages, identify_languages, label_word
 from ticklake.llm.quality import fit_quality, score_quality
 from ticklake.llm.token_counts import TokenTree, _counter, build_trees, edit_trees, mask_contacts, read_ranks
 from ticklake.llm.tokenization import encode_texts, tokenizer_path
-from ticklake.llm.toxicity import fit_toxicity, score_toxicity
+from ticklake.llm.toxicity import fit_toxicity, score_toxicity, text_scores, train_toxicity
+from ticklake.llm.words import ALNUM, text_slices
 
 
 def held_out(doc_id, parts, part):
@@ -138,6 +139,22 @@ def test_classifiers_on_documents_kept_out(spark, odd_docs, no_docs, data_root,
     assert score(no_docs, model).count() == 0
 
 
+def test_toxic_words_that_recur_far_apart_count():
+    """Made-up texts: all hold the same word, the toxic ones in every third passage, the others once."""
+    rng = random.Random(11)
+    words = [a + b for a in ("ka", "lo", "mi", "ne", "tu", "ra", "so") for b in ("ban", "dor", "fel", "gim", "hut", "jax", "lep")]
+    labels = np.arange(600) % 2
+    texts = []
+    for toxic in labels:
+        own = rng.choices(words, k=180)
+        for at in range(5, 180, 36) if toxic else [rng.randrange(180)]:
+            own[at] = "zwyrqo"
+        texts.append(" ".join(own))
+    model = train_toxicity(pa.array(texts[:400]), labels[:400])
+    scores = np.concatenate([text_scores(part, model) for part in text_slices(pa.array(texts[400:]), ALNUM)])
+    assert area_under_curve(scores, labels[400:]) > 0.95
+
+
 @pytest.mark.parametrize("fit, score", [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
 def test_classifiers_without_labels(odd_docs, fit, score):
     labels = odd_docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).limit(0)

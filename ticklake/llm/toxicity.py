@@ -1,10 +1,13 @@
 """Toxicity scores from subword-bag embeddings.
 
-A word is the mean of the embeddings of its character n-grams, a passage the
-mean of its words, and a linear softmax reads the passage.  Embeddings and
-softmax are trained together, so a misspelt insult keeps most of its meaning
-through the n-grams it shares.  A document scores as its worst passage, which
-keeps a single insult visible in a long text.
+A word is the mean of the embeddings of its character n-grams, a text the average
+of its words (damped by the root of its length, so that words which recur in a
+long text still weigh), and a linear softmax reads the text.  Embeddings and softmax are
+trained together, so a misspelt insult keeps most of its meaning through the
+n-grams it shares.  A second pair of embeddings and softmax reads passages of a
+few words in the same way.  A document scores by its whole text, where words
+that recur add up, together with its worst passage, which keeps a single insult
+visible in a long text.
 """
 
 from __future__ import annotations
@@ -23,14 +26,18 @@ from ticklake.sources.tables import read_table
 BUCKET_BITS = 18
 GRAMS = (3, 4, 5)
 PASSAGE = 12
+#: First value of the squared steps of every n-gram: rare n-grams, which fit single texts, move less than frequent ones.
+CAUTION = 1e-2
 
 
 @dataclass
 class ToxicityModel:
-    """``margin`` is each n-gram's embedding read by the softmax: toxic minus harmless."""
+    """Each n-gram's embedding read by the softmax, toxic minus harmless: for whole texts and for passages."""
 
-    margin: np.ndarray
-    bias: float
+    text_margin: np.ndarray
+    text_bias: float
+    passage_margin: np.ndarray
+    passage_bias: float
 
 
 def _buckets(part: Slice, n: int) -> np.ndarray:
@@ -65,16 +72,23 @@ def _passages(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_scores(part: Slice, model: ToxicityModel) -> np.ndarray:
-    """Probability of the most toxic passage; 0 for a text without words."""
+    """Probability of the whole text or of its most toxic passage, whichever is higher; 0 for a text without words."""
     scores = np.zeros(part.n_docs)
     if len(part.start):
         begin, first = _passages(part.first)
-        sums = np.add.reduceat(word_margins(part, model.margin), begin)
-        some = np.flatnonzero(np.diff(first))
-        scores[some] = sigmoid(np.maximum.reduceat(sums, first[some]) / PASSAGE + model.bias)
+        some = np.flatnonzero(part.n_words)
+        whole = np.add.reduceat(word_margins(part, model.text_margin), part.first[some]) / _damped(part.n_words[some])
+        sums = np.add.reduceat(word_margins(part, model.passage_margin), begin)
+        worst = np.maximum.reduceat(sums, first[some]) / PASSAGE
+        scores[some] = sigmoid(np.maximum(whole + model.text_bias, worst + model.passage_bias))
     return scores
 
 
+def _damped(n_words: np.ndarray) -> np.ndarray:
+    """What a text's sum of words is divided by: its length if that is one passage, and less than that for longer texts."""
+    return np.sqrt(PASSAGE * n_words)
+
+
 def _without_copies(texts: pa.Array, labels: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """One text of each group that shares its smallest five-word shingle hash."""
     smallest = [np.empty(0, np.uint64)]
@@ -89,7 +103,7 @@ def _without_copies(texts: pa.Array, labels: np.ndarray) -> tuple[pa.Array, np.n
 
 
 def train_toxicity(texts: pa.Array, labels: np.ndarray, dim: int = 8, rounds: int = 25, min_docs: int = 3, seed: int = 7) -> ToxicityModel:
-    """Fit on document labels: each round trains on every text's worst passage and one random passage.
+    """Fit on document labels: one reader sees every text whole, the other its worst passage and a random one.
 
     In the first rounds all passages of a toxic text count as toxic; later
     only its worst one does, while harmless texts always give theirs as
@@ -111,7 +125,8 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, dim: int = 8, rounds: in
         word_doc.append(part.doc + part.lo)
     if not ids or not sum(map(len, ids)) or len(np.unique(labels)) < 2:
         share = float(np.mean(labels)) if len(labels) else 0.0
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log((share + 1e-3) / (1 - share + 1e-3))))
+        nothing = np.zeros(1 << BUCKET_BITS, np.float32)
+        return ToxicityModel(nothing, float(np.log((share + 1e-3) / (1 - share + 1e-3))), nothing, -40.0)
     known = np.sort(np.fromiter(gram_lists, np.uint64, len(gram_lists)))
     words, doc = np.searchsorted(known, np.concatenate(ids)), np.concatenate(word_doc)
     grams = [gram_lists[h] for h in known.tolist()]
@@ -120,30 +135,56 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, dim: int = 8, rounds: in
     size[seen_in < min_docs] = 0
     grams = [g[:n] for g, n in zip(grams, size)]
     flat, start = np.concatenate(grams), np.concatenate([[0], np.cumsum(size)])
-    begin, first = _passages(np.searchsorted(doc, np.arange(len(labels) + 1)))
+    bags = Bags(words, flat, start[:-1], size)
+    texts_at = np.searchsorted(doc, np.arange(len(labels) + 1))
+    some = np.flatnonzero(np.diff(texts_at))
+    whole = _fit(bags, texts_at[some], texts_at[some + 1], np.arange(len(some) + 1), labels[some], True, dim, rounds, rng)
+    begin, first = _passages(texts_at)
     stop = np.minimum(begin + PASSAGE, np.searchsorted(doc, doc[begin], "right"))
-    some = np.flatnonzero(np.diff(first))
+    return ToxicityModel(*whole, *_fit(bags, begin, stop, first[np.append(some, len(labels))], labels[some], False, dim, rounds, rng))
+
+
+@dataclass
+class Bags:
+    """Words of all texts in order, and the n-grams ``flat[start[w] : start[w] + size[w]]`` of each word ``w``."""
 
+    words: np.ndarray
+    flat: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+
+
+def _fit(bags: Bags, begin, stop, first, labels, whole: bool, dim: int, rounds: int, rng) -> tuple[np.ndarray, float]:
+    """Margins and bias of a reader of the spans ``begin..stop``; text ``i`` has the spans ``first[i]..first[i + 1]``.
+
+    All spans are used if they are ``whole`` texts, otherwise the worst and a random one of each text.
+    """
+    words, flat, start, size = bags.words, bags.flat, bags.start, bags.size
+    text = np.repeat(np.arange(len(labels)), np.diff(first))
+    over = _damped(stop - begin) if whole else np.full(len(begin), PASSAGE)
     embed = (rng.standard_normal((1 << BUCKET_BITS, dim)) * 0.05).astype(np.float32)
     read = np.zeros(dim)
     read[0] = 1.0
-    bias, seen = -1.0, np.full(1 << BUCKET_BITS, 1e-6)
+    bias, seen = -1.0, np.full(1 << BUCKET_BITS, CAUTION)
     seen_read, seen_bias = np.full(dim, 1e-2), 1e-2
     for step in range(rounds):
-        margin = np.add.reduceat((embed @ read)[flat], np.minimum(start[:-1], len(flat) - 1)) * (size > 0) / np.maximum(size, 1)
-        passage = np.add.reduceat(margin[words], begin)
-        worst = np.array([first[d] + passage[first[d] : first[d + 1]].argmax() for d in some])
-        other = first[some] + (rng.random(len(some)) * np.diff(first)[some]).astype(np.int64)
-        use = np.concatenate([worst, other if step < 5 else other[labels[some] == 0]])
+        if whole:
+            use = np.arange(len(begin))
+        else:
+            margin = np.add.reduceat((embed @ read)[flat], np.minimum(start, len(flat) - 1)) * (size > 0) / np.maximum(size, 1)
+            passage = np.add.reduceat(margin[words], begin)
+            worst = np.array([a + passage[a:b].argmax() for a, b in zip(first, first[1:])])
+            other = first[:-1] + (rng.random(len(labels)) * np.diff(first)).astype(np.int64)
+            use = np.concatenate([worst, other if step < 5 else other[labels == 0]])
         for batch in np.array_split(rng.permutation(use), max(1, len(use) // 256)):
             many = stop[batch] - begin[batch]
             word = words[ragged(begin[batch], many)]
             owner = np.repeat(np.arange(len(batch)), many)
             gram = flat[ragged(start[word], size[word])]
-            scale = np.repeat(1.0 / np.maximum(size[word], 1) / PASSAGE, size[word])
+            scale = np.repeat(1.0 / np.maximum(size[word], 1) / over[batch][owner], size[word])
             gram_owner = np.repeat(owner, size[word])
             bag = np.stack([np.bincount(gram_owner, embed[gram, k] * scale, len(batch)) for k in range(dim)], 1)
-            error = sigmoid(bag @ read + bias) - labels[doc[begin[batch]]]
+            error = sigmoid(bag @ read + bias) - labels[text[batch]]
             push = np.bincount(gram, error[gram_owner] * scale, 1 << BUCKET_BITS)
             moved = np.flatnonzero(push)
             grad_read = error @ bag
@@ -153,7 +194,7 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, dim: int = 8, rounds: in
             read -= 0.1 * grad_read / np.sqrt(seen_read)
             seen_bias += error.sum() ** 2
             bias -= 0.3 * error.sum() / np.sqrt(seen_bias)
-    return ToxicityModel((embed @ read).astype(np.float32), float(bias))
+    return (embed @ read).astype(np.float32), float(bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
