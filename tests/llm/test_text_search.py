@@ -80,6 +80,15 @@ def test_near_matches_forgive_a_changed_word(spark):
     assert (row.hit_words, row.items, row.near_items) == ([], [], ["q"])
 
 
+def test_near_matches_forgive_any_two_changed_words(spark):
+    rng = random.Random(14)
+    item = rng.sample(WORDS, 13)
+    changed = [[w if k not in (i, (i + 1) % 13) else "other" for k, w in enumerate(item)] for i in range(13)]
+    docs = texts(spark, *map(" ".join, changed), " ".join([*item[:5], "other", "other", "other", *item[8:]]))
+    found = find_contamination(docs, spark.createDataFrame([("q", " ".join(item))], "item_id string, text string"))
+    assert [r.near_items for r in found.orderBy("doc_id").collect()] == [["q"]] * 13 + [[]]
+
+
 def test_phrases_of_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([("q", "same text here")], "item_id string, text string")
     assert find_contamination(odd_docs, items).where("size(items) = 1").count() == 3

@@ -3,10 +3,10 @@
 Every document's postings (for each benchmark term it holds, the word
 positions) are stored as rows of a Parquet table, sharded by document.  A
 benchmark item is looked up by its windows of consecutive words: the postings
-of the window's rarest term give candidate places, which are intersected with
+of the window's rarest terms give candidate places, which are intersected with
 the offset-adjusted postings of the next rarest terms until the whole phrase
-is confirmed.  Allowing each term to stray a few positions gives proximity
-matches from the same index.
+is confirmed.  Allowing each term to stray a few positions, and a few terms to
+be missing, gives proximity matches from the same index.
 """
 
 from __future__ import annotations
@@ -146,22 +146,26 @@ def match_phrases(index: DataFrame, phrases: Phrases, counts: np.ndarray, slack:
 
     ``hit_words`` are the positions inside any exact occurrence, ``items`` the
     items that have one.  ``near_items`` are items of which a window occurs
-    with its two rarest known words, and at least ``near_share`` of all, at most
-    ``slack`` positions from their places (exact occurrences included).
+    with at least ``near_share`` of its words at most ``slack`` positions from
+    their places (exact occurrences included).
     """
     n, width = phrases.words.shape
     # Terms that no document holds come last: they rule out an exact match but not a near one.
     found = np.append(np.where(counts > 0, counts, np.iinfo(np.int64).max - 1), 0)
     rarity = np.where(phrases.words < 0, np.iinfo(np.int64).max, found[phrases.words])
     offsets = np.argsort(rarity, axis=1, kind="stable").astype(np.int32)
-    rarest = phrases.words[np.arange(n), offsets[:, 0]] if n else np.empty(0, np.int32)
-    by_term = np.argsort(rarest, kind="stable")
-    first = np.searchsorted(rarest[by_term], np.arange(len(phrases.terms) + 1))
     length = (phrases.words >= 0).sum(axis=1)
-    shared = index.sparkSession.sparkContext.broadcast((phrases.words, phrases.item, phrases.names, offsets, by_term, first, length))
+    spare = length - np.ceil(near_share * length - 1e-9).astype(np.int64)
+    # If so many words may be missing, one of the rarest words up to the next one is always there.
+    anchor, rank = np.repeat(np.arange(n), np.minimum(spare + 1, length)), ragged(np.zeros(n, np.int64), np.minimum(spare + 1, length))
+    term = phrases.words[anchor, offsets[anchor, rank]]
+    by_term = np.argsort(term, kind="stable")
+    first = np.searchsorted(term[by_term], np.arange(len(phrases.terms) + 1))
+    anchor, shift = anchor[by_term], offsets[anchor, rank][by_term]
+    shared = index.sparkSession.sparkContext.broadcast((phrases.words, phrases.item, phrases.names, offsets, anchor, shift, first, length, spare))
 
     def match(batches):
-        words, item, names, offsets, by_term, first, length = shared.value
+        words, item, names, offsets, anchor, shift, first, length, spare = shared.value
         names, pad = np.array(names, object), width + slack
         for batch in batches:
             n_words = batch.column("n_words").to_numpy()
@@ -178,33 +182,27 @@ def match_phrases(index: DataFrame, phrases: Phrases, counts: np.ndarray, slack:
             edge, exact, near = np.zeros(len(at) + 1, np.int32), [], []
             for some in np.split(rare, np.unique(cuts[:-1])):
                 count = first[term[some] + 1] - first[term[some]]
-                window = by_term[ragged(first[term[some]], count)]
-                start = np.repeat(place[some], count) - offsets[window, 0]
+                found = ragged(first[term[some]], count)
+                window = anchor[found]
+                start = np.repeat(place[some], count) - shift[found]
                 owner = np.repeat(doc[some], count)
                 inside = (start >= base[owner] - slack) & (start + length[window] <= base[owner] + n_words[owner] + slack)
                 window, start, owner = window[inside], start[inside], owner[inside]
 
-                def strays(window, start, j):
+                full, missing = np.ones(len(window), bool), np.zeros(len(window), np.int64)
+                for j in range(width):
                     wanted, there = words[window, offsets[window, j]], start + offsets[window, j]
+                    full &= (wanted < 0) | (at[np.clip(there, 0, len(at) - 1)] == wanted)
                     close = wanted < 0
                     for by in range(-slack, slack + 1):
                         close |= at[np.clip(there + by, 0, len(at) - 1)] == wanted
-                    return close
-
-                if width > 1:
-                    close = strays(window, start, 1)
-                    window, start, owner = window[close], start[close], owner[close]
-                full = np.ones(len(window), bool)
-                close = np.ones(len(window), np.int64)
-                for j in range(1, width):
-                    wanted = words[window, offsets[window, j]]
-                    full &= (wanted < 0) | (at[np.clip(start + offsets[window, j], 0, len(at) - 1)] == wanted)
-                    close += strays(window, start, j) & (wanted >= 0)
+                    missing += ~close
+                    like = missing <= spare[window]
+                    window, start, owner, full, missing = (x[like] for x in (window, start, owner, full, missing))
                 np.add.at(edge, start[full], 1)
                 np.add.at(edge, start[full] + length[window[full]], -1)
                 exact.append(owner[full] * len(names) + item[window[full]])
-                like = full | (close >= near_share * length[window])
-                near.append(owner[like] * len(names) + item[window[like]])
+                near.append(owner * len(names) + item[window])
             hit = np.flatnonzero(np.cumsum(edge) > 0)
             hit_doc = np.searchsorted(base, hit, "right") - 1
 
