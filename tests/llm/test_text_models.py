@@ -191,3 +191,12 @@ def test_language_model(spark, odd_docs, no_docs):
     assert language_scores(odd_docs, odd_docs).count() == odd_docs.count()
     assert language_scores(odd_docs, no_docs).count() == odd_docs.count()
     assert language_scores(no_docs, odd_docs).count() == 0
+
+
+def test_language_model_learns_which_words_follow_two_others(spark):
+    """Made-up texts: the third word is settled by the two before it together, not by either, nor by how words end."""
+    follow = {("red", "old"): "cat", ("red", "odd"): "dog", ("bad", "old"): "dog", ("bad", "odd"): "cat"}
+    rows = [(i, " ".join((*pair, word))) for i, (pair, word) in enumerate([*follow.items()] * 40)]
+    docs = spark.createDataFrame([*rows, (900, "red old cat"), (901, "red old dog")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_scores(docs.where("doc_id >= 900"), docs.where("doc_id < 900")).collect()}
+    assert found[900] - found[901] > 0.5

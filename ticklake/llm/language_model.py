@@ -1,19 +1,20 @@
 """Language-model scores from a hierarchical Pitman-Yor process.
 
-Every context (the ending of the word before) is a Chinese restaurant whose
-customers are the words that follow it.  Opening a table there sends a customer
-to the parent restaurant that all contexts share, whose own base is uniform
-over the vocabulary.  Seatings are sampled by Gibbs sweeps, and a word's
-probability is the mean of its predictive probabilities over several seatings.
-
-Words are dealt to parts by hash.  A part holds its words' counts in every
-context as arrays, so seating and scoring run on all parts side by side; only
-the restaurants' totals, a few numbers per context, pass between them.
+Every context (the two words before, or the one before) is a Chinese restaurant
+whose customers are the words that follow it.  Opening a table there sends a
+customer to the restaurant of the context without its first word; the last one
+is shared by all words, and its own base is uniform over the vocabulary.
+Seatings are sampled by Gibbs sweeps, and a word's probability is the mean of
+its predictive probabilities over several seatings.
+
+Customers and tables are rows keyed by context and word.  They meet their
+context's totals and their shorter context in joins, so the number of contexts
+may grow with the corpus and no task holds all uses of a frequent word.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,98 +22,93 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.samples import hashed_part
-from ticklake.llm.words import SPACED, text_slices
+from ticklake.llm.words import SPACED, mix, text_slices
 from ticklake.session import new_work_dir
 from ticklake.sources.tables import read_table
 
-CONTEXTS = 256
-END = np.uint64(0x5851F42D4C957F2D)
+#: A word after the two words before it.  Without its first column, a row's key is that of the shorter context.
+GRAM = ["before2", "before1", "word"]
+START, END = np.uint64(0), np.uint64(0x5851F42D4C957F2D)
 DISCOUNT, STRENGTH = 0.75, 5.0
 SAMPLES, SWEEPS = 2, 3
-_CONTEXT = np.uint64(CONTEXTS - 1)
 #: Tokens that a task holds at once.
 SHARD_TOKENS = 1_500_000
 
 
 def _tokens(part) -> tuple[np.ndarray, np.ndarray]:
-    """Pair key and text of every token; each text closes with an end token.
-
-    A pair key is a word's hash whose last byte is replaced by its context:
-    the last byte of the word before it, 0 at the start of a text.
-    """
+    """Word and the two words before it (a row each) of every token, and its text; each text closes with an end token."""
     n = part.n_words + 1
     doc = np.repeat(np.arange(part.n_docs), n)
-    at = np.arange(len(part.start)) + part.doc
-    word, last = np.full(len(doc), END), np.zeros(len(doc), np.uint64)
-    word[at] = part.word_hash()
-    last[at] = part.codes[part.end - 1]
-    context = np.concatenate([np.zeros(1, np.uint64), last[:-1]])
-    context[np.cumsum(n) - n] = 0
-    return (word & ~_CONTEXT) | context, doc
+    first = np.cumsum(n) - n
+    grams = np.full((3, len(doc)), START)
+    grams[2] = END
+    grams[2, np.arange(len(part.start)) + part.doc] = part.word_hash()
+    place = np.arange(len(doc)) - first[doc]
+    for back in (1, 2):
+        inside = np.flatnonzero(place >= back)
+        grams[2 - back, inside] = grams[2, inside - back]
+    return grams, doc
+
+
+def _distinct(grams: np.ndarray, doc: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different gram (of each text, if given) first stands, and its number of uses."""
+    key = np.zeros(grams.shape[1], np.uint64) if doc is None else doc.astype(np.uint64)
+    for words in grams:
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + words)
+    _, at, uses = np.unique(key, return_index=True, return_counts=True)
+    return at, uses
 
 
 def _shards(texts: pa.Array):
-    """First text, end text, pair keys and texts (from 0) of runs of texts with about SHARD_TOKENS tokens."""
-    pieces, lo, size = [], 0, 0
+    """Grams and texts of runs of texts with about SHARD_TOKENS tokens."""
+    pieces, size = [], 0
     for part in text_slices(texts, SPACED):
-        pairs, doc = _tokens(part)
-        pieces.append((pairs, (doc + part.lo - lo).astype(np.int32)))
-        size += len(pairs)
+        grams, doc = _tokens(part)
+        pieces.append((grams, doc + part.lo))
+        size += len(doc)
         if size >= SHARD_TOKENS or part.hi == len(texts):
-            yield lo, part.hi, *map(np.concatenate, zip(*pieces))
-            pieces, lo, size = [], part.hi, 0
-
-
-def _part_ends(pairs: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part's pairs end in ascending order; parts divide the range of hashes evenly."""
-    bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(pairs, bounds), [len(pairs)]])
-
-
-def _word_starts(pairs: np.ndarray) -> np.ndarray:
-    word = pairs & ~_CONTEXT
-    return np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]])) if len(pairs) else np.empty(0, np.int64)
+            yield np.concatenate([g for g, _ in pieces], axis=1), np.concatenate([d for _, d in pieces])
+            pieces, size = [], 0
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    path = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
-def _row(table: pa.RecordBatch | pa.Table, names: tuple[str, ...], row: int) -> tuple[np.ndarray, ...]:
-    return tuple(table.column(c)[row].values.to_numpy() for c in names)
+def _each(form: str) -> list[str]:
+    return [form.format(k=k) for k in range(SAMPLES)]
 
 
-def count_words(docs: DataFrame, parts: int) -> DataFrame:
-    """Counts of every word in every context: ``part`` with parallel arrays ``pair`` (ascending) and ``n``."""
+def count_grams(docs: DataFrame) -> DataFrame:
+    """Uses ``n`` of every gram in each run of texts."""
 
     def count(batches):
         for batch in batches:
-            for _, _, pairs, _ in _shards(batch.column(0)):
-                pairs, n = np.unique(pairs, return_counts=True)
-                ends = _part_ends(pairs, parts)
-                columns = [pa.array(np.arange(parts), pa.int32()), _lists(pairs.view(np.int64), ends), _lists(n, ends)]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "pair", "n"])
+            for grams, _ in _shards(batch.column(0)):
+                at, uses = _distinct(grams)
+                yield pa.RecordBatch.from_arrays([*(pa.array(g[at].view(np.int64)) for g in grams), pa.array(uses)], [*GRAM, "n"])
 
-    def merge(table: pa.Table) -> pa.Table:
-        pairs, n = (table[c].combine_chunks().flatten().to_numpy() for c in ("pair", "n"))
-        order = np.argsort(pairs.view(np.uint64))
-        pairs, n = pairs[order], n[order]
-        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])) if len(pairs) else np.empty(0, np.int64)
-        return pa.table({"part": table["part"][:1], "pair": [pairs[first]], "n": [np.add.reduceat(n, first) if len(first) else n]})
+    return docs.select("text").mapInArrow(count, ", ".join(f"{c} long" for c in [*GRAM, "n"]))
 
-    schema = "part int, pair array<long>, n array<long>"
-    return docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(merge, schema)
 
+def text_grams(docs: DataFrame) -> DataFrame:
+    """Uses ``n`` of every gram in each text; ``row`` tells texts with the same doc_id apart."""
 
-@dataclass
-class Totals:
-    """Customers and tables of every context and of the parent, for each seating."""
+    def count(batches):
+        from pyspark import TaskContext
+
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for grams, doc in _shards(batch.column(1)):
+                at, uses = _distinct(grams, doc)
+                ids = batch.column(0).take(pa.array(doc[at]))
+                columns = [pa.array(row + doc[at]), ids, *(pa.array(g[at].view(np.int64)) for g in grams), pa.array(uses)]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", *GRAM, "n"])
+            row += len(batch)
 
-    n_tokens: int
-    n_types: int
-    customers: np.ndarray  # by context
-    tables: np.ndarray  # sample x context
-    parent_tables: np.ndarray  # by sample
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, ", ".join(f"{c} long" for c in ["row", "doc_id", *GRAM, "n"]))
 
 
 def _seat(rng, customers: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -134,186 +130,98 @@ def _seat(rng, customers: np.ndarray, new: np.ndarray) -> np.ndarray:
     return tables
 
 
-def _sample(pairs: np.ndarray, n: np.ndarray, totals: Totals, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Gibbs sweeps over one part: tables of every pair and of every word at the parent, a row for each kept seating."""
-    rng = np.random.default_rng(seed)
-    first, context = _word_starts(pairs), (pairs & _CONTEXT).astype(np.int64)
-    owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(pairs))))
-    base = 1.0 / (totals.n_types + 1)
-    parent = np.add.reduceat(n, first) / totals.n_tokens
-    kept = []
-    for sweep in range(SWEEPS + SAMPLES - 1):
-        k = max(0, sweep - SWEEPS + 1)
-        tables = _seat(rng, n, (STRENGTH + DISCOUNT * totals.tables[k][context]) * parent[owner])
-        guests = np.add.reduceat(tables, first).astype(np.int64)
-        spare = (STRENGTH + DISCOUNT * totals.parent_tables[k]) * base
-        top = _seat(rng, guests, np.full(len(guests), spare))
-        parent = (guests - DISCOUNT * top + spare) / (STRENGTH + totals.tables[k].sum())
-        if sweep >= SWEEPS - 1:
-            kept.append((tables, top))
-    return tuple(np.array(x) for x in zip(*kept))
-
-
-SEATED = "part int, pair array<long>, n array<long>, tables array<int>, parent_tables array<int>"
+def _with_totals(rows: DataFrame, level: DataFrame, context: list[str]) -> DataFrame:
+    """Add the customers and tables of each row's context."""
+    sums = [F.sum(f"{c}{k}").alias(f"all_{c}{k}") for c in ("customers", "tables") for k in range(SAMPLES)]
+    return rows.join(level.groupBy(*context).agg(*sums), context) if context else rows.crossJoin(F.broadcast(level.agg(*sums)))
 
 
-def fit_restaurants(counts: DataFrame, rounds: int = 2) -> tuple[DataFrame, Totals]:
-    """Seat all customers.  Each round samples every part under the totals of the round before.
+def _with_parent(rows: DataFrame, levels: list[DataFrame], depth: int, base: float) -> DataFrame:
+    """Add ``new``: the weight of a new table, from the word's probability in the shorter context."""
+    rows = _with_totals(rows, levels[depth], GRAM[depth:-1])
+    if depth + 1 < len(GRAM):
+        rows = rows.join(probabilities(levels, depth + 1, base), GRAM[depth + 1 :])
+    else:
+        rows = rows.select("*", *(F.lit(base).alias(p) for p in _each("p{k}")))
+    new = [f"({STRENGTH}D + {DISCOUNT}D * all_tables{k}) * p{k} AS new{k}" for k in range(SAMPLES)]
+    return rows.selectExpr("*", *new).drop(*_each("p{k}"))
 
-    Returns the parts with ``tables`` of each pair and ``parent_tables`` of
-    each word (one seating after another), and the totals of these seatings.
-    """
-    spark = counts.sparkSession
 
-    def numbered(values: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(values)), pa.int32()), pa.array(values.astype(np.int64))], ["at", "value"])
+def probabilities(levels: list[DataFrame], depth: int, base: float) -> DataFrame:
+    """Predictive probability of every word in every context of one length, for each seating."""
+    share = "(customers{k} - %sD * tables{k} + new{k}) / (%sD + all_customers{k}) AS p{k}" % (DISCOUNT, STRENGTH)
+    return _with_parent(levels[depth], levels, depth, base).selectExpr(*GRAM[depth:], *_each(share))
 
-    def added(rows: DataFrame, size: int) -> np.ndarray:
-        found = rows.groupBy("at").agg(F.sum("value").alias("value")).orderBy("at").toArrow()["value"].to_numpy()
-        return found if len(found) else np.zeros(size, np.int64)
 
-    def measure(batches):
-        for batch in batches:
-            for row in range(len(batch)):
-                pairs, n = _row(batch, ("pair", "n"), row)
-                pairs = pairs.view(np.uint64)
-                yield numbered(np.append(np.bincount((pairs & _CONTEXT).astype(np.int64), n, CONTEXTS), len(_word_starts(pairs))))
+def fit_restaurants(counts: DataFrame, base: float) -> list[DataFrame]:
+    """Seat all customers: ``customers`` and ``tables`` of each seating, longest contexts first.
 
-    def total_tables(batches):
-        for batch in batches:
-            for row in range(len(batch)):
-                pairs, tables, top = _row(batch, ("pair", "tables", "parent_tables"), row)
-                context = (pairs.view(np.uint64) & _CONTEXT).astype(np.int64)
-                by_context = [np.bincount(context, x, CONTEXTS) for x in tables.reshape(SAMPLES, -1)]
-                yield numbered(np.concatenate([*by_context, top.reshape(SAMPLES, -1).sum(axis=1)]))
+    At first every dish has one table in a restaurant; each sweep seats all
+    customers again under the probabilities and totals of the sweep before.
+    """
 
-    def seat(totals: Totals, seed: int):
+    def seat(seed: int):
         def run(batches):
+            from pyspark import TaskContext
+
+            rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
             for batch in batches:
-                for row in range(len(batch)):
-                    pairs, n = _row(batch, ("pair", "n"), row)
-                    if len(pairs):
-                        seated = _sample(pairs.view(np.uint64), n, totals, seed + batch.column("part")[row].as_py())
-                        columns = [*batch.slice(row, 1).columns, *(pa.array([x.ravel().astype(np.int32)], pa.list_(pa.int32())) for x in seated)]
-                        yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "tables", "parent_tables"])
+                tables = [_seat(rng, *(batch.column(f"{c}{k}").to_numpy() for c in ("customers", "new"))) for k in range(SAMPLES)]
+                kept = [c for c in batch.schema.names if not c.startswith("new")]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *(pa.array(t.astype(np.int64)) for t in tables)], [*kept, *_each("tables{k}")])
 
         return run
 
-    path = new_work_dir(spark, "word-counts")
-    counts.write.parquet(path)
-    counts = spark.read.parquet(path)
-    *customers, types = added(counts.select("pair", "n").mapInArrow(measure, "at int, value long"), CONTEXTS + 1)
-    customers = np.array(customers)
-    # Until tables are known, each context is taken to have a tenth as many as customers.
-    totals = Totals(int(customers.sum()), int(types), customers, np.tile(customers / 10, (SAMPLES, 1)), np.full(SAMPLES, float(types)))
-    for number in range(rounds):
-        seated = counts.mapInArrow(seat(totals, 1_000_003 * number), SEATED)
-        if number == rounds - 1:
-            path = new_work_dir(spark, "restaurants")
-            seated.write.parquet(path)
-            seated = spark.read.parquet(path)
-        rows = seated.select("pair", "tables", "parent_tables").mapInArrow(total_tables, "at int, value long")
-        sums = added(rows, SAMPLES * (CONTEXTS + 1)).astype(float)
-        totals = Totals(totals.n_tokens, totals.n_types, customers, sums[:-SAMPLES].reshape(SAMPLES, -1), sums[-SAMPLES:])
-    return seated, totals
-
-
-def _log_probabilities(model: pa.Table, totals: Totals, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of ascending pairs, averaged over the seatings, and training count of their words."""
-    context, base = (pairs & _CONTEXT).astype(np.int64), 1.0 / (totals.n_types + 1)
-    mean, count = np.zeros(len(pairs)), np.zeros(len(pairs), np.int64)
-    if len(model):
-        known, n, tables, top = _row(model, ("pair", "n", "tables", "parent_tables"), 0)
-        known = known.view(np.uint64)
-        first = _word_starts(known)
-        words = known[first] & ~_CONTEXT
-        at = np.minimum(np.searchsorted(words, pairs & ~_CONTEXT), len(words) - 1)
-        place = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-        seen, same = words[at] == pairs & ~_CONTEXT, known[place] == pairs
-        count[seen] = np.add.reduceat(n, first)[at[seen]]
-        tables, top = tables.reshape(SAMPLES, -1), top.reshape(SAMPLES, -1)
-    for k in range(SAMPLES):
-        parent = np.full(len(pairs), (STRENGTH + DISCOUNT * totals.parent_tables[k]) * base)
-        own = np.zeros(len(pairs))
-        if len(model):
-            parent[seen] += (np.add.reduceat(tables[k], first) - DISCOUNT * top[k])[at[seen]]
-            own[same] = (n - DISCOUNT * tables[k])[place[same]]
-        parent /= STRENGTH + totals.tables[k].sum()
-        mean += (own + (STRENGTH + DISCOUNT * totals.tables[k][context]) * parent) / (STRENGTH + totals.customers[context]) / SAMPLES
-    return np.log10(mean), count
-
-
-PARTIAL = "shard long, doc_ids array<long>, docs array<int>, tokens array<long>, known array<long>, base array<double>, score array<double>"
-
-
-def score_texts(docs: DataFrame, seated: DataFrame, totals: Totals, parts: int) -> DataFrame:
-    """Token count, known tokens and log10 probabilities of every text.
-
-    ``base_score`` is the add-one unigram score, ``score`` the model's.  Each
-    part scores the tokens of its words, and the sums are put together per
-    shard, a few thousand neighbouring texts.
-    """
-
-    def deal(batches):
-        from pyspark import TaskContext
-
-        shard = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for lo, hi, pairs, doc in _shards(batch.column(1)):
-                order = np.argsort(pairs)
-                pairs, doc = pairs[order], doc[order]
-                new = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-                home, ids = shard % parts, batch.column(0).slice(lo, hi - lo)
-                columns = [
-                    pa.array(np.arange(parts), pa.int32()),
-                    pa.array(np.full(parts, shard)),
-                    _lists(pairs[new].view(np.int64), _part_ends(pairs[new], parts)),
-                    _lists(np.diff(np.append(new, len(pairs))).astype(np.int32), _part_ends(pairs[new], parts)),
-                    _lists(doc, _part_ends(pairs, parts)),
-                    pa.ListArray.from_arrays(pa.array([0] * (home + 1) + [len(ids)] * (parts - home), pa.int32()), ids),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "shard", "pair", "uses", "docs", "doc_ids"])
-                shard += 1
-
-    def score(tokens: pa.Table, model: pa.Table) -> pa.Table:
-        out = {name: [] for name in ("shard", "doc_ids", "docs", "tokens", "known", "base", "score")}
-        for row in range(len(tokens)):
-            pairs, uses, doc = _row(tokens, ("pair", "uses", "docs"), row)
-            logs, count = _log_probabilities(model, totals, pairs.view(np.uint64))
-            base = np.log10((count + 1) / (totals.n_tokens + totals.n_types + 1))
-            sums = [np.bincount(doc, np.repeat(x, uses)) for x in (np.ones(len(pairs)), count > 0, base, logs)]
-            some = np.flatnonzero(sums[0])
-            values = [some.astype(np.int32), *(x[some].astype(np.int64) for x in sums[:2]), *(x[some] for x in sums[2:])]
-            for name, value in zip(out, [tokens["shard"][row].as_py(), tokens["doc_ids"][row].values, *values]):
-                out[name].append(value)
-        kinds = [pa.int64(), *map(pa.list_, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-        return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(out.items(), kinds)})
-
-    def gather(table: pa.Table) -> pa.Table:
-        ids, doc, *values = (table[c].combine_chunks().flatten() for c in ("doc_ids", "docs", "tokens", "known", "base", "score"))
-        tokens, known, base, logs = (np.bincount(doc.to_numpy(), x.to_numpy(), len(ids)) for x in values)
-        return pa.table(
-            {"doc_id": ids, "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64), "base_score": base, "score": logs}
-        )
-
-    dealt = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        deal, "part int, shard long, pair array<long>, uses array<int>, docs array<int>, doc_ids array<long>"
-    )
-    scored = dealt.groupBy("part").cogroup(seated.groupBy("part")).applyInArrow(score, PARTIAL)
-    return scored.groupBy("shard").applyInArrow(gather, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    levels = []
+    for sweep in range(SWEEPS + 1):
+        customers, before, levels = counts.selectExpr(*GRAM, *_each("n AS customers{k}")), levels, []
+        for depth in range(len(GRAM)):
+            one_table = _each("least(customers{k}, 1L) AS tables{k}")
+            if before:
+                # A single customer always has one table.
+                customers = _stored(customers, "customers") if depth else customers
+                several = " OR ".join(_each("customers{k} > 1"))
+                open_rows = _with_parent(customers.where(several).select(*GRAM[depth:], *_each("customers{k}")), before, depth, base)
+                names = [*GRAM[depth:], *_each("customers{k}")]
+                schema = ", ".join(f"{c} long" for c in [*names, *_each("tables{k}")])
+                seated = open_rows.select(*names, *_each("new{k}")).mapInArrow(seat(10 * sweep + depth), schema)
+                rows = seated.unionByName(customers.where(f"NOT ({several})").selectExpr("*", *one_table))
+            else:
+                rows = customers.selectExpr("*", *one_table)
+            levels.append(_stored(rows, "restaurants"))
+            if depth + 1 < len(GRAM):
+                sums = [F.sum(f"tables{k}").alias(f"customers{k}") for k in range(SAMPLES)]
+                customers = levels[-1].groupBy(*GRAM[depth + 1 :]).agg(*sums)
+    return levels
 
 
 def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every text of ``docs`` by a model learnt from all texts of ``training``.
 
     Words are runs of anything but ASCII white space, A-Z in lower case; each
-    text ends with a token of its own, so null and empty texts have one.  The
-    number of parts is the session's number of shuffle partitions.  Repeated
-    rows count as often as they occur; other columns are not used.
+    text ends with a token of its own, so null and empty texts have one.
+    ``base_score`` is the add-one unigram score, ``score`` the model's, both
+    sums of log10 probabilities.  Repeated rows count as often as they occur;
+    other columns are not used.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seated, totals = fit_restaurants(count_words(training, parts))
-    return score_texts(docs, seated, totals, parts).withColumn("train_tokens", F.lit(totals.n_tokens).cast("long"))
+    asked = _stored(text_grams(docs), "text-grams")
+    # Grams that only the scored texts hold have no customers, and get their probability from shorter contexts.
+    every = count_grams(training).unionByName(asked.select(*GRAM, F.lit(0).cast("long").alias("n")))
+    counts = _stored(every.groupBy(*GRAM).agg(F.sum("n").alias("n")), "gram-counts")
+    words = _stored(counts.groupBy("word").agg(F.sum("n").alias("uses")), "word-counts")
+    n_tokens, n_types = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count_if(F.col("uses") > 0)).first()
+    base = 1.0 / (n_types + 1)
+    chance = probabilities(fit_restaurants(counts, base), 0, base)
+    mean = reduce(lambda a, b: a + b, map(F.col, _each("p{k}"))) / SAMPLES
+    known = chance.join(words, "word").select(*GRAM, "uses", F.log10(mean).alias("log"))
+    unigram = F.log10((F.col("uses") + 1) / F.lit(float(n_tokens + n_types + 1)))
+    scored = asked.join(known, GRAM).groupBy("row", "doc_id").agg(
+        F.sum("n").alias("n_tokens"),
+        F.sum(F.when(F.col("uses") > 0, F.col("n")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("n") * unigram).alias("base_score"),
+        F.sum(F.col("n") * F.col("log")).alias("score"),
+    )
+    return scored.drop("row").withColumn("train_tokens", F.lit(n_tokens).cast("long"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
