@@ -89,8 +89,11 @@ class FragmentCoder:
             return [token.id for token in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, texts: pa.Array):
-        """Token ids (little-endian unsigned 32-bit) and decoded text of every text."""
+    def fragments(self, texts: pa.Array):
+        """For every text, the places of its fragments in ``ids`` and ``decoded``, in order.
+
+        Use them before the next text is asked for: remembered fragments may be dropped then.
+        """
         for part in text_slices(texts, _EXACT):
             raw = _LOWER[part.raw].astype(np.int64)
             edge = np.flatnonzero(self.cuts[raw[:-1] * 256 + raw[1:]]) + 1
@@ -111,8 +114,17 @@ class FragmentCoder:
             places = np.array(rows, np.int64)[back].tolist() if rows else []
             first = np.searchsorted(start, part.text_at).tolist()
             for a, b in zip(first, first[1:]):
-                own = places[a:b]
-                yield b"".join(map(self.ids.__getitem__, own)), " ".join(filter(None, map(self.decoded.__getitem__, own)))
+                yield places[a:b]
+
+    def encode(self, texts: pa.Array):
+        """Token ids (little-endian unsigned 32-bit) and decoded text of every text."""
+        for own in self.fragments(texts):
+            yield b"".join(map(self.ids.__getitem__, own)), " ".join(filter(None, map(self.decoded.__getitem__, own)))
+
+    def encode_ids(self, texts: pa.Array):
+        """Token ids (little-endian unsigned 32-bit) of every text."""
+        for own in self.fragments(texts):
+            yield b"".join(map(self.ids.__getitem__, own))
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
