@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticklake.llm.packing_plan import locate, plan_packing
 from ticklake.llm.tokenization import FragmentCoder, tokenizer_path
@@ -92,7 +93,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             found = locate(plan.value, length, rank)
             yield pa.RecordBatch.from_arrays([*batch.columns[:last], *map(pa.array, found)], [*names, "sequence_id", "offset"])
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = T.StructType([*pieces.schema, *(T.StructField(c, T.LongType()) for c in ("sequence_id", "offset"))])
     return rows.mapInArrow(assign, schema)
 
 
