@@ -36,6 +36,9 @@ def _table(is_word) -> np.ndarray:
 ALNUM = _table(lambda b: b >= 128 or chr(b).isalnum())
 #: Everything but ASCII white space forms words.
 SPACED = _table(lambda b: b != 32 and not 9 <= b <= 13)
+#: Words between blanks, line ends and punctuation; the last two also end a phrase.
+PHRASE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
+PHRASED = _table(lambda b: b not in b" \t" and not PHRASE_ENDS[b])
 
 
 class _Powers:
