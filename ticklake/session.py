@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Work folders named by this process and not removed yet.
+_work_dirs: set[str] = set()
+
 
 def build_session(
     app_name: str = "ticklake",
@@ -80,8 +83,21 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     Writers create it; nothing else can be there, so jobs never overwrite or
     delete data they did not write in the same run.
     """
-    root = shared_root(spark)
-    return _join(root, "ticklake-work", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    path = _join(shared_root(spark), "ticklake-work", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _work_dirs.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder of :func:`new_work_dir` that nothing reads any more.
+
+    Folders that this process did not name itself are refused.
+    """
+    if path not in _work_dirs:
+        raise ValueError(f"{path} is not a work folder of this run")
+    _work_dirs.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _join(*parts: str) -> str:
