@@ -83,6 +83,14 @@ def _phrases(batch: pa.RecordBatch) -> Iterator[tuple[_Phrases, list[str]]]:
             yield _Phrases(part, seeds[part.lo : part.hi]), langs[part.lo : part.hi]
 
 
+def _sent(rows: DataFrame, filters: dict[int, HashFilter]):
+    return rows.sparkSession.sparkContext.broadcast({n: own.state() for n, own in filters.items()})
+
+
+def _received(filters) -> dict[int, HashFilter]:
+    return {n: HashFilter(*state) for n, state in filters.value.items()}
+
+
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """``lang``, ``phrase`` and ``f`` of every phrase of one to five words that occurs ``least`` times or more.
 
@@ -93,24 +101,26 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 2 + texts.count()
     filters: dict[int, HashFilter] = {}
     for lengths in ROUNDS:
-        known = texts.sparkSession.sparkContext.broadcast(dict(filters))
+        known = _sent(texts, filters)
 
         def hashes(batch, lengths=lengths, known=known):
+            screen = _received(known)
             for phrases, _ in _phrases(batch):
-                likely = phrases.likely(known.value, lengths[-1])
+                likely = phrases.likely(screen, lengths[-1])
                 for n in lengths:
                     yield phrases.hashes[n][likely[n]]
 
         found = frequent_hashes(texts, hashes, least, len(lengths) * n_words)
         filters |= dict.fromkeys(lengths, found)
 
-    final = texts.sparkSession.sparkContext.broadcast(filters)
+    final = _sent(texts, filters)
 
     def count(batches) -> Iterator[pa.RecordBatch]:
         place: dict[int, int] = {}
         names: list[tuple[str, str | None]] = []
         counts = np.zeros(1 << 16, np.int64)
         words: dict[str, int] = {}
+        screen = _received(final)
 
         def flush() -> pa.RecordBatch:
             rows = [*names, *((lang, None) for lang in words)]
@@ -125,7 +135,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
                     words[lang] = words.get(lang, 0) + n
                 doc = part.doc
                 lower = np.where((part.raw > 64) & (part.raw < 91), part.raw + 32, part.raw).astype(np.uint8).tobytes()
-                for n, fits in phrases.likely(final.value, LONGEST).items():
+                for n, fits in phrases.likely(screen, LONGEST).items():
                     at = np.flatnonzero(fits)
                     found, example, times = np.unique(phrases.hashes[n][at], return_index=True, return_counts=True)
                     rows = list(map(place.get, found.tolist()))

@@ -31,6 +31,10 @@ class HashFilter:
         self.part_bits = part_bits
         self.bitmap = np.zeros(parts * part_bits // 8, np.uint8) if bitmap is None else bitmap
 
+    def state(self) -> tuple[int, int, np.ndarray]:
+        """Plain values that make the same filter elsewhere."""
+        return self.parts, self.part_bits, self.bitmap
+
     def part(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> np.uint64(44)) * np.uint64(self.parts)) >> np.uint64(20)
 
