@@ -31,6 +31,7 @@ ROUNDS = ((1,), (2,), (3, 4, 5))
 
 _SLICE_BYTES = 1 << 20
 _COUNTED_TOGETHER = 400_000
+_COUNTED = ["lang", "phrase", "f"]
 
 
 class _Phrases:
@@ -110,7 +111,9 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
                 for n in lengths:
                     yield phrases.hashes[n][likely[n]]
 
-        found = frequent_hashes(texts, hashes, least, len(lengths) * n_words)
+        found, total = frequent_hashes(texts, hashes, least, len(lengths) * n_words)
+        if lengths == (1,):
+            n_words = total
         filters |= dict.fromkeys(lengths, found)
 
     final = _sent(texts, filters)
@@ -123,10 +126,17 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         screen = _received(final)
 
         def flush() -> pa.RecordBatch:
-            rows = [*names, *((lang, None) for lang in words)]
-            n = np.concatenate([counts[: len(names)], np.array(list(words.values()), np.int64)])
-            columns = [pa.array([r[i] for r in rows], pa.string()) for i in range(2)]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["lang", "phrase", "f"])
+            """Counts so far, one row per part."""
+            part = screen[1].part(np.fromiter(place, np.uint64, len(place)))
+            order = np.argsort(part, kind="stable")
+            own, first = np.unique(part[order], return_index=True)
+            # The numbers of all words go to part 0, in a row of their own.
+            edges = pa.array([0, *first.tolist()[1:], len(order), len(order) + len(words)] if len(order) else [0, len(words)], pa.int32())
+            rows = [*(names[i] for i in order.tolist()), *((lang, None) for lang in words)]
+            n = np.concatenate([counts[order], np.array(list(words.values()), np.int64)])
+            values = [*(pa.array([r[i] for r in rows], pa.string()) for i in range(2)), pa.array(n)]
+            lists = [pa.ListArray.from_arrays(edges, column) for column in values]
+            return pa.RecordBatch.from_arrays([pa.array([*own.tolist(), 0], pa.int64()), *lists], ["part", *_COUNTED])
 
         for batch in batches:
             for phrases, langs in _phrases(batch):
@@ -155,8 +165,32 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         if names or words:
             yield flush()
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, f long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("phrase").isNull() | (F.col("f") >= least))
+    def add(batches) -> Iterator[pa.RecordBatch]:
+        def merged(tables: list[pa.Table]) -> pa.Table:
+            total = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("f", "sum")])
+            return total.select(["lang", "phrase", "f_sum"]).rename_columns(_COUNTED)
+
+        def finish(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+            total = merged(tables)
+            return total.filter(pc.or_(pc.is_null(total["phrase"]), pc.greater_equal(total["f"], least))).to_batches()
+
+        part, held, n_held = None, [], 0
+        for batch in batches:
+            for i, own in enumerate(batch.column(0).to_pylist()):
+                if own != part and held:
+                    yield from finish(held)
+                    held, n_held = [], 0
+                part = own
+                held.append(pa.table([column.slice(i, 1).flatten() for column in batch.columns[1:]], _COUNTED))
+                n_held += len(held[-1])
+                if n_held > 2 * len(held[0]) + _COUNTED_TOGETHER:
+                    held = [merged(held)]
+                    n_held = len(held[0])
+        if held:
+            yield from finish(held)
+
+    counted = texts.mapInArrow(count, "part long, lang array<string>, phrase array<string>, f array<long>")
+    return counted.repartition("part").sortWithinPartitions("part").mapInArrow(add, "lang string, phrase string, f long")
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST) -> DataFrame:

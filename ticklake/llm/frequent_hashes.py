@@ -5,7 +5,8 @@ they see, and one task per part adds these counts up, keeping a bounded number
 of counters: when there are too many, all are lowered by the same amount.  No
 count is lowered by the threshold or more in total, so every frequent hash
 survives.  Survivors are returned as a bitmap, which may also let a few others
-pass; whoever uses it counts again exactly.
+pass (at most about one in seven, and far fewer while most counters end below
+the threshold); whoever uses it counts again exactly.
 """
 
 from __future__ import annotations
@@ -93,15 +94,15 @@ class Summary:
         return self.keys[self.counts + self.lowered >= self.threshold]
 
 
-def frequent_hashes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarray]], threshold: int, mass: int) -> HashFilter:
-    """A filter that passes every hash occurring ``threshold`` times or more.
+def frequent_hashes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarray]], threshold: int, mass: int) -> tuple[HashFilter, int]:
+    """A filter that passes every hash occurring ``threshold`` times or more, and the number of all hashes.
 
     ``hashes`` gives the hashes (unsigned 64-bit) of a batch of ``rows``;
     ``mass`` is at least their number.  There are enough parts for the counters
     of each to exceed its mass divided by the threshold four times.
     """
     parts = max(64, 4 * mass // (threshold * COUNTERS) + 1)
-    wanted = min(GREATEST_BITMAP, 16 * mass // threshold)
+    wanted = min(GREATEST_BITMAP, 4 * mass // threshold)
     part_bits = 1 << max(10, (wanted // parts).bit_length())
     empty = HashFilter(parts, part_bits, np.empty(0, np.uint8))
 
@@ -133,23 +134,26 @@ def frequent_hashes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable
             for place in empty.places(summary.frequent()):
                 bits[place] = True
             blob = np.packbits(bits, bitorder="little").tobytes()
-            return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([blob])], ["part", "bits"])
+            return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([blob]), pa.array([mass])], ["part", "bits", "mass"])
 
-        part, summary = None, None
+        part, summary, mass = None, None, 0
         for batch in batches:
             for own, keys, counts in zip(*(column.to_pylist() for column in batch.columns)):
                 if own != part:
                     if part is not None:
                         yield finish()
-                    part, summary = own, Summary(threshold)
-                summary.add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
+                    part, summary, mass = own, Summary(threshold), 0
+                n = np.frombuffer(counts, np.uint32).astype(np.int64)
+                summary.add(np.frombuffer(keys, np.uint32), n)
+                mass += int(n.sum())
         if part is not None:
             yield finish()
 
     counted = rows.mapInArrow(count, "part long, keys binary, counts binary")
-    found = counted.repartition("part").sortWithinPartitions("part").mapInArrow(survivors, "part long, bits binary")
+    found = counted.repartition("part").sortWithinPartitions("part").mapInArrow(survivors, "part long, bits binary, mass long")
     result = HashFilter(parts, part_bits)
-    size = part_bits // 8
+    size, total = part_bits // 8, 0
     for row in found.toLocalIterator():
         result.bitmap[row.part * size : (row.part + 1) * size] = np.frombuffer(row.bits, np.uint8)
-    return result
+        total += row.mass
+    return result, total
