@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     names = [field.split()[0] for field in PIECES.split(", ")]
 
     def cut(batches):
-        coder = FragmentCoder(shared.value)
+        coder = FragmentCoder(shared.value, decodes=False)
         for batch in batches:
             for lo in range(0, len(batch), 500):
                 some = batch.slice(lo, 500)

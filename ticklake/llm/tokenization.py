@@ -63,15 +63,17 @@ def forced_cuts(spec: dict) -> np.ndarray:
 
 
 class FragmentCoder:
-    """Encodes texts with a tokenizer definition, remembering distinct fragments."""
+    """Encodes texts with a tokenizer definition, remembering distinct fragments, and decodes them unless told not to."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, decodes: bool = True):
+        self.decodes = decodes
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.rules = self.tokenizer.model
         self.cuts = forced_cuts(json.loads(definition)).ravel()
         self.letters = {byte: letter for letter, byte in _byte_letters().items()}
         self.token = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
@@ -86,7 +88,7 @@ class FragmentCoder:
         """Ids of one fragment; a plain Latin word goes straight to the merge rules."""
         if text.isalpha() and max(text) < "\u0250" and "\u0130" not in text:
             word = unicodedata.normalize("NFC", text).lower()
-            return [token.id for token in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+            return [token.id for token in self.rules.tokenize(word.encode().decode("latin-1").translate(self.letters))]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def fragments(self, texts: pa.Array):
@@ -110,7 +112,8 @@ class FragmentCoder:
                 own = self._fragment_ids(part.raw[start[at[i]] : end[at[i]]].tobytes().decode())
                 rows[i] = self.known[int(distinct[i])] = len(self.ids)
                 self.ids.append(struct.pack(f"<{len(own)}I", *own))
-                self.decoded.append(" ".join(map(self.token.__getitem__, own)))
+                if self.decodes:
+                    self.decoded.append(" ".join(map(self.token.__getitem__, own)))
             places = np.array(rows, np.int64)[back].tolist() if rows else []
             first = np.searchsorted(start, part.text_at).tolist()
             for a, b in zip(first, first[1:]):
