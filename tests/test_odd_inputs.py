@@ -17,7 +17,7 @@ from ticklake.plans.accounts import write_ledger
 from ticklake.session import new_work_dir
 from ticklake.sources.history import read_history_csv, read_history_dir
 from ticklake.sources.messages import parse_ticks
-from ticklake.sources.payloads import parse_market_quotes
+from ticklake.sources.payloads import flatten_posts, parse_market_quotes
 
 
 def parsed(spark, *texts):
@@ -118,3 +118,13 @@ def test_each_order_is_settled_once(spark, sf0001):
     ledger = settle_orders(orders)
     write_ledger(ledger.mapInPandas(counted, ledger.schema), new_work_dir(spark, "counted"))
     assert seen.value == orders.count()
+
+
+def test_listings_are_read_strictly(spark):
+    # Bodies are made up for the test; only the first is one listing of well-formed posts.
+    post = '{"data":{"id":"a","title":"t","permalink":"/p","created_utc":1.0}}'
+    good = '{"data":{"children":[%s]}}'
+    bodies = [good % post, good % post + " trailing", good % post * 2, good % '{"data":{"id":7,"title":5}}', good % '{"data":{"title":"no id"}}', "[]", "", None]
+    rows = [(i, f"coin{i}", b) for i, b in enumerate(bodies)]
+    listings = spark.createDataFrame(rows, "listing_id long, coin string, body string").selectExpr("*", "timestamp'2026-03-01' AS cycle_ts")
+    assert [(r.coin, r.post_id, r.title, r.text) for r in flatten_posts(listings).collect()] == [("coin0", "a", "t", "")]

@@ -180,3 +180,17 @@ def test_posts_without_words_score_zero(spark):
     lexicon = spark.createDataFrame([("good", 2.0)], "token string, valence double")
     got = {r.post_id: r.sentiment for r in S.score_posts(posts, lexicon).collect()}
     assert got == {"1": 0.0, "2": 0.0, "3": pytest.approx(2.0 / math.sqrt(19.0))}
+
+
+def test_idioms_stand_in_for_their_words(spark):
+    # Words, phrases and valences are made up for the test.
+    lexicon = spark.createDataFrame([("bad", -2.5), ("bomb", -3.0), ("good", 2.0)], "token string, valence double")
+    idioms = spark.createDataFrame([("the bomb", 3.0), ("bad the", 0.0), ("to the moon", 2.0)], "phrase string, valence double")
+    texts = ["The bomb", "a bomb", "bad, the bomb", "it goes to the moon", "to the", "plain good"]
+    posts = spark.createDataFrame([("btc", str(i), t, "") for i, t in enumerate(texts)], "coin string, post_id string, title string, text string")
+    found = {r.post_id: r.sentiment for r in S.score_posts_full(posts, lexicon, idioms=idioms).collect()}
+    plain = {r.post_id: r.sentiment for r in S.score_posts_full(posts, lexicon).collect()}
+    assert found["0"] > 0.5 > 0 > plain["0"]
+    assert found["1"] == plain["1"] < 0 and found["5"] == plain["5"] > 0
+    assert found["2"] == 0  # the first of two overlapping idioms counts, and the second word of a phrase has no value of its own
+    assert found["3"] > 0 == plain["3"] == found["4"]

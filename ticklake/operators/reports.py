@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import series as S
 from ticklake.operators.cleaning import epoch_micros, latest_micros
-from ticklake.operators.indicators import DEFAULT_CHUNKING, Chunking, change_columns
+from ticklake.operators.indicators import DEFAULT_CHUNKING, Chunking, change_columns, order_key
 
 
 def _as_of_column(ticks: DataFrame, as_of) -> Column:
@@ -73,12 +73,11 @@ def big_movers(
     cutoff = _cutoff(_as_of_column(ticks, as_of), hours)
     cols = ["coin", "timestamp", "price", *[c for c in order if c != "timestamp"]]
     recent = ticks.filter(F.col("timestamp") >= cutoff).select(*cols)
-    before = (
-        ticks.filter(F.col("timestamp") < cutoff)
-        .groupBy("coin")
-        .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_t"))
-        .select("_t.*")
-    )
+    earlier = ticks.filter(F.col("timestamp") < cutoff).groupBy("coin")
+    if tuple(order) == S.SERIES_ORDER:
+        before = earlier.agg(F.max("timestamp").alias("timestamp"), *[F.max_by(c, order_key()).alias(c) for c in ("price", "seq")])
+    else:
+        before = earlier.agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_t")).select("_t.*")
     c = chunking or DEFAULT_CHUNKING
     changed = S.finish(
         S.chunked_series(recent.unionByName(before), 1, c.chunk_rows, c.bucket_seconds).withColumns(change_columns(order))

@@ -134,7 +134,7 @@ def daily_returns(ticks: DataFrame) -> DataFrame:
     aggregate, so the per-coin window runs over days, not ticks.
     """
     closes = ticks.groupBy("coin", F.to_date("timestamp").alias("date")).agg(
-        F.max_by("price", F.struct("timestamp", "seq")).alias("close")
+        F.max_by("price", order_key()).alias("close")
     )
     prev = F.lag("close").over(Window.partitionBy("coin").orderBy("date"))
     return closes.select("coin", "date", "close", (F.col("close") / prev - F.lit(1.0)).alias("daily_return"))

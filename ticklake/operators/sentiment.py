@@ -174,7 +174,26 @@ def _is_caps(word: Column) -> Column:
     return (F.length(letters) > 0) & (letters == F.upper(letters)) & (letters != F.lower(letters))
 
 
-def score_posts_full(posts: DataFrame, lexicon: DataFrame, alpha: float = ALPHA) -> DataFrame:
+def idiom_places(words: DataFrame, idioms: DataFrame) -> DataFrame:
+    """Where idioms stand in word lists: for each, its valence at its first word and null at its others.
+
+    ``words`` has the columns coin, post_id and ``_w`` (lower-case words),
+    ``idioms`` phrase and valence.  A phrase is looked up by its first word
+    and then compared whole.  Where idioms overlap, the longest that covers a
+    word says what it is worth, of equally long ones the first in the text.
+    """
+    known = idioms.select(F.split(F.lower(F.trim("phrase")), r"\s+").alias("_p"), "valence").where("valence is not null")
+    at = words.select("coin", "post_id", "_w", F.posexplode("_w").alias("_i", "_first"))
+    size = F.size("_p")
+    found = at.join(known, F.col("_first") == F.get("_p", F.lit(0))).where(F.slice("_w", F.col("_i") + 1, size) == F.col("_p"))
+    covered = found.select("coin", "post_id", "_i", "valence", size.alias("_n"), F.explode(F.sequence(F.col("_i"), F.col("_i") + size - 1)).alias("at"))
+    best = F.min(F.struct((-F.col("_n")).alias("n"), F.col("_i").alias("i"), "valence")).alias("_b")
+    return covered.groupBy("coin", "post_id", "at").agg(best).select(
+        "coin", "post_id", "at", F.when(F.col("at") == F.col("_b.i"), F.col("_b.valence")).alias("idiom")
+    )
+
+
+def score_posts_full(posts: DataFrame, lexicon: DataFrame, alpha: float = ALPHA, idioms: DataFrame | None = None) -> DataFrame:
     """Compound valence in (-1, 1) with caps, boosters, negation, contrast and punctuation rules.
 
     Per word: its lexicon valence, plus ``CAPS_BOOST`` away from zero when the
@@ -184,6 +203,9 @@ def score_posts_full(posts: DataFrame, lexicon: DataFrame, alpha: float = ALPHA)
     it by ``NEGATE``.  Words before the first "but" weigh ``BEFORE_BUT``,
     words after it ``AFTER_BUT``.  Exclamation and question marks add
     emphasis in the direction of the sum, which is then normalised.
+
+    ``idioms`` (phrase, valence) may name phrases that mean something else than
+    their words: a phrase's valence stands in for that of all its words.
     """
     text = post_text("title", "text")
     raw = F.filter(F.split(text, _SPLIT), lambda t: F.regexp_replace(t, _EDGES, "") != "")
@@ -220,8 +242,8 @@ def score_posts_full(posts: DataFrame, lexicon: DataFrame, alpha: float = ALPHA)
             lambda x, i: F.when(but_at == 0, F.lit(1.0)).when(i + 1 < but_at, F.lit(BEFORE_BUT)).when(i + 1 > but_at, F.lit(AFTER_BUT)).otherwise(F.lit(1.0)),
         ).alias("contrast"),
     )
-    hits = base.select("coin", "post_id", "_mixed", F.explode(ctx).alias("_t")).select(
-        "coin", "post_id", "_mixed", "_t.*"
+    hits = base.select("coin", "post_id", "_mixed", F.posexplode(ctx).alias("at", "_t")).select(
+        "coin", "post_id", "_mixed", "at", "_t.*"
     )
     v = F.col("valence")
     sign = F.signum(v)
@@ -229,7 +251,11 @@ def score_posts_full(posts: DataFrame, lexicon: DataFrame, alpha: float = ALPHA)
     v = v + sign * F.col("boost")
     v = F.when(F.col("negated"), v * F.lit(NEGATE)).otherwise(v)
     v = v * F.col("contrast")
-    sums = hits.join(lexicon.select("token", "valence"), "token").groupBy("coin", "post_id").agg(F.sum(v).alias("_s"))
+    valued = hits.join(lexicon.select("token", "valence"), "token", "inner" if idioms is None else "left")
+    if idioms is not None:
+        phrases = idiom_places(base, idioms).withColumn("_idiom", F.lit(True))
+        valued = valued.join(phrases, ["coin", "post_id", "at"], "left").withColumn("valence", F.when(F.col("_idiom"), F.col("idiom")).otherwise(F.col("valence")))
+    sums = valued.where("valence is not null").groupBy("coin", "post_id").agg(F.sum(v).alias("_s"))
     ask = F.col("_ask")
     emphasis = F.col("_bang") * F.lit(EXCLAMATION) + F.when(ask > 3, F.lit(QUESTION_CAP)).when(ask > 1, ask * F.lit(QUESTION)).otherwise(F.lit(0.0))
     s = F.col("_s")

@@ -45,6 +45,8 @@ JOBS = {
         "sentiment_scatter",
         "daily_returns",
         "sliding_hourly_rollup",
+        "signal_performance",
+        "total_market_cap",
         "rollup_views",
     )
 }
@@ -66,6 +68,8 @@ JOBS.update(
             "holdings_report_text",
             "format_time_columns",
             "price_orders",
+            "realized_gains",
+            "portfolio_history",
         )
     }
 )
@@ -74,6 +78,7 @@ JOBS.update(
         name: getattr(feeds, name)
         for name in (
             "parse_ticks",
+            "feed_quality_report",
             "encode_messages",
             "parse_market_quotes",
             "parse_exchange_quotes",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.operators import cleaning, indicators, ledger as L
+from ticklake.operators import cleaning, gains, indicators, ledger as L
 from ticklake.operators.settlement import settle_orders as settle
 from ticklake.schemas import LEDGER, LEDGER_COLUMNS
 from ticklake.session import new_work_dir
@@ -27,8 +27,12 @@ def settled_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(LEDGER).parquet(path).select(*LEDGER_COLUMNS)
 
 
+def _prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.series_ticks(price_ticks(spark, base_dir)).select("coin", "timestamp", "seq", "price")
+
+
 def _latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.latest_prices(cleaning.series_ticks(price_ticks(spark, base_dir)).select("coin", "timestamp", "seq", "price"))
+    return indicators.latest_prices(_prices(spark, base_dir))
 
 
 def settle_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,5 +91,14 @@ def format_time_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every order with the latest cleaned tick price of its coin at or before its time."""
-    ticks = cleaning.series_ticks(price_ticks(spark, base_dir)).select("coin", "timestamp", "seq", "price")
-    return L.price_orders(trade_orders(spark, base_dir), ticks)
+    return L.price_orders(trade_orders(spark, base_dir), _prices(spark, base_dir))
+
+
+def realized_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gain or loss of every executed sell, units sold in the order in which they were bought."""
+    return gains.realized_gains(settled_ledger(spark, base_dir))
+
+
+def portfolio_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's equity curve: its total value after every row of its ledger."""
+    return gains.portfolio_history(settled_ledger(spark, base_dir), _prices(spark, base_dir))

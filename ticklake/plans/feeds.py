@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.operators import quotes, sentiment
+from ticklake.operators import feed_quality, quotes, sentiment
 from ticklake.session import new_work_dir
 from ticklake.sources import messages, payloads
 from ticklake.sources.tables import price_ticks, read_table
@@ -19,6 +19,13 @@ def parse_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages.parse_ticks(read_table(spark, base_dir, "tick_messages"), keep=("topic_partition", "msg_offset"))
 
 
+def feed_quality_report(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Accepted and rejected messages per day; rejected ones are kept, with the reason, in the folder ``quarantine``."""
+    topic = read_table(spark, base_dir, "tick_messages")
+    feed_quality.rejected_messages(topic).write.parquet(quarantine or new_work_dir(spark, "quarantine"))
+    return feed_quality.feed_quality_report(topic)
+
+
 def encode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every tick row as one JSON message, also published as text lines."""
     ticks = price_ticks(spark, base_dir)

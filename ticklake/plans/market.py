@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklake.operators import cleaning, indicators, reports, rollups
+from ticklake.operators import cleaning, indicators, market_cap, reports, rollups, signals
 from ticklake.schemas import TICK
 from ticklake.session import new_work_dir
 from ticklake.sources import lake as L
@@ -116,6 +116,12 @@ def trade_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return indicators.trade_alerts(_series(spark, base_dir).select(*indicators.BASE_COLUMNS))
 
 
+def signal_performance(spark: SparkSession, base_dir: str, horizon_hours: float = 24.0) -> DataFrame:
+    """How each coin's price moved in the day after its overbought and oversold alerts."""
+    ticks = _series(spark, base_dir).select(*indicators.BASE_COLUMNS)
+    return signals.signal_performance(indicators.trade_alerts(ticks), ticks, horizon_hours)
+
+
 def coin_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     return indicators.coin_overview(_series(spark, base_dir))
 
@@ -164,6 +170,11 @@ def market_cap_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.market_cap_grid(_series(spark, base_dir))
 
 
+def total_market_cap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole market's capitalisation per hour, with the leading coin."""
+    return market_cap.total_market_cap(price_ticks(spark, base_dir))
+
+
 def ohlc_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.ohlc_bars(_series(spark, base_dir))
 

@@ -8,31 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ticklake.functions.labels import FORUM_BASE_URL
-from ticklake.sources.strict_json import json_object, number
+from ticklake.sources.strict_json import json_object, number, string
 
 _QUOTES = "map<string, struct<usd: variant, usd_market_cap: variant, usd_24h_vol: variant, usd_24h_change: variant>>"
 
-POST = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("selftext", T.StringType()),
-        T.StructField("permalink", T.StringType()),
-        T.StructField("created_utc", T.DoubleType()),
-    ]
-)
-LISTING = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.StructType(
-                [T.StructField("children", T.ArrayType(T.StructType([T.StructField("data", POST)])))]
-            ),
-        )
-    ]
+_LISTING = (
+    "struct<data: struct<children: array<struct<data: struct<"
+    "id: variant, title: variant, selftext: variant, permalink: variant, created_utc: variant>>>>>"
 )
 
 #: Quote currency of the exchange markets that are used.
@@ -84,21 +68,23 @@ def flatten_posts(listings: DataFrame, base_url: str = FORUM_BASE_URL) -> DataFr
 
 
 def listed_posts(listings: DataFrame, base_url: str = FORUM_BASE_URL) -> DataFrame:
-    """Every post occurrence of every listing, with the listing's coin and cycle."""
-    children = F.from_json("body", LISTING, {"allowSingleQuotes": "false"}).getField("data").getField("children")
-    posts = listings.select("listing_id", "coin", "cycle_ts", F.explode(children).alias("_c")).select(
-        "listing_id", "coin", "cycle_ts", "_c.data.*"
-    )
-    return posts.filter(F.col("id").isNotNull()).select(
+    """Every post occurrence of every listing, with the listing's coin and cycle.
+
+    A body counts only when it is one JSON object; fields of another type than
+    a post's are null, and posts whose id is not a string are left out.
+    """
+    children = json_object(F.col("body"), _LISTING)["data"]["children"]
+    posts = listings.select("listing_id", "coin", "cycle_ts", F.explode(children).alias("_c")).select("listing_id", "coin", "cycle_ts", "_c.data.*")
+    return posts.select(
         "listing_id",
         "coin",
         "cycle_ts",
-        F.col("id").alias("post_id"),
-        "title",
-        F.coalesce("selftext", F.lit("")).alias("text"),
-        F.concat(F.lit(base_url), "permalink").alias("link"),
-        F.timestamp_seconds("created_utc").alias("created"),
-    )
+        string(F.col("id")).alias("post_id"),
+        string(F.col("title")).alias("title"),
+        F.coalesce(string(F.col("selftext")), F.lit("")).alias("text"),
+        F.concat(F.lit(base_url), string(F.col("permalink"))).alias("link"),
+        F.timestamp_seconds(number(F.col("created_utc"))).alias("created"),
+    ).where("post_id is not null")
 
 
 def latest_copies(occurrences: DataFrame) -> DataFrame:
