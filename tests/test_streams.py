@@ -52,21 +52,23 @@ def _write(path, text):
 def test_history_stream_reads_each_file_once_by_the_rules(spark):
     # Made-up history files: reordered CSV header, JSON lines, and files to skip.
     root = tempfile.mkdtemp(prefix="history-test-")
-    folder, lake_path, checkpoint = (os.path.join(root, d) for d in ("history", "lake", "checkpoint"))
+    folder, lake_path, checkpoint, copies = (os.path.join(root, d) for d in ("history", "lake", "checkpoint", "copies"))
     _write(os.path.join(folder, "a.csv"), "price,coin,timestamp\n1.5,x,2026-03-01T00:00:00Z\n-1,y,2026-03-01T00:00:00Z\n")
     _write(os.path.join(folder, "notes.txt"), "price,coin\n9,z\n")
     _write(os.path.join(folder, "old", "b.csv"), "coin,price\nq,9\n")
     _write(os.path.join(folder, "c.csv.bak"), "coin,price\nw,9\n")
 
     def run():
-        q = stream.start_history_stream(stream.history_source(spark, folder), lake_path, checkpoint, {"availableNow": True})
+        q = stream.start_history_stream(stream.history_source(spark, folder, copies), lake_path, checkpoint, {"availableNow": True})
         stream.run_until_caught_up(q)
         return sorted((r.coin, r.price) for r in stream.read_batched_lake(spark, lake_path).collect())
 
     assert run() == [("x", 1.5)]
     _write(os.path.join(folder, "d.json"), '{"coin": "j", "price": 3}\n\n{"coin": "k", "price": null}\n')
     assert run() == [("j", 3.0), ("x", 1.5)]
-    assert run() == [("j", 3.0), ("x", 1.5)]
+    _write(os.path.join(folder, "_old.csv"), "coin,price\nh,7\n")
+    assert run() == [("h", 7.0), ("j", 3.0), ("x", 1.5)]
+    assert run() == [("h", 7.0), ("j", 3.0), ("x", 1.5)]
 
 
 def test_settled_ticks_are_published_once_in_their_last_version(spark):

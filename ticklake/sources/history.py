@@ -136,20 +136,36 @@ def read_history_dir(spark: SparkSession, folder: str) -> DataFrame:
 _VISIBLE = "shown"
 
 
-def _visible_copies(spark: SparkSession, folder: str) -> str | None:
-    """Copy history files whose names begin with ``_`` or ``.``, which Spark's readers skip, under names they read."""
+def _visible_copies(spark: SparkSession, folder: str, target: str | None = None) -> str | None:
+    """Copy history files whose names begin with ``_`` or ``.``, which Spark's readers skip, under names they read.
+
+    Files that ``target`` already holds are left as they are.
+    """
     hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-    source, target = hadoop.Path(folder), None
+    source = hadoop.Path(folder)
     files = source.getFileSystem(conf)
     for status in files.listStatus(source) if files.exists(source) else []:
         name = status.getPath().getName()
         if status.isFile() and name[0] in "_." and name.endswith(HISTORY_SUFFIXES):
             target = target or new_work_dir(spark, "hidden-history")
             copy = hadoop.Path(f"{target}/{_VISIBLE}{name}")
-            hadoop.FileUtil.copy(files, status.getPath(), copy.getFileSystem(conf), copy, False, conf)
+            if not copy.getFileSystem(conf).exists(copy):
+                hadoop.FileUtil.copy(files, status.getPath(), copy.getFileSystem(conf), copy, False, conf)
     return target
 
 
+def history_stream(spark: SparkSession, folder: str, copies: str, options: dict[str, str] | None = None) -> DataFrame:
+    """New CSV and JSON-lines files directly in ``folder``, as a stream of text lines.
+
+    Files with hidden names, which a stream cannot see, are copied to the
+    folder ``copies`` at each start and read from there.  Keep it as long as
+    the stream's checkpoint.
+    """
+    _visible_copies(spark, folder, copies)
+    reader = spark.readStream.format("text").options(**(options or {}))
+    return reader.load(history_glob(folder)).union(reader.load(history_glob(copies)))
+
+
 def _read_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     try:
         return spark.read.text(paths)

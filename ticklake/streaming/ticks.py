@@ -108,12 +108,10 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 # ----------------------------------------------------------------- history folder
 
 
-def history_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New CSV and JSON-lines files directly in ``folder``, as text lines."""
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(history.history_glob(folder))
+def history_source(spark: SparkSession, folder: str, copies: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New history files in ``folder`` as text lines; ``copies`` is a folder kept beside the checkpoint for those with hidden names."""
+    limit = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else None
+    return history.history_stream(spark, folder, copies, limit)
 
 
 def backfill_lines(lines: DataFrame) -> DataFrame:
