@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ticklake.llm.language_model import language_scores
+from ticklake.llm.language_model import DISCOUNT, Uses, _seat, language_scores, seat_words, word_chances
 from ticklake.llm.languages import fit_languages, identify_languages, label_words, train_languages
 from ticklake.llm.quality import fit_quality, score_quality
 from ticklake.llm.token_counts import TokenTree, _counter, build_trees, edit_trees, mask_contacts, read_ranks
@@ -118,6 +118,8 @@ def test_languages_of_documents_kept_out(spark, odd_docs, no_docs, sf001):
     assert [odd[i].lang_pred for i in range(4)] == ["und"] * 4
     assert odd[8].lang_pred in model.names
     assert identify_languages(no_docs, model).count() == 0
+    unknown = fit_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {(r.lang_pred, r.score, len(r.spans)) for r in identify_languages(odd_docs, unknown).collect()} == {("und", 0.0, 0)}
 
 
 def area_under_curve(scores, labels):
@@ -183,20 +185,55 @@ def test_language_model(spark, odd_docs, no_docs):
         assert found[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in own))
     assert sum(found[i].score - found[i].base_score for i in range(90, 120)) > 100
 
-    # After "a" in a text, all words' probabilities, with one word never seen, add up to one.
-    start = language_scores(spark.createDataFrame([(0, "a")], "doc_id long, text string"), training).first().score
-    ends = [w for w in counts if w is not None] + ["never-seen"]
-    total, odd = 10 ** (start), spark.createDataFrame([(i, f"a {w}") for i, w in enumerate(ends)], "doc_id long, text string")
-    assert total < 1 and language_scores(odd, training).count() == len(ends)
     assert language_scores(odd_docs, odd_docs).count() == odd_docs.count()
     assert language_scores(odd_docs, no_docs).count() == odd_docs.count()
     assert language_scores(no_docs, odd_docs).count() == 0
 
 
+@pytest.mark.parametrize("words_before", [1, 2])
+def test_word_probabilities_add_up_to_one(words_before):
+    rng = np.random.default_rng(5)
+    words = np.sort(rng.integers(0, 1 << 63, 40).astype(np.uint64))
+    context = rng.integers(0, 6, 900).astype(np.uint32)
+    # Restaurants 2c and 2c + 1 of two words have the last word of restaurant c.
+    contexts = [context, 2 * context + rng.integers(0, 2, 900).astype(np.uint32)][:words_before]
+    uses = Uses(rng.choice(words, 900), contexts, np.ones(900, np.int64))
+    uses.index()
+    sums, base = None, 1 / 41
+    for _ in range(3):
+        before, seating = sums, seat_words(uses, sums, base, [1])
+        at = [np.zeros(40, np.int64), *uses.restaurant]
+        sums = [tuple(np.bincount(a, x, 14) for x in figures) for a, figures in zip(at, seating)]
+    assert seating[0][1].sum() > 40 and before is not None
+    for restaurant in range(14):  # the last two have no customers
+        context = [np.full(41, r, np.uint32) for r in ([restaurant] if words_before == 1 else [restaurant // 2, restaurant])]
+        asked = np.append(words, np.uint64(3))
+        assert word_chances(uses, seating, sums, base, asked, context).sum() == pytest.approx(1)
+
+
+def test_tables_are_taken_as_customers_seated_one_by_one_take_them():
+    rng, n, new = random.Random(1), 12, 2.0
+
+    def plain():
+        tables = [1]
+        for _ in range(n - 1):
+            old = sum(tables) - DISCOUNT * len(tables)
+            if rng.random() < new / (new + old):
+                tables.append(1)
+            else:
+                tables[rng.choices(range(len(tables)), [t - DISCOUNT for t in tables])[0]] += 1
+        return len(tables)
+
+    found = _seat(np.random.default_rng(2), np.full(40_000, n), np.full(40_000, new))
+    wanted = Counter(plain() for _ in range(40_000))
+    for tables in range(1, n + 1):
+        assert np.mean(found == tables) == pytest.approx(wanted[tables] / 40_000, abs=0.012)
+
+
 def test_language_model_learns_which_words_follow_two_others(spark):
     """Made-up texts: the third word is settled by the two before it together, not by either, nor by how words end."""
     follow = {("red", "old"): "cat", ("red", "odd"): "dog", ("bad", "old"): "dog", ("bad", "odd"): "cat"}
     rows = [(i, " ".join((*pair, word))) for i, (pair, word) in enumerate([*follow.items()] * 40)]
     docs = spark.createDataFrame([*rows, (900, "red old cat"), (901, "red old dog")], "doc_id long, text string")
-    found = {r.doc_id: r.score for r in language_scores(docs.where("doc_id >= 900"), docs.where("doc_id < 900")).collect()}
+    found = {r.doc_id: r.score for r in language_scores(docs.where("doc_id >= 900"), docs.where("doc_id < 900"), words_before=2).collect()}
     assert found[900] - found[901] > 0.5

@@ -168,9 +168,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     """Main language, its share of the words and the language spans of every text.
 
     Null texts and texts without a letter are ``und`` with score 0 and no
-    spans.  Ties go to the language that sorts first.  Repeated rows give
-    repeated results; other columns are not used.
+    spans, and so is every text if the model knows no language.  Ties go to
+    the language that sorts first.  Repeated rows give repeated results; other
+    columns are not used.
     """
+    if not model.names:
+        none = {"lang_pred": F.lit("und"), "score": F.lit(0.0), "spans": F.array().cast(SCHEMA.split("spans ")[1])}
+        return docs.select(F.col("doc_id").cast("long"), *[value.alias(name) for name, value in none.items()])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches):
