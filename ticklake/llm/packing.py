@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticklake.llm.packing_plan import locate, plan_packing
-from ticklake.llm.tokenization import FragmentCoder, tokenizer_path
+from ticklake.llm.tokenization import share_definition, shared_coder, tokenizer_path
 from ticklake.session import new_work_dir
 from ticklake.sources.tables import read_table
 
@@ -35,13 +35,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     integers.  A null text is an empty one, whose only token is ``end_token``.
     Rows with equal or null ids stay separate texts.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = share_definition(docs.sparkSession, tokenizer_file)
     end, step = np.uint32(end_token).tobytes(), 4 * capacity
     names = [field.split()[0] for field in PIECES.split(", ")]
 
     def cut(batches):
-        coder = FragmentCoder(shared.value, decodes=False)
+        coder = shared_coder(shared, decodes=False)
         for batch in batches:
             for lo in range(0, len(batch), 500):
                 some = batch.slice(lo, 500)

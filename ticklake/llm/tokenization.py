@@ -17,6 +17,7 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from ticklake.llm.words import text_slices
 from ticklake.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_FRAGMENTS = 600_000
+CACHED_FRAGMENTS = 800_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -130,6 +131,20 @@ class FragmentCoder:
             yield b"".join(map(self.ids.__getitem__, own))
 
 
+def share_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    """The tokenizer definition for all tasks, read once where the job is started."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast({"definition": file.read()})
+
+
+def shared_coder(shared: Broadcast, decodes: bool = True) -> FragmentCoder:
+    """The coder of a Python process, kept beside the definition: later tasks find the fragments of earlier ones."""
+    kept = shared.value
+    if decodes not in kept:
+        kept[decodes] = FragmentCoder(kept["definition"], decodes)
+    return kept[decodes]
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids and decoded text of every text; a null text is an empty one.
 
@@ -138,12 +153,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition file is read once, where the job is started.  One row per row
     of ``docs``; columns besides doc_id and text are not used.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = share_definition(docs.sparkSession, tokenizer_file)
 
     def encode(batches):
-        coder = FragmentCoder(shared.value)
+        coder = shared_coder(shared)
         for batch in batches:
             for lo in range(0, len(batch), 500):
                 some = batch.slice(lo, 500)
