@@ -195,8 +195,21 @@ def _ewm_run(x: np.ndarray, a: float, adjust: bool, carry):
     return num / den, (num[-1], den[-1])
 
 
+#: Position and averages of a series at a tick from which they are to go on.
+KNOWN_COLUMNS = ("known_n", "known_fast", "known_slow", "known_signal")
+
+
+def _known_state(pdf: pd.DataFrame, row: int, spans, signal_span: int, adjust: bool) -> dict:
+    """What the recurrences carry after a row whose averages are known."""
+    n, *values = (float(pdf[c].iat[row]) for c in KNOWN_COLUMNS)
+    state = {}
+    for name, span, value in zip((*spans, "signal"), (*spans, signal_span), values):
+        weight = (1 - (1 - _alpha(span)) ** n) / _alpha(span)
+        state[name] = (value * weight, weight) if adjust else value
+    return state
+
+
 def _ema_function(spans, adjust, with_macd, signal_span, out_columns):
-    keys = ("coin", "chunk")
 
     def compute(batches):
         carry_key, carry = None, {}
@@ -214,6 +227,17 @@ def _ema_function(spans, adjust, with_macd, signal_span, out_columns):
             for lo, hi in zip(starts, ends):
                 key = (coin[lo], chunk[lo])
                 state = carry if key == carry_key else {}
+                if "known_n" in pdf:
+                    known = np.flatnonzero(pdf["known_n"].iloc[lo:hi].notna().to_numpy())
+                    if len(known):
+                        # Rows up to here only warm up the windows.
+                        state = _known_state(pdf, lo + known[-1], spans, signal_span, adjust)
+                        for c in cols.values():
+                            c[lo : lo + known[-1] + 1] = np.nan
+                        lo += known[-1] + 1
+                        if lo == hi:
+                            carry_key, carry = key, state
+                            continue
                 new_state = {}
                 x = price[lo:hi]
                 emas = {}
@@ -306,6 +330,8 @@ def technical_indicators(
     chunking: Chunking | None = None,
     offsets: DataFrame | None = None,
     warm: str | None = None,
+    known: bool = False,
+    with_state: bool = False,
 ) -> DataFrame:
     """Moving averages, RSI, Bollinger bands and MACD in one pass.
 
@@ -316,24 +342,27 @@ def technical_indicators(
     For a series that continues earlier ticks, ``offsets`` gives each coin's
     count of ticks before the given rows, and ``warm`` names a boolean column
     marking given rows that only warm up the windows and averages; those rows
-    are not returned.
+    are not returned.  With ``known``, :data:`KNOWN_COLUMNS` hold, on a coin's last
+    warm-up row, the averages to go on from.  ``with_state`` adds what a later
+    call needs for that: the position ``n`` and both averages.
     """
     cols = list(BASE_COLUMNS) + (list(METRIC_COLUMNS) if with_metrics else [])
     d, r = rsi_column(14)
-    source = ticks.select(*cols, *([warm] if warm else []))
+    source = ticks.select(*cols, *([warm] if warm else []), *(KNOWN_COLUMNS if known else []))
     df = (
         _numbered(source, S.EMA_HALO, chunking, offsets=offsets)
         .withColumns(moving_average_columns())
         .withColumn("_d", d)
         .withColumn("rsi", r)
         .withColumns(bollinger_columns())
-        .drop("_d", "n")
+        .drop("_d")
     )
     df = _with_ema(df, (12, 26), adjust, True, 9, clustered=True)
     if warm:
         df = df.filter(~F.col(warm))
     gate = F.col("coin_rows") >= F.lit(min_rows)
-    return df.select(*cols, *[F.when(gate, F.col(c)).alias(c) for c in INDICATOR_COLUMNS])
+    state = ("n", "ema_12", "ema_26") if with_state else ()
+    return df.select(*cols, *[F.when(gate, F.col(c)).alias(c) for c in INDICATOR_COLUMNS], *state)
 
 
 # ---------------------------------------------------------------- per-coin summaries

@@ -1,60 +1,50 @@
 """Technical indicators kept current while ticks stream in, late ticks included.
 
-Arrival order is not series order: a tick may arrive after later ticks of its
-coin, and then its own values and those of every later tick change.  Each
-micro-batch therefore
-
-1. appends its cleaned ticks to a tick store partitioned by UTC day and
-   sorted by coin, and their counts per (coin, day) to a small count log (one folder
-   per batch id, replaced if the batch is retried);
-2. finds, per coin it touched, the earliest new tick in series order;
-3. recomputes the indicators of that coin from that tick on, with the
-   10,000 ticks before it as warm-up rows and the count of earlier ticks as
-   the position offset, so values equal a full recomputation (see
-   :data:`ticklake.operators.series.EMA_HALO`); the day counts say which
-   days hold those ticks, so only those days of the store are read;
-4. appends the recomputed rows to an upsert log keyed by ``seq``.
-
-:func:`read_indicator_log` returns the newest version of every tick.  Work per
-batch is bounded by the touched coins' ticks from the earliest new one on,
-plus the days holding their warm-up ticks.
+Per coin, a small state goes from one micro-batch to the next: its last 50
+prices, its number of ticks and its exponential averages.  Each micro-batch
+
+1. appends its cleaned ticks to a tick store partitioned by UTC day, and
+   their counts per coin and day to a count log;
+2. goes on from the state for every coin whose new ticks all follow the ones
+   before; nothing stored is read for that;
+3. recomputes the other coins, where a tick came late, from their first new
+   tick on.  The 10,000 ticks before it serve as warm-up rows, so values equal
+   a full recomputation (see :data:`ticklake.operators.series.EMA_HALO`), and
+   the day counts say which days of the store hold them;
+4. appends the results to a log keyed by ``seq``, and the new state of the
+   touched coins to the state log.
+
+:func:`read_indicator_log` returns the newest version of every tick.  All of
+these tables are a :class:`ticklake.streaming.batch_store.BatchStore`: a
+retried batch replaces what it wrote, and old folders are merged.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators import indicators as I
 from ticklake.operators.cleaning import series_ticks
-from ticklake.operators.series import EMA_HALO
+from ticklake.operators.series import EMA_HALO, WINDOW_HALO
 from ticklake.session import ensure_utc
+from ticklake.streaming.batch_store import MERGE_AFTER, BatchStore, newest
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
-STORE = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("coin", T.StringType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("batch", T.LongType()),
-        T.StructField("date", T.DateType()),
-    ]
+STORE = "seq long, coin string, timestamp timestamp, price double, date date"
+DAY_COUNTS = "coin string, date date, cnt long"
+STATE = (
+    "coin string, last struct<timestamp: timestamp, seq: long>, known_n double, known_fast double, known_slow double, "
+    "known_signal double, tail array<struct<timestamp: timestamp, seq: long, price: double>>"
 )
-DAY_COUNTS = T.StructType(
-    [
-        T.StructField("coin", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("cnt", T.LongType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-
 OUTPUT_COLUMNS = ("seq", "coin", "timestamp", "price") + I.INDICATOR_COLUMNS
+RESULTS = (
+    "seq long, coin string, timestamp timestamp, price double, "
+    + ", ".join(f"{c} double" for c in I.INDICATOR_COLUMNS)
+    + ", n long, ema_12 double, ema_26 double"
+)
 
 
 def recompute_from_first_new(
@@ -112,7 +102,30 @@ def recompute_from_first_new(
         )
     )
     rows = later.unionByName(warm).select("seq", "coin", "timestamp", "price", "_warm")
-    return I.technical_indicators(rows, adjust=adjust, min_rows=0, offsets=offsets, warm="_warm")
+    return I.technical_indicators(rows, adjust=adjust, min_rows=0, offsets=offsets, warm="_warm", with_state=True)
+
+
+def continue_series(states: DataFrame, new: DataFrame, adjust: bool = False) -> DataFrame:
+    """Indicators of ticks that all follow the ones their coin's state has seen, from that state alone."""
+    touched = states.join(new.select("coin").distinct(), "coin", "left_semi")
+    known = [F.when(F.col("_i") == F.size("tail") - 1, F.col(c)).alias(c) for c in I.KNOWN_COLUMNS]
+    tails = touched.select("*", F.posexplode("tail").alias("_i", "_t")).select("coin", "_t.*", *known, F.lit(True).alias("_warm"))
+    rows = new.select("coin", "timestamp", "seq", "price", F.lit(False).alias("_warm")).unionByName(tails, allowMissingColumns=True)
+    offsets = touched.select("coin", (F.col("known_n") - F.size("tail")).cast("long").alias("offset"))
+    return I.technical_indicators(rows, adjust=adjust, min_rows=0, offsets=offsets, warm="_warm", known=True, with_state=True)
+
+
+def next_states(states: DataFrame, results: DataFrame) -> DataFrame:
+    """State of every coin in ``results``, the indicators from its first new tick on."""
+    key = F.struct("timestamp", "seq")
+    values = F.struct(F.col("n").cast("double").alias("known_n"), F.col("ema_12").alias("known_fast"), F.col("ema_26").alias("known_slow"), F.col("macd_signal").alias("known_signal"))
+    ends = results.groupBy("coin").agg(F.min(key).alias("_first"), F.max(key).alias("last"), F.max_by(values, key).alias("_v"))
+    before = states.select("coin", F.explode("tail").alias("_t")).join(ends.select("coin", "_first"), "coin")
+    before = before.where(F.struct("_t.timestamp", "_t.seq") < F.col("_first")).select("coin", "_t.*")
+    newest_first = Window.partitionBy("coin").orderBy(F.desc("timestamp"), F.desc("seq"))
+    rows = before.unionByName(results.select("coin", "timestamp", "seq", "price")).withColumn("_r", F.row_number().over(newest_first))
+    tails = rows.where(F.col("_r") <= WINDOW_HALO).groupBy("coin").agg(F.array_sort(F.collect_list(F.struct("timestamp", "seq", "price"))).alias("tail"))
+    return ends.join(tails, "coin").select("coin", "last", "_v.*", "tail")
 
 
 def start_indicator_stream(
@@ -122,36 +135,37 @@ def start_indicator_stream(
     checkpoint: str,
     adjust: bool = False,
     trigger: dict | None = None,
+    merge_after: int = MERGE_AFTER,
 ) -> StreamingQuery:
-    """Run the incremental recomputation on every micro-batch of ``ticks``.
+    """Keep the indicators of ``ticks`` current.
 
-    ``store_path`` receives the ticks (``ticks/batch=<id>/date=<day>``, sorted
-    by coin so row-group statistics narrow a read to the touched coins) and
-    the per-day counts (``days/batch=<id>``); ``log_path`` the results.
+    ``store_path`` receives the ticks (by day, sorted by coin so that row-group
+    statistics narrow a read to the touched coins), their counts per day and
+    the coins' states; ``log_path`` the results.  After ``merge_after`` batches their
+    folders are merged.
     """
-    ensure_utc(ticks.sparkSession)
     spark = ticks.sparkSession
+    ensure_utc(spark)
     root = store_path.rstrip("/")
+    stored_ticks = BatchStore(spark, f"{root}/ticks", STORE, partition_by=["date"], order=["date", "coin", "timestamp", "seq"], merge_after=merge_after)
+    day_counts = BatchStore(spark, f"{root}/days", DAY_COUNTS, _total, merge_after=merge_after)
+    state_log = BatchStore(spark, f"{root}/states", STATE, newest("coin"), merge_after=merge_after)
+    results = BatchStore(spark, log_path, RESULTS, newest("seq"), merge_after=merge_after)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = series_ticks(batch).select("seq", "coin", "timestamp", "price").withColumn("date", F.to_date("timestamp"))
-        new.repartition("date").sortWithinPartitions("coin", "timestamp", "seq").write.mode("overwrite").partitionBy(
-            "date"
-        ).parquet(f"{root}/ticks/batch={batch_id}")
-        fresh = spark.read.schema(STORE).parquet(f"{root}/ticks/batch={batch_id}").drop("batch")
-        fresh.groupBy("coin", "date").agg(F.count(F.lit(1)).alias("cnt")).write.mode("overwrite").parquet(
-            f"{root}/days/batch={batch_id}"
-        )
-        store = spark.read.schema(STORE).parquet(f"{root}/ticks").filter(F.col("batch") <= batch_id).drop("batch")
-        days = (
-            spark.read.schema(DAY_COUNTS)
-            .parquet(f"{root}/days")
-            .filter(F.col("batch") <= batch_id)
-            .groupBy("coin", "date")
-            .agg(F.sum("cnt").alias("cnt"))
-        )
-        out = recompute_from_first_new(store, fresh, days, adjust)
-        out.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch={batch_id}")
+        new = series_ticks(batch).select("seq", "coin", "timestamp", "price", F.to_date("timestamp").alias("date"))
+        stored_ticks.write(new, batch_id)
+        new = stored_ticks.read_batch(batch_id)
+        day_counts.write(new.groupBy("coin", "date").agg(F.count("*").alias("cnt")), batch_id)
+        states = state_log.read(batch_id)
+        first = new.groupBy("coin").agg(F.min(F.struct("timestamp", "seq")).alias("_first"))
+        late = first.join(states, "coin").where(F.col("_first") <= F.col("last")).select("coin")
+        out = continue_series(states.join(late, "coin", "left_anti"), new.join(late, "coin", "left_anti"), adjust)
+        if not late.isEmpty():
+            late_ticks = new.join(late, "coin", "left_semi")
+            out = out.unionByName(recompute_from_first_new(stored_ticks.read(batch_id + 1), late_ticks, day_counts.read(batch_id + 1), adjust))
+        results.write(out, batch_id)
+        state_log.write(next_states(states, results.read_batch(batch_id)), batch_id)
 
     return (
         ticks.writeStream.foreachBatch(write_batch)
@@ -161,14 +175,10 @@ def start_indicator_stream(
     )
 
 
+def _total(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("coin", "date").agg(F.sum("cnt").alias("cnt"))
+
+
 def read_indicator_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The newest computed version of every tick's indicators."""
-    fields = [T.StructField("seq", T.LongType()), T.StructField("coin", T.StringType()), T.StructField("timestamp", T.TimestampType()), T.StructField("price", T.DoubleType())]
-    fields += [T.StructField(c, T.DoubleType()) for c in I.INDICATOR_COLUMNS]
-    schema = T.StructType(fields + [T.StructField("batch", T.LongType())])
-    try:
-        log = spark.read.schema(schema).parquet(log_path)
-    except AnalysisException:
-        log = spark.createDataFrame([], schema)
-    newest = F.max_by(F.struct(*[c for c in OUTPUT_COLUMNS if c != "seq"]), "batch")
-    return log.groupBy("seq").agg(newest.alias("_v")).select("seq", *[f"_v.{c}" for c in OUTPUT_COLUMNS if c != "seq"])
+    return BatchStore(spark, log_path, RESULTS, newest("seq")).read().select(*OUTPUT_COLUMNS)

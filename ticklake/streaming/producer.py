@@ -4,8 +4,8 @@ Aggregator quotes, exchange tickers and forum listings arrive as three
 streams, roughly in polling-cycle order and some late.  They are tagged and
 unioned into one stream of payloads; each micro-batch
 
-1. appends its payloads to a payload store (folder ``batch=<id>``, replaced
-   if the batch is retried);
+1. appends its payloads to a payload store, whose old folders are merged from
+   time to time (see :mod:`ticklake.streaming.batch_store`);
 2. finds the ticks it can change: (coin, cycle) pairs of new quotes, and
    every cycle of a coin with new listings (a newer copy of a post can
    change the sentiment of earlier cycles that listed it);
@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +32,7 @@ from ticklake.operators import quotes, sentiment
 from ticklake.operators.cleaning import epoch_micros
 from ticklake.sources import messages, payloads
 from ticklake.session import ensure_utc
+from ticklake.streaming.batch_store import MERGE_AFTER, BatchStore, newest
 
 DEFAULT_TRIGGER = {"processingTime": "60 seconds"}
 
@@ -104,20 +104,22 @@ def start_assembly_stream(
     log_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    merge_after: int = MERGE_AFTER,
 ) -> StreamingQuery:
     spark = tagged.sparkSession
     ensure_utc(spark)
+    arrived = BatchStore(spark, store_path, PAYLOADS, merge_after=merge_after)
+    log = BatchStore(spark, log_path, TICKS, newest("coin", "timestamp"), merge_after=merge_after)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store_path.rstrip('/')}/batch={batch_id}")
-        schema = T.StructType(PAYLOADS.fields + [T.StructField("batch", T.LongType())])
-        store = spark.read.schema(schema).parquet(store_path).filter(F.col("batch") <= batch_id).drop("batch")
-        new = spark.read.schema(PAYLOADS).parquet(f"{store_path.rstrip('/')}/batch={batch_id}")
+        arrived.write(batch, batch_id)
+        store = arrived.read(batch_id + 1).drop("batch")
+        new = arrived.read_batch(batch_id)
         pairs, coins = touched_keys(new, symbols)
         # Only cycles with new quotes, or already-assembled cycles of coins
         # with new listings, can change; quote payloads of other cycles and
         # listings of other coins are not read.
-        logged = read_tick_log(spark, log_path).join(coins, "coin", "left_semi")
+        logged = log.read(batch_id).join(coins, "coin", "left_semi")
         cycles = pairs.select("cycle_ts").unionByName(logged.select(F.col("timestamp").alias("cycle_ts"))).distinct()
         wanted = pairs.select("coin").unionByName(coins).distinct()
         quotes_part = store.filter(F.col("kind") != "listing").join(cycles, "cycle_ts", "left_semi")
@@ -126,8 +128,7 @@ def start_assembly_stream(
         by_pair = ticks.join(pairs.withColumnRenamed("cycle_ts", "timestamp"), ["coin", "timestamp"], "left_semi")
         by_coin = ticks.join(coins, "coin", "left_semi")
         changed = by_pair.unionByName(by_coin).dropDuplicates(["coin", "timestamp"])
-        out = f"{log_path.rstrip('/')}/batch={batch_id}"
-        changed.write.mode("overwrite").parquet(out)
+        log.write(changed, batch_id)
 
     return (
         tagged.writeStream.foreachBatch(write_batch)
@@ -139,16 +140,7 @@ def start_assembly_stream(
 
 def read_tick_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The newest assembled version of every (coin, timestamp) tick."""
-    schema = T.StructType(TICKS.fields + [T.StructField("batch", T.LongType())])
-    try:
-        log = spark.read.schema(schema).parquet(log_path)
-    except AnalysisException:
-        log = spark.createDataFrame([], schema)
-    rest = ["price", "market_cap", "vol_24h", "change_24h", "sentiment"]
-    newest = F.max_by(F.struct(*rest), "batch")
-    return log.groupBy("coin", "timestamp").agg(newest.alias("_v")).select(
-        "coin", *[f"_v.{c}" for c in rest[:1]], *[f"_v.{c}" for c in rest[1:]], "timestamp"
-    )
+    return BatchStore(spark, log_path, TICKS, newest("coin", "timestamp")).read().drop("batch")
 
 
 def publish_ticks(
