@@ -1,5 +1,6 @@
 """Line and near-duplicate removal, phrase search and vector search against brute force.  All texts are made up."""
 
+import itertools
 import random
 import re
 
@@ -39,6 +40,18 @@ def test_long_lines_may_vary_in_one_half(spark):
     assert [r.n_dropped for r in drop_recurring_lines(docs).orderBy("doc_id").collect()] == [0, 1, 0]
 
 
+def test_long_lines_may_vary_anywhere(spark):
+    # Made-up passages: copies with one word changed in each of three fifths, wherever these lie, and one of equal length that shares a fifth only.
+    rng = random.Random(8)
+    words = prose(rng, 50).split()
+    lines = [" ".join(words)]
+    for fifths in itertools.combinations(range(5), 3):
+        lines.append(" ".join(f"x{w}" if i in [10 * f + rng.randrange(10) for f in fifths] or i % 10 == 4 and i // 10 in fifths else w for i, w in enumerate(words)))
+    lines.append(" ".join([*words[:10], *prose(rng, 40).split()]))
+    dropped = [r.n_dropped for r in drop_recurring_lines(texts(spark, *lines)).orderBy("doc_id").collect()]
+    assert dropped == [0] + [1] * 10 + [0]
+
+
 def test_lines_of_odd_rows(odd_docs, no_docs):
     found = drop_recurring_lines(odd_docs)
     assert found.columns == [*odd_docs.columns, "n_dropped"]

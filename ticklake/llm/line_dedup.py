@@ -1,23 +1,26 @@
 """Dropping lines whose template recurs across documents.
 
 Lines are parsed by a tree of fixed depth, as log templates are: first by the
-number of tokens, then by the leading tokens, with every token that holds a
-digit read as a variable field.  Inside a leaf, two long lines follow one
-template if either half of their remaining tokens agrees; the other half is
-then a variable field.  Only DataFrame functions are used.
+number of tokens, then by tokens at fixed places, with every token that holds a
+digit read as a variable field.  A long line is cut into five slices, and two
+lines follow one template if any two of their slices agree; what lies in the
+other three is then a variable field, so a change may stand anywhere.  Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.session import new_work_dir
 from ticklake.sources.tables import read_table
 
-DEPTH = 3
+SLICES, EQUAL_SLICES = 5, 2
 LONG = 16
-#: A template is frequent if it has more than one in this many lines, so at most twice as many are.
+#: A template is frequent if it has more than one in this many lines; as a long line follows ten, at most ten times as many are.
 FREQUENT = 10_000
 
 
@@ -28,14 +31,14 @@ def line_templates(docs: DataFrame) -> DataFrame:
     lines = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("doc_id", "text").alias("row"), F.posexplode(masked).alias("line", "masked"))
     parsed = lines.where("masked != ''").select("doc", "row", "line", F.split("masked", r"\s+").alias("tokens"), "masked")
     n = F.size("tokens")
-    half = F.floor((n - DEPTH) / 2).cast("int")
-    leaf = [n, *(F.get("tokens", F.lit(i)) for i in range(DEPTH))]
+    cuts = [F.floor(n * i / SLICES).cast("int") for i in range(SLICES + 1)]
+    slices = F.array(*(F.xxhash64(F.slice("tokens", lo + 1, hi - lo)) for lo, hi in zip(cuts, cuts[1:])))
+    sliced = parsed.select("doc", "row", "line", n.alias("n_tokens"), "masked", F.when(n >= LONG, slices).alias("slices"))
     views = F.array(
-        F.xxhash64(*leaf, F.slice("tokens", DEPTH + 1, half), F.lit(1)),
-        F.xxhash64(*leaf, F.slice("tokens", half + DEPTH + 1, n), F.lit(2)),
+        *(F.xxhash64("n_tokens", *(x for i in some for x in (F.lit(i), F.get("slices", F.lit(i))))) for some in combinations(range(SLICES), EQUAL_SLICES))
     )
-    whole = F.array(F.xxhash64(n, "masked", F.lit(0)))
-    return parsed.select("doc", "row", "line", n.alias("n_tokens"), F.when(n >= LONG, views).otherwise(whole).alias("templates"))
+    whole = F.array(F.xxhash64("n_tokens", "masked"))
+    return sliced.select("doc", "row", "line", "n_tokens", F.when(F.col("n_tokens") >= LONG, views).otherwise(whole).alias("templates"))
 
 
 def recurring_lines(docs: DataFrame, min_tokens: int = 3, short: int = 8, short_uses: int = 5) -> DataFrame:
