@@ -47,6 +47,7 @@ JOBS = {
         "sliding_hourly_rollup",
         "signal_performance",
         "total_market_cap",
+        "coin_correlations",
         "rollup_views",
     )
 }
@@ -70,6 +71,7 @@ JOBS.update(
             "price_orders",
             "realized_gains",
             "portfolio_history",
+            "portfolio_risk",
         )
     }
 )
@@ -89,6 +91,7 @@ JOBS.update(
             "coin_sentiment",
             "sentiment_trend",
             "post_feed",
+            "word_returns",
             "produce_ticks",
         )
     }

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.operators import cleaning, gains, indicators, ledger as L
+from ticklake.operators import cleaning, gains, indicators, ledger as L, risk
 from ticklake.operators.settlement import settle_orders as settle
 from ticklake.schemas import LEDGER, LEDGER_COLUMNS
 from ticklake.session import new_work_dir
@@ -102,3 +102,14 @@ def realized_gains(spark: SparkSession, base_dir: str) -> DataFrame:
 def portfolio_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each account's equity curve: its total value after every row of its ledger."""
     return gains.portfolio_history(settled_ledger(spark, base_dir), _prices(spark, base_dir))
+
+
+def portfolio_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each account's present holdings could lose in a day, by the returns of all past days.
+
+    Daily returns are written once, as three steps read them.
+    """
+    path = new_work_dir(spark, "day-returns")
+    risk.day_returns(_prices(spark, base_dir)).write.parquet(path)
+    ledger = settled_ledger(spark, base_dir)
+    return risk.portfolio_risk(ledger, L.portfolio_valuation(ledger, _latest(spark, base_dir)), spark.read.parquet(path))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.operators import feed_quality, quotes, sentiment
+from ticklake.operators import cleaning, feed_quality, quotes, sentiment, signals
 from ticklake.session import new_work_dir
 from ticklake.sources import messages, payloads
 from ticklake.sources.tables import price_ticks, read_table
@@ -92,6 +92,12 @@ def post_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return sentiment.post_feed(flat, scores)
 
 
+def word_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which words in posts come before rises or falls of their coin in the day after."""
+    ticks = cleaning.series_ticks(price_ticks(spark, base_dir)).select("coin", "timestamp", "seq", "price")
+    return signals.word_returns(flatten_posts(spark, base_dir), read_table(spark, base_dir, "sentiment_lexicon"), ticks)
+
+
 def assembled_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     listings, occurrences, flat, scores = _scored(spark, base_dir)
     feel = sentiment.coin_sentiment(occurrences, flat, scores, listings)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklake.operators import cleaning, indicators, market_cap, reports, rollups, signals
+from ticklake.operators import cleaning, indicators, market_cap, reports, risk, rollups, signals
 from ticklake.schemas import TICK
 from ticklake.session import new_work_dir
 from ticklake.sources import lake as L
@@ -243,3 +243,8 @@ def sentiment_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per coin and UTC day: the day's closing price and its return over the previous trading day's close."""
     return rollups.daily_returns(_series(spark, base_dir))
+
+
+def coin_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which coins move together: the correlation of the daily returns of every two coins."""
+    return risk.coin_correlations(_series(spark, base_dir))
