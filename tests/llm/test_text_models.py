@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.language_model import DISCOUNT, Uses, _seat, language_scores, seat_words, word_chances
 from ticklake.llm.languages import fit_languages, identify_languages, label_words, train_languages
-from ticklake.llm.quality import fit_quality, score_quality
+from ticklake.llm.quality import fit_quality, score_quality, train_quality
 from ticklake.llm.token_counts import TokenTree, _counter, build_trees, edit_trees, mask_contacts, read_ranks
 from ticklake.llm.tokenization import encode_texts, tokenizer_path
 from ticklake.llm.toxicity import fit_toxicity, score_toxicity, text_scores, train_toxicity
@@ -157,6 +157,29 @@ def test_toxic_words_that_recur_far_apart_count():
     assert area_under_curve(scores, labels[400:]) > 0.95
 
 
+def test_quality_reads_words(spark):
+    """Made-up texts of one form: good and bad ones differ in their words alone, and random letters are no good text."""
+    rng = random.Random(4)
+
+    def words():
+        return ["".join(rng.choice(p) for p in ("bdfgkl", "aeiou", "mnprst", "aeiou")) for _ in range(80)]
+
+    shared, good, bad = words(), words(), words()
+
+    def text(own):
+        return "\n".join(" ".join(rng.choices(shared, k=6) + rng.choices(own, k=4)).capitalize() + "." for _ in range(12))
+
+    labels = np.arange(800) % 2
+    texts = [text(good if label else bad) for label in labels]
+    model = train_quality(pa.array(texts[:600]), labels[:600])
+    noise = [re.sub("[a-z]", lambda _: rng.choice("abcdefghijklmnopqrstuvwxyz"), t) for t in texts[601::2]]
+    rows = [(i, t) for i, t in enumerate(texts[600:] + noise)]
+    found = {r.doc_id: r.score for r in score_quality(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    scores = np.array([found[i] for i in range(300)])
+    assert ((scores[:200] >= 0.7) == (labels[600:] == 1)).mean() > 0.95
+    assert (scores[200:] < 0.7).mean() > 0.95
+
+
 @pytest.mark.parametrize("fit, score", [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
 def test_classifiers_without_labels(odd_docs, fit, score):
     labels = odd_docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).limit(0)
