@@ -59,6 +59,16 @@ def test_trees_follow_random_edits(tokenizers):
             assert tree.chars[1] == len(expected)
 
 
+def test_edits_inside_long_insertions_stay_small(tokenizers):
+    count = _counter(read_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken")))
+    tree = TokenTree("some words " * 50, count)
+    tree.edit(100, 100, "a long insertion " * 4000)
+    before = tree.encoded
+    tree.edit(30_000, 30_001, "x")
+    assert tree.tokens[1] == count(tree.text)
+    assert tree.encoded - before < 1000
+
+
 def test_masked_contacts_change_counts(spark, odd_docs, tokenizers):
     ranks = read_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
     count = _counter(ranks)

@@ -29,6 +29,15 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 Edit = tuple[int, int, str]
 
 
+def _pieces(text: str) -> list[str]:
+    """Runs of whole pre-tokens of about LEAF_CHARS characters, longer only where the text offers no safe cut."""
+    cuts, at = [0], _CUT.search(text, LEAF_CHARS)
+    while at:
+        cuts.append(at.start())
+        at = _CUT.search(text, at.start() + LEAF_CHARS)
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+
 class TokenTree:
     """Token count of one text, kept up to date under edits.
 
@@ -38,15 +47,13 @@ class TokenTree:
     def __init__(self, text: str, count: Callable[[str], int], leaves: tuple[list[int], list[int]] | None = None):
         self.text, self.count = text, count
         if leaves is None:
-            cuts, at = [0], _CUT.search(text, LEAF_CHARS)
-            while at:
-                cuts.append(at.start())
-                at = _CUT.search(text, at.start() + LEAF_CHARS)
-            cuts.append(len(text))
-            pieces = [text[a:b] for a, b in zip(cuts, cuts[1:])]
+            pieces = _pieces(text)
             leaves = [len(p) for p in pieces], [count(p) for p in pieces]
-        self.size = 1 << max(0, len(leaves[0]) - 1).bit_length()
         self.encoded = 0
+        self._plant(*leaves)
+
+    def _plant(self, *leaves: list[int]) -> None:
+        self.size = 1 << max(0, len(leaves[0]) - 1).bit_length()
         self.chars, self.tokens = ([0] * self.size + list(own) + [0] * (self.size - len(own)) for own in leaves)
         for i in range(self.size - 1, 0, -1):
             self._sum(i)
@@ -71,7 +78,11 @@ class TokenTree:
         return i, begin
 
     def edit(self, start: int, stop: int, new: str) -> None:
-        """Put ``new`` in place of characters ``start`` to ``stop``."""
+        """Put ``new`` in place of characters ``start`` to ``stop``.
+
+        What is encoded again is cut into leaves as a new text is, so a later
+        edit inside a long insertion encodes one of its leaves only.
+        """
         # A leaf's edge depends on the two characters after it and the one before.
         first, begin = self._leaf(max(0, start - 2))
         last, end = self._leaf(min(max(stop + 1, start), max(0, len(self.text) - 1)))
@@ -79,9 +90,16 @@ class TokenTree:
         region = self.text[begin:start] + new + self.text[stop:end]
         self.text = self.text[:begin] + region + self.text[end:]
         self.encoded += len(region)
-        for i in range(first, last + 1):
-            self.chars[i] = self.tokens[i] = 0
-        self.chars[first], self.tokens[first] = len(region), self.count(region)
+        pieces = _pieces(region)
+        chars, tokens = [len(p) for p in pieces], [self.count(p) for p in pieces]
+        spare = last + 1 - first - len(pieces)
+        if spare < 0:
+            # More leaves than there were: the tree is laid out anew from its sums.
+            grown = [own[self.size : first] + new + own[last + 1 :] for own, new in ((self.chars, chars), (self.tokens, tokens))]
+            kept = [i for i, n in enumerate(grown[0]) if n]
+            self._plant(*([own[i] for i in kept] for own in grown))
+            return
+        self.chars[first : last + 1], self.tokens[first : last + 1] = chars + [0] * spare, tokens + [0] * spare
         low, high = first // 2, last // 2
         while low:
             for i in range(low, high + 1):
