@@ -124,6 +124,21 @@ def test_near_duplicates_share_a_class(spark):
     assert [found[i] for i in range(len(docs))] == [group.index(g) for g in group]
 
 
+def test_texts_just_similar_enough_are_found(spark):
+    """Pairs of texts that share 81 to 91 of 100 shingles, against all pairs."""
+    rng = random.Random(23)
+    docs = []
+    for _ in range(150):
+        base = prose(rng, 120).split()
+        at = rng.randrange(10, 50), rng.randrange(60, 110)
+        docs += [" ".join(base), " ".join("changed" if i in at else w for i, w in enumerate(base))]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, docs)]
+    assert all(len(a & b) >= 0.81 * len(a | b) for a, b in zip(sets[::2], sets[1::2]))
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(texts(spark, *docs)).collect()}
+    assert sum(found[i] == found[i + 1] for i in range(0, len(docs), 2)) >= 0.95 * 150
+    assert all(c // 2 == i // 2 for i, c in found.items())
+
+
 def test_large_bands_lose_no_link(spark, monkeypatch):
     """Every pair shares its bands, and blocks hold few texts: classes still equal those of all pairs."""
     monkeypatch.setattr(near_dedup, "CELL", 3)

@@ -85,12 +85,13 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     spark = vectors.sparkSession
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     vectors = vectors.distinct().withColumn("norm", norm)
-    queries = queries.select(F.col("vec_id").alias("query_id"), F.col("v").alias("q")).distinct()
+    queries = queries.select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"), norm.alias("q_norm")).distinct()
     bounds = vectors.approxQuantile("norm", [i / BUCKETS for i in range(1, BUCKETS)], 0.01)
     bucket = sum((F.col("norm") < b).cast("int") for b in sorted(set(bounds))) if bounds else F.lit(0)
     sized = vectors.withColumn("bucket", F.lit(0) + bucket)
-    counts = {r["bucket"]: r["n"] for r in sized.groupBy("bucket").agg(F.count("*").alias("n")).collect()}
-    blocks = {b: -(-n // BLOCK_ROWS) for b, n in counts.items()}
+    sizes = sized.groupBy("bucket").agg(F.count("*").alias("n"), F.max("norm").alias("longest")).collect()
+    blocks = {r["bucket"]: -(-r["n"] // BLOCK_ROWS) for r in sizes}
+    longest_of = {r["bucket"]: r["longest"] for r in sizes}
     groups = max(1, -(-queries.count() // BLOCK_ROWS))
     n_blocks = F.create_map(*(F.lit(x) for pair in (blocks or {0: 1}).items() for x in pair))[F.col("bucket")]
     dealt = sized.select(
@@ -102,8 +103,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
         cells = [(b, i) for b, n in some.items() for i in range(n)]
         if not cells:
             return spark.createDataFrame([], "query_id long, vec_id long, score long")
-        cell = F.explode(F.array(*(F.struct(F.lit(b).alias("bucket"), F.lit(i).alias("block")) for b, i in cells)))
-        left = queries.withColumn("cell", cell).select("query_id", "q", "beat", "group", "cell.bucket", "cell.block").groupBy("group", "bucket", "block")
+        cell = F.explode(F.array(*(F.struct(F.lit(b).alias("bucket"), F.lit(i).alias("block"), F.lit(longest_of[b]).alias("longest")) for b, i in cells)))
+        # A query skips the buckets whose longest vector cannot reach its score to beat.
+        hopeful = F.col("beat") <= F.col("q_norm") * F.col("cell.longest") * (1 + 1e-9)
+        sent = queries.withColumn("cell", cell).where(hopeful)
+        left = sent.select("query_id", "q", "beat", "group", "cell.bucket", "cell.block").groupBy("group", "bucket", "block")
         right = dealt.where(F.col("bucket").isin(list(some))).groupBy("group", "bucket", "block")
         empty = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]).empty_table()
         return left.cogroup(right).applyInArrow(
