@@ -21,7 +21,7 @@ from ticklake.sources import lake
 TARGET_BYTES = 128 * 1024 * 1024
 #: Bytes of one tick in a file: five numbers and a time, which hardly compress.
 TICK_BYTES = 48
-_GENERATION = T.StructType([T.StructField("generation", T.IntegerType())])
+GENERATION = T.StructType([T.StructField("generation", T.IntegerType())])
 
 
 def generations(spark: SparkSession, path: str) -> dict[int, bool]:
@@ -38,7 +38,7 @@ def read_compacted(spark: SparkSession, path: str) -> DataFrame:
     done = [n for n, complete in generations(spark, path).items() if complete]
     if not done:
         return lake.empty_lake(spark)
-    rows = lake.read_tick_lake(spark, path, _GENERATION).where(F.col("generation").isin(done))
+    rows = lake.read_tick_lake(spark, path, GENERATION).where(F.col("generation").isin(done))
     # One row per calendar day, so that the choice prunes folders.
     newest: dict[int, list] = {}
     for day, generation in rows.groupBy("date").agg(F.max("generation")).collect():
