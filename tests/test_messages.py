@@ -58,3 +58,18 @@ def test_encoded_json_has_all_keys(spark):
     assert set(json.loads(text)) == set(TICK_FIELDS)
     assert '"price":NaN' in text
     assert json.loads(text)["timestamp"] == "2026-03-01T00:00:00.000005+00:00"
+
+
+def test_cleaning_parses_each_text_once(spark):
+    from ticklake.sources.history import parse_history_lines
+    from ticklake.streaming.ticks import clean_message_stream
+
+    def mentions(frame, function):
+        return frame._jdf.queryExecution().optimizedPlan().toString().count(function)
+
+    # Made-up lines; the filter on prices must not bring parsing of its own.
+    lines = spark.range(3).selectExpr("if(id < 2, 'a.csv', 'b.json') file_name", "int(id) + 1 line_no", "string(id) line")
+    assert mentions(clean_message_stream(lines.selectExpr("binary(line) value")), "from_json(") == 1
+    cleaned = clean_message_stream(messages.encode_messages(parse_history_lines(lines)))
+    # A CSV file's header and its lines; a JSON file's lines and the messages of all lines.
+    assert mentions(cleaned, "split(") == 2 and mentions(cleaned, "from_json(") == 2

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ticklake.schemas import TICK_FIELDS
 from ticklake.session import new_work_dir
-from ticklake.sources.messages import tick_struct
-from ticklake.sources.strict_json import iso_timestamp
+from ticklake.sources.messages import parse_ticks
+from ticklake.sources.strict_json import computed_once, iso_timestamp
 
 HISTORY_SUFFIXES = (".csv", ".json")
 
@@ -59,7 +59,7 @@ def file_lines(text: DataFrame) -> DataFrame:
     splits = raw.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     by_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(by_file), F.lit(0)))
-    return raw.join(splits, ["_path", "_block"]).select(
+    return raw.join(F.broadcast(splits), ["_path", "_block"]).select(
         "file_name",
         F.col("_path").alias("path"),
         (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),
@@ -109,17 +109,16 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
         "path", F.transform(_csv_cells(F.col("line")), lambda c: F.trim(c)).alias("_h")
     )
     positions = headers.select("path", *[F.array_position("_h", f).alias(f"_p_{f}") for f in TICK_FIELDS])
-    data = csv.filter((F.col("line_no") > 1) & (F.trim("line") != "")).join(positions, "path")
-    cells = _csv_cells(F.col("line"))
+    data = csv.filter((F.col("line_no") > 1) & (F.trim("line") != "")).join(F.broadcast(positions), "path")
+    data = computed_once(data, "_cells", _csv_cells(F.col("line")))
     csv_rows = data.select(
         "file_name",
         "line_no",
-        *_typed({f: F.when(F.col(f"_p_{f}") > 0, F.get(cells, F.col(f"_p_{f}").cast("int") - 1)) for f in TICK_FIELDS}),
+        *_typed({f: F.when(F.col(f"_p_{f}") > 0, F.get("_cells", F.col(f"_p_{f}").cast("int") - 1)) for f in TICK_FIELDS}),
     )
 
-    json_rows = jsonl.filter(F.trim("line") != "").select("file_name", "line_no", tick_struct("line").alias("_t")).select(
-        "file_name", "line_no", "_t.*"
-    )
+    messages = jsonl.filter(F.trim("line") != "").withColumnRenamed("line", "value")
+    json_rows = parse_ticks(messages, keep=("file_name", "line_no"))
     return csv_rows.unionByName(json_rows)
 
 

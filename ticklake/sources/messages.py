@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.schemas import TICK_FIELDS
-from ticklake.sources.strict_json import iso_timestamp, json_object, number, string
+from ticklake.sources.strict_json import iso_timestamp, number, string, with_json_object
 
 NUMERIC_FIELDS = ("price", "market_cap", "vol_24h", "change_24h", "sentiment")
 
@@ -23,12 +23,6 @@ _TICK = f"struct<{', '.join(f'{f}: variant' for f in TICK_FIELDS)}>"
 TICK_TOPIC = "crypto_prices"
 
 
-def tick_struct(value: Column | str = "value") -> Column:
-    """The typed tick fields of a message value (binary or string) as a struct."""
-    v = F.col(value) if isinstance(value, str) else value
-    return tick_fields(json_object(v.cast("string"), _TICK))
-
-
 def tick_fields(tick: Column) -> Column:
     """Typed tick fields of a struct of variants."""
     read = {"coin": string(tick["coin"]), "timestamp": iso_timestamp(string(tick["timestamp"]))}
@@ -41,7 +35,7 @@ def parse_ticks(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names message columns (such as ``topic_partition`` and
     ``msg_offset``) carried along in front of the tick fields.
     """
-    tick = messages.select(*keep, json_object(F.col("value").cast("string"), _TICK).alias("_v"))
+    tick = with_json_object(messages.select(*keep, "value"), "_v", F.col("value").cast("string"), _TICK)
     return tick.select(*keep, tick_fields(F.col("_v")).alias("_t")).select(*keep, "_t.*")
 
 

@@ -7,7 +7,7 @@ JSON object, and a field only if it has the wanted JSON type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A date and a time of day, with an optional zone.
@@ -20,8 +20,30 @@ def json_object(text: Column, schema: str) -> Column:
     Fields whose type matters are ``variant`` there.  Inside brackets, text
     after the object is an error or a second element.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    return _only(_objects(text, schema))
+
+
+def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """``rows`` with the :func:`json_object` of a text as the column ``name``, parsed once a row."""
+    return computed_once(rows, name, _objects(text, schema)).withColumn(name, _only(F.col(name)))
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with the column ``name``, whose value is computed once a row.
+
+    Spark copies the expression of an ordinary column into later filters, once
+    for each mention, and would parse a text again for each.  It does not look
+    through ``explode``.
+    """
+    return rows.select(*[c for c in rows.columns if c != name], F.explode(F.array(value)).alias(name))
+
+
+def _objects(text: Column, schema: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+
+
+def _only(objects: Column) -> Column:
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def number(value: Column) -> Column:
