@@ -39,3 +39,13 @@ def test_compaction_keeps_every_row_while_the_stream_goes_on(spark, tmp_path):
 
     Path(merged, "generation=2").mkdir()  # left by a run that failed
     assert rows(read_compacted(spark, merged)) == rows(read_lake(spark, lake))
+
+
+def test_stream_adds_one_file_to_a_folder_per_batch(spark, tmp_path):
+    landing, lake, checkpoint = (str(tmp_path / n) for n in ("landing", "lake", "checkpoint"))
+    # Made-up messages in eight files, which several tasks read.
+    value = """binary(concat('{"coin":"btc","price":', id + 1, ',"timestamp":"2026-03-01T00:00:00Z"}')) value"""
+    messages = spark.range(0, 80, 1, 8).selectExpr(value, "'t' topic", "0 topic_partition", "id msg_offset", "timestamp '2026-03-01' published_at")
+    messages.write.parquet(landing)
+    run_tick_stream(spark, landing, lake, checkpoint)
+    assert read_lake(spark, lake).count() == 80 and len(list(Path(lake).rglob("*.parquet"))) == 1

@@ -80,10 +80,14 @@ def start_tick_stream(
     trigger: dict | None = None,
     keep: tuple[str, ...] = (),
 ) -> StreamingQuery:
-    """Append cleaned ticks to the lake, partitioned by date then coin."""
+    """Append cleaned ticks to the lake, partitioned by date then coin.
+
+    Each micro-batch adds one file to a folder, however many tasks read its ticks.
+    """
     ensure_utc(stream.sparkSession)
     return (
         clean_message_stream(stream, keep)
+        .repartition(*lake.LAKE_PARTITIONS)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", lake_path)
