@@ -133,3 +133,20 @@ def test_latest_change_and_recent_high_low(spark):
     hl = {r.coin: r for r in I.recent_high_low(df, n=24).collect()}
     assert (hl["a"].high_recent, hl["a"].low_recent) == (129.0, 106.0)
     assert hl["b"].high_recent is None and hl["b"].low_recent is None
+
+
+def test_ticks_find_their_chunks_without_being_moved(spark):
+    from ticklake.operators.series import chunked_series
+
+    # Made-up ticks, a minute apart.
+    ticks = spark.range(300).selectExpr("id seq", "concat('c', id % 2) coin", "timestamp_seconds(id * 60) timestamp", "1.0D price")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as if the tables were too large to be sent around unasked
+    try:
+        chunks = chunked_series(ticks, halo=5, chunk_rows=40)
+        assert "SortMergeJoin" not in chunks._jdf.queryExecution().executedPlan().toString()
+        sizes = {(r.coin, r.chunk, r.is_halo): r["count"] for r in chunks.groupBy("coin", "chunk", "is_halo").count().collect()}
+    finally:
+        spark.conf.set(name, before)
+    assert sizes == {(c, n, halo): 5 if halo else 40 if n < 3 else 30 for c in ("c0", "c1") for n in range(4) for halo in (False, True) if n or not halo}

@@ -32,3 +32,13 @@ def test_recompute_from_first_new_matches_full_series(spark):
         a = got[c].to_numpy(float)
         b = full.loc[got.index, c].to_numpy(float)
         assert np.allclose(a, b, rtol=1e-12, atol=1e-12, equal_nan=True), c
+
+
+def test_later_batches_replace_a_coin_from_their_first_tick_on(spark):
+    from ticklake.streaming.indicators import current_results
+
+    # Made-up results: batch 1 begins again at coin a's second tick, batch 2 adds to b only.
+    rows = [(0, "a", 1), (0, "a", 2), (0, "a", 3), (0, "b", 1), (1, "a", 2), (1, "a", 3), (1, "a", 4), (2, "b", 2)]
+    results = spark.createDataFrame(rows, "batch long, coin string, seq long").selectExpr("*", "timestamp_seconds(seq) timestamp", "repeat('x', 9) value")
+    current = current_results(results)
+    assert sorted((r.coin, r.seq, r.batch) for r in current.collect()) == [("a", 1, 0), ("a", 2, 1), ("a", 3, 1), ("a", 4, 1), ("b", 1, 0), ("b", 2, 2)]

@@ -7,15 +7,14 @@ chunks of about ``chunk_rows`` ticks:
 
 1. Ticks are counted per coin and time bucket (a partial aggregate, small).
 2. One ordered pass over each coin's bucket counts (``mapInPandas`` over
-   partitions sorted by coin and bucket) gives every bucket its position in
-   the series and its chunk: a chunk closes once it holds ``chunk_rows``
-   ticks, so chunk borders are bucket borders.
+   partitions sorted by coin and bucket) cuts them into chunks: a chunk closes
+   once it holds ``chunk_rows`` ticks, so chunk borders are bucket borders.
 3. Every chunk also receives the buckets that end within ``halo`` ticks
    before its start ("halo" rows), so a trailing window of up to ``halo``
    preceding rows, or a recurrence whose memory fades within ``halo`` rows,
    evaluates inside the chunk exactly as over the whole series.
-4. Rows join this small bucket assignment (a broadcast once AQE has seen its
-   size) and are shuffled once by ``(coin, chunk)``.  ``n``, the 1-based
+4. The table of chunks, a few rows per coin, is sent to the ticks, which are
+   shuffled once by ``(coin, chunk)``.  ``n``, the 1-based
    position in the whole series, follows from the chunk's start and a row
    number inside the chunk.
 
@@ -63,21 +62,23 @@ EMA_HALO = ema_halo(26, 9)
 INTERNAL = ("_bucket", "chunk", "coin_rows", "is_halo", "_start", "_halo_rows")
 
 
-ASSIGN = T.StructType(
+#: One row per chunk: its buckets are ``_from`` to ``_to``, those of its halo begin at ``_halo_from``.
+CHUNKS = T.StructType(
     [
         T.StructField("coin", T.StringType()),
-        T.StructField("_bucket", T.LongType()),
         T.StructField("chunk", T.LongType()),
         T.StructField("coin_rows", T.LongType()),
-        T.StructField("is_halo", T.BooleanType()),
         T.StructField("_start", T.LongType()),
         T.StructField("_halo_rows", T.LongType()),
+        T.StructField("_halo_from", T.LongType()),
+        T.StructField("_from", T.LongType()),
+        T.StructField("_to", T.LongType()),
     ]
 )
 
 
-def _assigner(halo: int, chunk_rows: int):
-    """Walk each coin's buckets in time order and assign chunks and halo copies.
+def _chunker(halo: int, chunk_rows: int):
+    """Walk each coin's buckets in time order and cut them into chunks.
 
     A chunk closes once it holds ``chunk_rows`` ticks (so chunk borders are
     bucket borders).  A buffer keeps the latest buckets that end within
@@ -85,32 +86,33 @@ def _assigner(halo: int, chunk_rows: int):
     its halo.  State carries across Arrow batches of the same coin.
     """
 
-    def assign(batches):
-        coin = None
+    def cut(batches):
+        coin, chunk = None, None
         for pdf in batches:
-            out = {k: [] for k in ASSIGN.fieldNames()}
+            closed = []
             for c, b, cnt, offset, total in zip(
                 pdf["coin"].tolist(), pdf["_bucket"].tolist(), pdf["_cnt"].tolist(), pdf["_offset"].tolist(), pdf["coin_rows"].tolist()
             ):
                 if c != coin:
-                    coin, pos, chunk, start, in_chunk, halo_rows, recent = c, offset, 0, offset, 0, 0, deque()
+                    closed.append(chunk)
+                    coin, pos, in_chunk, recent = c, offset, 0, deque()
+                    chunk = [c, 0, total, offset, 0, b, b, b]
                 elif in_chunk >= chunk_rows:
-                    chunk, start, in_chunk = chunk + 1, pos, 0
-                    halo_rows = sum(r[2] for r in recent)
-                    for hb, _, _ in recent:
-                        for k, v in zip(ASSIGN.fieldNames(), (c, hb, chunk, total, True, start, halo_rows)):
-                            out[k].append(v)
-                for k, v in zip(ASSIGN.fieldNames(), (c, b, chunk, total, False, start, halo_rows)):
-                    out[k].append(v)
+                    closed.append(chunk)
+                    chunk = [c, chunk[1] + 1, total, pos, sum(r[2] for r in recent), recent[0][0] if recent else b, b, b]
+                    in_chunk = 0
+                chunk[-1] = b
                 pos += cnt
                 in_chunk += cnt
                 if halo > 0:
                     recent.append((b, pos, cnt))
                     while recent[0][1] <= pos - halo:
                         recent.popleft()
-            yield pd.DataFrame(out)
+            yield pd.DataFrame([c for c in closed if c], columns=CHUNKS.fieldNames())
+        if chunk:
+            yield pd.DataFrame([chunk], columns=CHUNKS.fieldNames())
 
-    return assign
+    return cut
 
 
 def chunked_series(
@@ -142,8 +144,11 @@ def chunked_series(
         counts = counts.withColumn("_offset", F.lit(0).cast("long"))
     counts = counts.withColumn("_offset", F.coalesce(F.col("_offset"), F.lit(0)).cast("long"))
     counts = counts.withColumn("coin_rows", F.col("_offset") + F.sum("_cnt").over(Window.partitionBy("coin")))
-    assign = counts.sortWithinPartitions("coin", "_bucket").mapInPandas(_assigner(halo, chunk_rows), ASSIGN)
-    return rows.join(assign, ["coin", "_bucket"])
+    chunks = counts.sortWithinPartitions("coin", "_bucket").mapInPandas(_chunker(halo, chunk_rows), CHUNKS)
+    chunks = F.broadcast(chunks.withColumnRenamed("coin", "_coin"))
+    inside = (F.col("coin") == F.col("_coin")) & F.col("_bucket").between(F.col("_halo_from"), F.col("_to"))
+    columns = ["chunk", "coin_rows", (F.col("_bucket") < F.col("_from")).alias("is_halo"), "_start", "_halo_rows"]
+    return rows.join(chunks, inside).select(*rows.columns, *columns)
 
 
 def chunk_window(order: Sequence[str] = SERIES_ORDER) -> WindowSpec:

@@ -150,7 +150,7 @@ def start_indicator_stream(
     stored_ticks = BatchStore(spark, f"{root}/ticks", STORE, partition_by=["date"], order=["date", "coin", "timestamp", "seq"], merge_after=merge_after)
     day_counts = BatchStore(spark, f"{root}/days", DAY_COUNTS, _total, merge_after=merge_after)
     state_log = BatchStore(spark, f"{root}/states", STATE, newest("coin"), merge_after=merge_after)
-    results = BatchStore(spark, log_path, RESULTS, newest("seq"), merge_after=merge_after)
+    results = BatchStore(spark, log_path, RESULTS, current_results, merge_after=merge_after)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = series_ticks(batch).select("seq", "coin", "timestamp", "price", F.to_date("timestamp").alias("date"))
@@ -175,10 +175,25 @@ def start_indicator_stream(
     )
 
 
+def current_results(rows: DataFrame) -> DataFrame:
+    """The newest version of every tick among the results of several batches.
+
+    A batch holds all ticks of its coins from their first new one on, so it
+    replaces what earlier batches hold from there on.  One row per coin and
+    batch says where that is; the results themselves stay where they are.
+    """
+    firsts = rows.groupBy("coin", "batch").agg(F.min(I.order_key()).alias("_first"))
+    later = firsts.select("coin", F.col("batch").alias("_later"), "_first")
+    replaced = firsts.select("coin", "batch").join(later, "coin").where("_later > batch")
+    replaced = replaced.groupBy("coin", "batch").agg(F.min("_first").alias("_until"))
+    current = F.col("_until").isNull() | (I.order_key() < F.col("_until"))
+    return rows.join(F.broadcast(replaced), ["coin", "batch"], "left").where(current).select(*rows.columns)
+
+
 def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy("coin", "date").agg(F.sum("cnt").alias("cnt"))
 
 
 def read_indicator_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The newest computed version of every tick's indicators."""
-    return BatchStore(spark, log_path, RESULTS, newest("seq")).read().select(*OUTPUT_COLUMNS)
+    return BatchStore(spark, log_path, RESULTS, current_results).read().select(*OUTPUT_COLUMNS)
