@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.schemas import LAKE
+from ticklake.session import kept
 from ticklake.sources import lake
 from ticklake.sources.compaction import GENERATION, generations
 
 KEY = ["coin", "timestamp"]
-FOLDER = ["date", "coin"]
 
 
 def read_corrections(spark: SparkSession, path: str) -> DataFrame:
@@ -37,24 +37,22 @@ def upsert_ticks(spark: SparkSession, history: DataFrame, path: str) -> bool:
     are written, so a repeated run adds nothing.
     """
     # An empty name cannot be told from a missing one in a folder's name.
-    rows = history.where("coin != '' and timestamp is not null").select(*LAKE.fieldNames())
-    known = read_corrections(spark, path).join(rows.select(*KEY).distinct(), KEY, "left_semi").select(*LAKE.fieldNames())
-    changed = rows.exceptAll(known).select(*KEY).union(known.exceptAll(rows).select(*KEY)).distinct()
-    new = rows.join(changed, KEY, "left_semi").select(*LAKE.fieldNames())
-    if new.isEmpty():
-        return False
-    number = max(generations(spark, path), default=-1) + 1
-    lake.write_tick_lake(new, f"{path.rstrip('/')}/generation={number}", mode="errorifexists")
+    columns = LAKE.fieldNames()
+    rows = history.where("coin != '' and timestamp is not null").select(*columns)
+    with kept(rows):
+        known = read_corrections(spark, path).join(rows.select(*KEY), KEY, "left_semi")
+        copies = rows.withColumn("copies", F.lit(1)).unionByName(known.withColumn("copies", F.lit(-1)))
+        changed = copies.groupBy(*columns).agg(F.sum("copies").alias("more")).where("more != 0")
+        new = rows.join(changed.select(*KEY), KEY, "left_semi").select(*columns)
+        with kept(new):
+            if new.isEmpty():
+                return False
+            number = max(generations(spark, path), default=-1) + 1
+            lake.write_tick_lake(new, f"{path.rstrip('/')}/generation={number}", mode="errorifexists")
     return True
 
 
 def corrected(ticks: DataFrame, corrections: DataFrame) -> DataFrame:
-    """``ticks`` of the lake with the corrections in place of all ticks of the same coin and time.
-
-    Folders of a date and coin without corrections are passed on as they are;
-    only the others are compared tick by tick.
-    """
-    folders = corrections.select(*FOLDER).distinct()
-    untouched = ticks.join(folders, FOLDER, "left_anti")
-    kept = ticks.join(folders, FOLDER, "left_semi").join(corrections.select(*KEY).distinct(), KEY, "left_anti")
-    return untouched.select(*LAKE.fieldNames()).unionByName(kept).unionByName(corrections)
+    """``ticks`` of the lake with the corrections in place of all ticks of the same coin and time."""
+    live = ticks.join(corrections.select(*KEY), KEY, "left_anti")
+    return live.select(*LAKE.fieldNames()).unionByName(corrections)
