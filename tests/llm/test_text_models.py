@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -16,7 +17,7 @@ from ticklake.llm.language_model import DISCOUNT, Uses, _seat, language_scores,
 from ticklake.llm.languages import fit_languages, identify_languages, label_words, train_languages
 from ticklake.llm.quality import fit_quality, score_quality, train_quality
 from ticklake.llm.token_counts import TokenTree, _counter, build_trees, edit_trees, mask_contacts, read_ranks
-from ticklake.llm.tokenization import encode_texts, tokenizer_path
+from ticklake.llm.tokenization import FragmentCoder, encode_texts, tokenizer_path
 from ticklake.llm.toxicity import fit_toxicity, score_toxicity, text_scores, train_toxicity
 from ticklake.llm.words import ALNUM, text_slices
 
@@ -43,6 +44,22 @@ def test_fragments_encode_as_whole_texts(spark, odd_docs, no_docs, sf0001):
     assert encode_texts(no_docs, tokenizer_path()).count() == 0
 
 
+def test_remembered_fragments_take_little_memory():
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        coder = FragmentCoder(file.read())
+    rng = random.Random(1)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(1000)) for _ in range(40)]
+    for _ in coder.encode(pa.array(texts[:1])):
+        pass
+    tracemalloc.start()
+    try:
+        for _ in coder.encode(pa.array(texts[1:])):
+            pass
+        assert tracemalloc.get_traced_memory()[0] < 100 * 39_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_trees_follow_random_edits(tokenizers):
     rng = random.Random(1)
     count = _counter(read_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken")))

@@ -24,7 +24,9 @@ from ticklake.session import new_work_dir
 from ticklake.sources.tables import read_table
 
 WINDOW = 13
-_STEP = 1 << 21
+#: Documents, and candidate places, that a task compares at a time: its arrays stay at some tens of MB.
+_DOCS = 1000
+_STEP = 1 << 18
 
 
 @dataclass
@@ -89,8 +91,7 @@ def index_documents(docs: DataFrame, phrases: Phrases) -> DataFrame:
 
     def postings(batches):
         known = shared.value
-        for batch in batches:
-            parts = []
+        for batch in (some.slice(lo, _DOCS) for some in batches for lo in range(0, len(some), _DOCS)):
             for part in text_slices(batch.column(1), ALNUM):
                 term = known.lookup(part.word_hash())
                 kept = np.flatnonzero(term >= 0)
@@ -104,18 +105,13 @@ def index_documents(docs: DataFrame, phrases: Phrases) -> DataFrame:
                 per_doc = np.searchsorted(key[new] // max(1, len(known.terms)), np.arange(part.n_docs + 1))
                 ends = pa.array(per_doc, pa.int32())
                 terms = pa.array(key[new] % max(1, len(known.terms)), pa.int32())
-                parts.append(
-                    pa.RecordBatch.from_arrays(
-                        [
-                            batch.column(0).slice(part.lo, part.n_docs),
-                            pa.array(part.n_words, pa.int64()),
-                            pa.ListArray.from_arrays(ends, terms),
-                            pa.ListArray.from_arrays(ends, lists),
-                        ],
-                        ["doc_id", "n_words", "terms", "positions"],
-                    )
-                )
-            yield from parts
+                columns = [
+                    batch.column(0).slice(part.lo, part.n_docs),
+                    pa.array(part.n_words, pa.int64()),
+                    pa.ListArray.from_arrays(ends, terms),
+                    pa.ListArray.from_arrays(ends, lists),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "terms", "positions"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(postings, INDEX_SCHEMA)
 
@@ -167,7 +163,7 @@ def match_phrases(index: DataFrame, phrases: Phrases, counts: np.ndarray, slack:
     def match(batches):
         words, item, names, offsets, anchor, shift, first, length, spare = shared.value
         names, pad = np.array(names, object), width + slack
-        for batch in batches:
+        for batch in (some.slice(lo, _DOCS) for some in batches for lo in range(0, len(some), _DOCS)):
             n_words = batch.column("n_words").to_numpy()
             base = pad + np.concatenate([[0], np.cumsum(n_words + pad)])
             terms, lists = batch.column("terms"), batch.column("positions").flatten()

@@ -12,16 +12,19 @@ from __future__ import annotations
 
 import json
 import os
-import struct
 import unicodedata
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm.words import text_slices
+from ticklake.llm.samples import ragged
+from ticklake.llm.words import Slice, text_slices
 from ticklake.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -64,10 +67,9 @@ def forced_cuts(spec: dict) -> np.ndarray:
 
 
 class FragmentCoder:
-    """Encodes texts with a tokenizer definition, remembering distinct fragments, and decodes them unless told not to."""
+    """Encodes texts with a tokenizer definition, remembering the ids of distinct fragments, and decodes ids."""
 
-    def __init__(self, definition: str, decodes: bool = True):
-        self.decodes = decodes
+    def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -77,13 +79,20 @@ class FragmentCoder:
         self.rules = self.tokenizer.model
         self.cuts = forced_cuts(json.loads(definition)).ravel()
         self.letters = {byte: letter for letter, byte in _byte_letters().items()}
-        self.token = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        token = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.tokens = pa.array([token.get(i) for i in range(max(token, default=-1) + 1)], pa.string())
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids: list[bytes] = []
-        self.decoded: list[str] = []
+        """Remember no fragment but an empty one, whose hash is above all others.
+
+        ``hashes`` are in order.  The fragment of ``hashes[i]`` has the number
+        ``numbers[i]``, and fragment ``n`` the ids ``ends[n]`` to ``ends[n + 1]``.
+        Arrays take a tenth of the memory of objects for each fragment.
+        """
+        self.hashes = np.full(1, np.iinfo(np.uint64).max, np.uint64)
+        self.numbers = np.zeros(1, np.int32)
+        self.ids, self.ends = array("I"), array("q", [0, 0])
 
     def _fragment_ids(self, text: str) -> list[int]:
         """Ids of one fragment; a plain Latin word goes straight to the merge rules."""
@@ -92,43 +101,52 @@ class FragmentCoder:
             return [token.id for token in self.rules.tokenize(word.encode().decode("latin-1").translate(self.letters))]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def fragments(self, texts: pa.Array):
-        """For every text, the places of its fragments in ``ids`` and ``decoded``, in order.
-
-        Use them before the next text is asked for: remembered fragments may be dropped then.
-        """
+    def _fragments(self, part: Slice, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Numbers of the fragments of a slice, those not met before encoded first."""
+        distinct, at, back = np.unique(part.span_hash(start, end), return_index=True, return_inverse=True)
+        if len(self.hashes) + len(distinct) > CACHED_FRAGMENTS:
+            self._forget()
+        place = np.searchsorted(self.hashes, distinct)
+        numbers = self.numbers[place]
+        fresh = np.flatnonzero(self.hashes[place] != distinct)
+        if len(fresh):
+            numbers[fresh] = np.arange(len(fresh)) + len(self.ends) - 1
+            for i in at[fresh]:
+                self.ids.extend(self._fragment_ids(part.raw[start[i] : end[i]].tobytes().decode()))
+                self.ends.append(len(self.ids))
+            self.hashes = np.insert(self.hashes, place[fresh], distinct[fresh])
+            self.numbers = np.insert(self.numbers, place[fresh], numbers[fresh])
+        return numbers[back]
+
+    def _joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some fragments, one after another, and where each one's begin."""
+        if not len(self.ids):
+            return np.empty(0, np.uint32), np.zeros(len(numbers) + 1, np.int64)
+        ids, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)
+        first = ends[numbers]
+        count = ends[numbers + 1] - first
+        return ids[ragged(first, count)], np.append(0, np.cumsum(count))
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Token ids of some texts at a time; text ``i`` of them has the ids ``edges[i]`` to ``edges[i + 1]``."""
         for part in text_slices(texts, _EXACT):
             raw = _LOWER[part.raw].astype(np.int64)
             edge = np.flatnonzero(self.cuts[raw[:-1] * 256 + raw[1:]]) + 1
             start, end = edge[:-1], edge[1:]
             filled = ~_SPACE[part.raw[start]]
             start, end = start[filled], end[filled]
-            hashes = part.span_hash(start, end)
-            distinct, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-            if len(self.known) + len(distinct) > CACHED_FRAGMENTS:
-                self._forget()
-            rows = list(map(self.known.get, distinct.tolist()))
-            fresh = [i for i, row in enumerate(rows) if row is None]
-            for i in fresh:
-                own = self._fragment_ids(part.raw[start[at[i]] : end[at[i]]].tobytes().decode())
-                rows[i] = self.known[int(distinct[i])] = len(self.ids)
-                self.ids.append(struct.pack(f"<{len(own)}I", *own))
-                if self.decodes:
-                    self.decoded.append(" ".join(map(self.token.__getitem__, own)))
-            places = np.array(rows, np.int64)[back].tolist() if rows else []
-            first = np.searchsorted(start, part.text_at).tolist()
-            for a, b in zip(first, first[1:]):
-                yield places[a:b]
-
-    def encode(self, texts: pa.Array):
-        """Token ids (little-endian unsigned 32-bit) and decoded text of every text."""
-        for own in self.fragments(texts):
-            yield b"".join(map(self.ids.__getitem__, own)), " ".join(filter(None, map(self.decoded.__getitem__, own)))
-
-    def encode_ids(self, texts: pa.Array):
+            ids, begin = self._joined(self._fragments(part, start, end))
+            yield ids, begin[np.searchsorted(start, part.text_at)]
+
+    def encode_ids(self, texts: pa.Array) -> Iterator[bytes]:
         """Token ids (little-endian unsigned 32-bit) of every text."""
-        for own in self.fragments(texts):
-            yield b"".join(map(self.ids.__getitem__, own))
+        for ids, edges in self.encode(texts):
+            raw, at = ids.tobytes(), (4 * edges).tolist()
+            yield from (raw[a:b] for a, b in zip(at, at[1:]))
+
+    def decode(self, ids: np.ndarray, edges: np.ndarray) -> pa.Array:
+        """What the ids of every text decode to, special tokens included."""
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), self.tokens.take(pa.array(ids))), " ")
 
 
 def share_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
@@ -137,12 +155,12 @@ def share_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
         return spark.sparkContext.broadcast({"definition": file.read()})
 
 
-def shared_coder(shared: Broadcast, decodes: bool = True) -> FragmentCoder:
+def shared_coder(shared: Broadcast) -> FragmentCoder:
     """The coder of a Python process, kept beside the definition: later tasks find the fragments of earlier ones."""
     kept = shared.value
-    if decodes not in kept:
-        kept[decodes] = FragmentCoder(kept["definition"], decodes)
-    return kept[decodes]
+    if "coder" not in kept:
+        kept["coder"] = FragmentCoder(kept["definition"])
+    return kept["coder"]
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -160,9 +178,14 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for lo in range(0, len(batch), 500):
                 some = batch.slice(lo, 500)
-                ids, decoded = zip(*coder.encode(some.column(1)))
-                columns = [some.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+                done = 0
+                for ids, edges in coder.encode(some.column(1)):
+                    n = len(edges) - 1
+                    places = pa.py_buffer((4 * edges).astype(np.int32))
+                    binary = pa.Array.from_buffers(pa.binary(), n, [None, places, pa.py_buffer(ids)])
+                    columns = [some.column(0).slice(done, n), binary, coder.decode(ids, edges)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+                    done += n
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary, decoded string")
 
