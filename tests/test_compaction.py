@@ -49,3 +49,14 @@ def test_stream_adds_one_file_to_a_folder_per_batch(spark, tmp_path):
     messages.write.parquet(landing)
     run_tick_stream(spark, landing, lake, checkpoint)
     assert read_lake(spark, lake).count() == 80 and len(list(Path(lake).rglob("*.parquet"))) == 1
+
+
+def test_stream_makes_the_files_of_a_batch_in_several_tasks(spark, tmp_path):
+    landing, lake, checkpoint = (str(tmp_path / n) for n in ("landing", "lake", "checkpoint"))
+    # Made-up messages of 40 coins.
+    value = """binary(concat('{"coin":"c', id, '","price":1,"timestamp":"2026-03-01T00:00:00Z"}')) value"""
+    messages = spark.range(0, 40, 1, 2).selectExpr(value, "'t' topic", "0 topic_partition", "id msg_offset", "timestamp '2026-03-01' published_at")
+    messages.write.parquet(landing)
+    run_tick_stream(spark, landing, lake, checkpoint)
+    files = [p.name for p in Path(lake).rglob("*.parquet")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1

@@ -83,11 +83,14 @@ def start_tick_stream(
     """Append cleaned ticks to the lake, partitioned by date then coin.
 
     Each micro-batch adds one file to a folder, however many tasks read its ticks.
+    Making the files takes longest, so the folders are dealt out to as many tasks as
+    a shuffle has; without a number, Spark would leave a small batch to a single task.
     """
     ensure_utc(stream.sparkSession)
+    parts = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         clean_message_stream(stream, keep)
-        .repartition(*lake.LAKE_PARTITIONS)
+        .repartition(parts, *lake.LAKE_PARTITIONS)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", lake_path)
